@@ -156,22 +156,26 @@ def missing_cells(uploads: DataFrame) -> DataFrame:
     )
 
 
-def submission_checks(forecasts: DataFrame, min_rows, data_columns=REQUIRED_COLUMNS, by: str = "upload_id") -> DataFrame:
+def submission_checks(forecasts: DataFrame, min_rows, data_columns=REQUIRED_COLUMNS, by: str | None = "upload_id") -> DataFrame:
     """The five submission rules per file, in order.
 
     columns: customer, date and billing present; three_columns: exactly those;
     not_empty; min_rows: at least ``min_rows`` lines; unique_customers: as
-    many distinct customer texts (null counted as one id) as lines.
+    many distinct customer texts (null counted as one id) as lines. With
+    ``by=None`` the whole table is one file, so an empty table still gets
+    its (failing) rows.
     """
     have = all(c in data_columns for c in REQUIRED_COLUMNS)
-    per = forecasts.groupBy(by).agg(
+    cust = F.col("customer") if "customer" in forecasts.columns else F.lit(None).cast("string")
+    aggs = [
         F.count(F.lit(1)).alias("_lines"),
-        F.count_distinct("customer").alias("_distinct"),
-        F.max(F.col("customer").isNull().cast("int")).alias("_has_null"),
-    )
+        F.count_distinct(cust).alias("_distinct"),
+        F.coalesce(F.max(cust.isNull().cast("int")), F.lit(0)).alias("_has_null"),
+    ]
+    per = forecasts.groupBy(by).agg(*aggs) if by else forecasts.agg(*aggs).withColumn("_file", F.lit(0))
     distinct_ids = F.col("_distinct") + F.col("_has_null")
     min_rows_col = min_rows if not isinstance(min_rows, (int, float)) else F.lit(int(min_rows))
-    return _check_rows(
+    report = _check_rows(
         per,
         [
             ("columns", F.lit(have), F.lit(len(REQUIRED_COLUMNS))),
@@ -180,14 +184,14 @@ def submission_checks(forecasts: DataFrame, min_rows, data_columns=REQUIRED_COLU
             ("min_rows", F.col("_lines") >= min_rows_col, F.col("_lines")),
             ("unique_customers", distinct_ids == F.col("_lines"), distinct_ids),
         ],
-        by,
+        by or "_file",
     )
+    return report if by else report.drop("_file")
 
 
 def check_submission(forecast: DataFrame, min_rows: int) -> DataFrame:
     """The submission rules for a single forecast table."""
-    one = forecast.withColumn("_file", F.lit(0))
-    return submission_checks(one, min_rows, tuple(forecast.columns), by="_file").drop("_file")
+    return submission_checks(forecast, min_rows, tuple(forecast.columns), by=None)
 
 
 def raise_on_failure(report: DataFrame) -> None:
