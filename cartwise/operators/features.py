@@ -12,6 +12,9 @@ from cartwise.operators.baskets import dated_baskets
 
 MAX_CATEGORIES = 1000
 
+# The retail chains of the purchase data, one feature column each.
+CHAINS = ["ch01", "ch02", "ch03", "ch04", "ch05", "ch06", "ch07", "ch08", "ch09"]
+
 
 def first_chain(lines: DataFrame) -> DataFrame:
     """Chain of each customer's earliest line with a chain.
@@ -42,10 +45,15 @@ def one_hot_encode(df: DataFrame, col: str, categories: list[str], prefix: str |
     return df.select(*[c for c in df.columns if c != col], *cols)
 
 
-def first_chain_one_hot(lines: DataFrame) -> DataFrame:
-    """Each customer's first chain as one 0/1 column per chain of the table."""
-    chains = category_values(lines, "chain")
-    return one_hot_encode(first_chain(lines), "chain", chains)
+def first_chain_one_hot(lines: DataFrame, chains: list[str] | None = None) -> DataFrame:
+    """Each customer's first chain as one 0/1 column per known chain.
+
+    The columns come from a fixed chain list, so the schema does not depend on
+    which chains a given slice of data happens to contain and no extra pass
+    is needed to find them; pass ``chains`` (for example from
+    ``category_values``) for other data.
+    """
+    return one_hot_encode(first_chain(lines), "chain", chains or CHAINS)
 
 
 def next_purchase_target(lines: DataFrame, cutoff) -> DataFrame:
