@@ -54,7 +54,7 @@ def forest_forecast(
     train = data.where(~F.col("is_test"))
     model = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins,
-        featureSubsetStrategy="all", seed=seed,
+        featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
     ).fit(train)
     return _predictions(model, data.where(F.col("is_test")), "forest")
 

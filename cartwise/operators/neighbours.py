@@ -13,8 +13,12 @@ exact k nearest rows; stopping after round 1 gives the approximate mode.
 
 The search inside a cell runs in pandas and numpy on the cell's rows and the
 queries routed to it (a co-grouped ``applyInPandas``); only the k best
-candidates per query and cell leave the task. Pivots are a bounded sample,
-the only rows that reach the driver.
+candidates per query and cell leave the task. A cell can be crowded (many
+equal customers fall into one): its training rows and its queries are then
+split into chunks by a hash of their ids, and every training chunk meets
+every query chunk in its own task, so no task holds more than a bounded
+number of rows of either side. Pivots are a bounded sample, and they and the
+per-cell counts are the only rows that reach the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_even
@@ -36,6 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PIVOTS = 4096
 DEFAULT_CELL_SIZE = 256
+# Largest number of training rows, and of queries, that one search task takes.
+MAX_TASK_ROWS = 8192
 
 _CAND_SCHEMA = "qid string, tid string, dist double, label double"
 _EMPTY = pd.DataFrame(
@@ -124,7 +130,44 @@ def _route(queries: DataFrame, pivots: np.ndarray, sizes: np.ndarray, radii: np.
     return queries.mapInPandas(route, "qid string, vec binary, cell long")
 
 
-def _search(cells: DataFrame, routed: DataFrame, k: int) -> DataFrame:
+def _chunks(counts: np.ndarray, limit: int) -> list[int]:
+    """Number of chunks per cell so that no chunk exceeds ``limit`` rows."""
+    return [max(1, math.ceil(float(c) / limit)) for c in counts]
+
+
+def _per_cell(values: list[int]) -> Column:
+    """The given per-cell number for each row's ``cell``."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("cell").cast("int") + 1)
+
+
+def _search(cells: DataFrame, train_chunks: list[int], routed: DataFrame, k: int) -> DataFrame:
+    """The k best candidates per query within each cell it was routed to.
+
+    Queries are counted per cell first, so crowded cells are split on both
+    sides: a task gets one training chunk and one query chunk of one cell.
+    """
+    routed = routed.persist()
+    n_cells = len(train_chunks)
+    counts = np.zeros(n_cells)
+    for r in routed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["cell"]] = r["n"]
+    query_chunks = _chunks(counts, MAX_TASK_ROWS)
+    train_side = cells.select(
+        "cell",
+        (F.pmod(F.xxhash64("tid"), _per_cell(train_chunks))).alias("tchunk"),
+        F.explode(F.sequence(F.lit(0), _per_cell(query_chunks) - 1)).alias("qchunk"),
+        "tid",
+        "vec",
+        "label",
+    )
+    query_side = routed.select(
+        "cell",
+        F.explode(F.sequence(F.lit(0), _per_cell(train_chunks) - 1)).alias("tchunk"),
+        (F.pmod(F.xxhash64("qid"), _per_cell(query_chunks))).alias("qchunk"),
+        "qid",
+        "vec",
+    )
+
     def search(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
         if len(train_pdf) == 0 or len(query_pdf) == 0:
             return _EMPTY.copy()
@@ -134,8 +177,8 @@ def _search(cells: DataFrame, routed: DataFrame, k: int) -> DataFrame:
         labels = train_pdf["label"].to_numpy(dtype=float)
         rank_tid = np.argsort(np.argsort(tids, kind="stable"), kind="stable")
         out = []
-        for start in range(0, len(qf), 512):
-            q = qf[start : start + 512]
+        for start in range(0, len(qf), 256):
+            q = qf[start : start + 256]
             d = _dist_to_pivots(q, tf)
             for j in range(len(q)):
                 order = np.lexsort((rank_tid, d[j]))[:k]
@@ -146,12 +189,8 @@ def _search(cells: DataFrame, routed: DataFrame, k: int) -> DataFrame:
                 )
         return pd.concat(out, ignore_index=True)
 
-    return (
-        cells.select("cell", "tid", "vec", "label")
-        .groupBy("cell")
-        .cogroup(routed.groupBy("cell"))
-        .applyInPandas(search, _CAND_SCHEMA)
-    )
+    keys = ["cell", "tchunk", "qchunk"]
+    return train_side.groupBy(*keys).cogroup(query_side.groupBy(*keys)).applyInPandas(search, _CAND_SCHEMA)
 
 
 def _top_k(cands: DataFrame, k: int) -> DataFrame:
@@ -180,14 +219,15 @@ def nearest_neighbours(
     sizes = np.array([stats.get(i, (0, 0.0))[0] for i in range(len(pivots))], dtype=float)
     radii = np.array([stats.get(i, (0, -np.inf))[1] for i in range(len(pivots))], dtype=float)
     radii = np.where(sizes > 0, radii, -np.inf)
-    first = _top_k(_search(cells, _route(queries, pivots, sizes, radii, k, True), k), k)
+    train_chunks = _chunks(sizes, MAX_TASK_ROWS)
+    first = _top_k(_search(cells, train_chunks, _route(queries, pivots, sizes, radii, k, True), k), k)
     if not exact:
         return first
     first = first.persist()
     rk = first.groupBy("qid").agg(F.max("dist").alias("rk"), F.count(F.lit(1)).alias("_n"))
     rk = rk.select("qid", F.when(F.col("_n") >= k, F.col("rk")).otherwise(F.lit(float("inf"))).alias("rk"))
     second_q = queries.join(rk, "qid", "left").select("qid", "features", F.coalesce("rk", F.lit(float("inf"))).alias("rk"))
-    second = _search(cells, _route(second_q, pivots, sizes, radii, k, False), k)
+    second = _search(cells, train_chunks, _route(second_q, pivots, sizes, radii, k, False), k)
     return _top_k(first.unionByName(second), k)
 
 

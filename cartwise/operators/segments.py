@@ -51,7 +51,9 @@ def all_time_rfm(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_billing").alias("billing"),
     )
-    latest = per_cust.select(F.max("last_day")).scalar()
+    # The latest day of anyone, as a scalar subquery straight over the lines:
+    # a map-side maximum with no shuffle.
+    latest = rows.select(F.max(purchase_date("timestamp"))).scalar()
     return per_cust.select(
         "customer",
         days_between(latest, "last_day").alias("recency"),
@@ -102,25 +104,41 @@ def optimal_partition(x: np.ndarray, w: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.array(sorted(centres)), float(best[m])
 
 
+def _group_filter(groups: list[str], keys) -> Column:
+    """True for rows whose group columns equal one of the ``keys`` tuples."""
+    if not groups:
+        return F.lit(True)
+    return reduce(
+        lambda a, b: a | b,
+        [reduce(lambda p, q: p & q, [F.col(c) == F.lit(val) for c, val in zip(groups, key)]) for key in keys],
+    )
+
+
+def _group_case(groups: list[str], per_group: dict) -> Column:
+    """One expression per group key, chosen by the row's group columns."""
+    if not groups:
+        return per_group.get((), F.lit(None))
+    expr = None
+    for key, e in per_group.items():
+        cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(val) for c, val in zip(groups, key)])
+        expr = F.when(cond, e) if expr is None else expr.when(cond, e)
+    return F.lit(None) if expr is None else expr
+
+
 def _summaries(df: DataFrame, value: str, groups: list[str], max_points: int) -> dict:
-    """Weighted points per group: exact distinct values where few, else ``None``."""
+    """Weighted points per group: exact distinct values where few, else ``None``.
+
+    Two small jobs for all groups together: the number of distinct values per
+    group, then the (value, count) pairs of the groups with few of them.
+    """
     v = F.col(value).cast("double")
-    counts = df.where(v.isNotNull()).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
-    counts = counts.persist()
+    counts = df.where(v.isNotNull()).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_w")).persist()
     sizes = {tuple(r[g] for g in groups): r["_m"] for r in counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m")).collect()}
     small = [g for g, m in sizes.items() if m <= max_points]
     out: dict = {g: None for g in sizes}
     if small:
-        if groups:
-            keep = reduce(
-                lambda a, b: a | b,
-                [reduce(lambda p, q: p & q, [F.col(c) == F.lit(val) for c, val in zip(groups, g)]) for g in small],
-            )
-            rows = counts.where(keep).collect()
-        else:
-            rows = counts.collect()
         acc: dict = {g: [] for g in small}
-        for r in rows:
+        for r in counts.where(_group_filter(groups, small)).collect():
             acc[tuple(r[g] for g in groups)].append((r["_v"], r["_w"]))
         for g, pts in acc.items():
             pts.sort()
@@ -129,17 +147,34 @@ def _summaries(df: DataFrame, value: str, groups: list[str], max_points: int) ->
     return out
 
 
-def _binned_points(df: DataFrame, value: str, max_points: int) -> tuple[np.ndarray, np.ndarray]:
-    """Quantile bins of a metric with many distinct values: (bin mean, count)."""
+def _binned_points(df: DataFrame, value: str, groups: list[str], keys: list, max_points: int) -> dict:
+    """Quantile bins of metrics with many distinct values: ``{group: (bin means, counts)}``.
+
+    The bin edges of all groups come from one approximate-percentile
+    aggregation; each group is then bucketed by its own edges and the bins of
+    all groups are summarised in one more job.
+    """
     v = F.col(value).cast("double")
-    base = df.where(v.isNotNull()).select(v.alias("_v"))
+    base = df.where(v.isNotNull() & _group_filter(groups, keys)).select(*groups, v.alias("_v"))
     probs = [i / max_points for i in range(1, max_points)]
-    edges = base.agg(F.percentile_approx("_v", probs, 10 * max_points)).first()[0]
-    splits = [-float("inf")] + sorted(set(float(e) for e in edges)) + [float("inf")]
-    binned = Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(base)
-    rows = binned.groupBy("_bin").agg(F.avg("_v").alias("_m"), F.count(F.lit(1)).alias("_w")).collect()
-    rows.sort(key=lambda r: r["_m"])
-    return np.array([r["_m"] for r in rows]), np.array([r["_w"] for r in rows], dtype=float)
+    edge_rows = base.groupBy(*groups).agg(F.percentile_approx("_v", probs, 10 * max_points).alias("_e")).collect()
+    parts = []
+    for r in edge_rows:
+        key = tuple(r[g] for g in groups)
+        splits = [-float("inf")] + sorted(set(float(e) for e in r["_e"])) + [float("inf")]
+        part = base.where(_group_filter(groups, [key]))
+        parts.append(Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(part))
+    if not parts:
+        return {}
+    binned = reduce(DataFrame.unionByName, parts)
+    acc: dict = {}
+    for r in binned.groupBy(*groups, "_bin").agg(F.avg("_v").alias("_m"), F.count(F.lit(1)).alias("_w")).collect():
+        acc.setdefault(tuple(r[g] for g in groups), []).append((r["_m"], r["_w"]))
+    out = {}
+    for key, pts in acc.items():
+        pts.sort()
+        out[key] = (np.array([p[0] for p in pts]), np.array([p[1] for p in pts], dtype=float))
+    return out
 
 
 def nearest_centre(value: Column, centres) -> Column:
@@ -151,16 +186,36 @@ def nearest_centre(value: Column, centres) -> Column:
     return reduce(lambda a, b: a + b, [F.when(value > F.lit(m), 1).otherwise(0) for m in mids])
 
 
-def _lloyd(df: DataFrame, value: str, centres: np.ndarray, steps: int) -> np.ndarray:
+def _lloyd(df: DataFrame, value: str, groups: list[str], centres: dict, steps: int) -> dict:
+    """Lloyd steps on the full data for all groups at once, one job per step.
+
+    Returns, per group, the centres of the last assignment restricted to its
+    non-empty clusters. Dropping an empty cluster moves no point, so the
+    returned centres reproduce that assignment with every cluster used.
+    """
     v = F.col(value).cast("double")
-    base = df.where(v.isNotNull()).select(v.alias("_v"))
+    base = df.where(v.isNotNull() & _group_filter(groups, list(centres))).select(*groups, v.alias("_v"))
+    centres = {g: np.sort(np.asarray(c, dtype=float)) for g, c in centres.items()}
     for _ in range(steps):
-        rows = base.groupBy(nearest_centre(F.col("_v"), centres).alias("_c")).agg(F.avg("_v").alias("_m")).collect()
-        new = np.array(sorted(r["_m"] for r in rows))
-        if len(new) == len(centres) and np.allclose(new, centres):
-            return new
+        cluster = _group_case(groups, {g: nearest_centre(F.col("_v"), c) for g, c in centres.items()})
+        rows = base.groupBy(*groups, cluster.alias("_c")).agg(F.avg("_v").alias("_m")).collect()
+        used: dict = {}
+        for r in rows:
+            used.setdefault(tuple(r[g] for g in groups), []).append((r["_c"], r["_m"]))
+        done = True
+        new = {}
+        kept = {}
+        for g, c in centres.items():
+            pts = sorted(used.get(g, []))
+            kept[g] = c[[i for i, _ in pts]]
+            new[g] = np.array([m for _, m in pts])
+            if len(new[g]) != len(c) or not np.allclose(new[g], c):
+                done = False
+        if done:
+            return kept
         centres = new
-    return centres
+    # Centres as they were for the last assignment, empty clusters dropped.
+    return kept
 
 
 def fit_kmeans_1d(
@@ -173,19 +228,17 @@ def fit_kmeans_1d(
     """Fit one-dimensional k-means per group; returns ``{group key: sorted centres}``.
 
     The key is a tuple of the group column values (``()`` without groups).
+    All groups are fitted together, so the number of Spark jobs does not grow
+    with the number of groups.
     """
     groups = groups or []
     summaries = _summaries(df, value, groups, max_points)
-    fitted = {}
-    for g, pts in summaries.items():
-        if pts is not None:
-            fitted[g] = optimal_partition(pts[0], pts[1], k)[0]
-            continue
-        part = df
-        for c, val in zip(groups, g):
-            part = part.where(F.col(c) == F.lit(val))
-        x, w = _binned_points(part, value, max_points)
-        fitted[g] = _lloyd(part, value, optimal_partition(x, w, k)[0], LLOYD_STEPS)
+    fitted = {g: optimal_partition(pts[0], pts[1], k)[0] for g, pts in summaries.items() if pts is not None}
+    many = [g for g, pts in summaries.items() if pts is None]
+    if many:
+        bins = _binned_points(df, value, groups, many, max_points)
+        start = {g: optimal_partition(x, w, k)[0] for g, (x, w) in bins.items()}
+        fitted.update(_lloyd(df, value, groups, start, LLOYD_STEPS))
     return fitted
 
 
@@ -193,23 +246,33 @@ def assign_clusters(df: DataFrame, value: str, centres: dict, out: str, groups:
     """Add the index of the nearest fitted centre of the row's group."""
     groups = groups or []
     v = F.col(value).cast("double")
-    if not groups:
-        return df.withColumn(out, nearest_centre(v, centres.get((), [])).cast("int"))
-    expr = None
-    for g, cs in centres.items():
-        cond = reduce(lambda a, b: a & b, [F.col(c) == F.lit(val) for c, val in zip(groups, g)])
-        expr = F.when(cond, nearest_centre(v, cs)) if expr is None else expr.when(cond, nearest_centre(v, cs))
-    expr = F.lit(None) if expr is None else expr
+    expr = _group_case(groups, {g: nearest_centre(v, cs) for g, cs in centres.items()})
     return df.withColumn(out, F.when(v.isNotNull(), expr).cast("int"))
 
 
+def ordered_labels(value: Column, centres: dict, groups: list[str], ascending: bool = True) -> Column:
+    """Rank of the nearest centre's cluster by its mean, 0-based, per group.
+
+    One-dimensional nearest-centre clusters are intervals of the value, so
+    their means are in the order of their centres and the rank is the centre
+    index (or its mirror for a descending order). No aggregation or join is
+    needed; every fitted cluster holds at least one row.
+    """
+    per_group = {}
+    for g, cs in centres.items():
+        idx = nearest_centre(value, cs)
+        per_group[g] = idx if ascending else F.lit(max(len(cs) - 1, 0)) - idx
+    return F.when(value.isNotNull(), _group_case(groups, per_group)).cast("int")
+
+
 def order_clusters(
     df: DataFrame, cluster: str, target: str, ascending: bool = True, groups: list[str] | None = None
 ) -> DataFrame:
     """Replace arbitrary cluster labels by the 0-based rank of the cluster's mean target.
 
-    The cluster means are a few rows per group and are broadcast back; ties
-    in the mean go to the lower old label.
+    For labels from another source than ``ordered_labels``. The cluster means
+    are a few rows per group and are broadcast back; ties in the mean go to
+    the lower old label.
     """
     groups = groups or []
     means = df.where(F.col(cluster).isNotNull()).groupBy(*groups, cluster).agg(F.avg(target).alias("_mean"))
@@ -229,14 +292,23 @@ def segment(
     """Cluster each metric and add ``<metric>_label`` ranked by cluster mean.
 
     ``metrics`` maps a column to ``True`` for ascending ranks (smallest mean
-    gets 0) or ``False`` for descending.
+    gets 0) or ``False`` for descending. The metrics are stacked into one
+    long column so all metrics and groups are fitted by the same few jobs;
+    labels are then plain column expressions on ``df``.
     """
-    out = df
+    groups = groups or []
+    long = df.select(
+        *groups,
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("_metric"), F.col(m).cast("double").alias("_v")) for m in metrics])
+        ).alias("_p"),
+    ).select(*groups, "_p._metric", "_p._v")
+    centres = fit_kmeans_1d(long, "_v", k, [*groups, "_metric"], max_points)
+    labels = []
     for m, ascending in metrics.items():
-        centres = fit_kmeans_1d(df, m, k, groups, max_points)
-        out = assign_clusters(out, m, centres, f"{m}_label", groups)
-        out = order_clusters(out, f"{m}_label", m, ascending, groups)
-    return out
+        mine = {g[:-1]: c for g, c in centres.items() if g[-1] == m}
+        labels.append(ordered_labels(F.col(m).cast("double"), mine, groups, ascending).alias(f"{m}_label"))
+    return df.select("*", *labels)
 
 
 def all_time_rfm_segments(lines: DataFrame, k: int = 4) -> DataFrame:
@@ -281,8 +353,8 @@ def kmeans_elbow(df: DataFrame, value: str, ks=range(1, 10), max_points: int = D
             centres, _ = optimal_partition(x, w, k)
             rows.append((int(k), _weighted_sse(x, w, centres)))
     else:
-        x, w = _binned_points(df, value, max_points)
-        fitted = {k: _lloyd(df, value, optimal_partition(x, w, k)[0], LLOYD_STEPS) for k in ks}
+        x, w = _binned_points(df, value, [], [()], max_points)[()]
+        fitted = {k: _lloyd(df, value, [], {(): optimal_partition(x, w, k)[0]}, LLOYD_STEPS)[()] for k in ks}
         v = F.col(value).cast("double")
         base = df.where(v.isNotNull()).select(v.alias("_v"))
         sums = base.agg(

@@ -90,7 +90,7 @@ def customer_purchase_profile(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum("_billing").alias("total_billing"),
         F.min("_first").alias("_first"),
     )
-    latest = per.select(F.max("last_date")).scalar()
+    latest = rows.select(F.max(purchase_date("timestamp"))).scalar()
     return per.select(
         "customer",
         "first_date",

@@ -60,3 +60,14 @@ def test_approximate_mode_returns_k_each(spark):
     counts = nearest_neighbours(tdf, qdf, 7, exact=False, cell_size=30).groupBy("qid").count()
     assert counts.where(F.col("count") != 7).count() == 0
     assert counts.count() == 60
+
+
+def test_crowded_cells_split_into_chunks_stay_exact(spark, monkeypatch):
+    from cartwise.operators import neighbours
+
+    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 16)
+    train, labels, queries, tdf, qdf = _data(spark)
+    got = {}
+    for r in nearest_neighbours(tdf, qdf, 7, exact=True, cell_size=200).collect():
+        got.setdefault(r.qid, set()).add(r.tid)
+    assert got == _brute(train, queries, 7)
