@@ -140,38 +140,160 @@ def _long_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -
     ).select(*by, "kv.metric", "kv.value")
 
 
+def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    The value at position ``(n - 1) * q`` is interpolated linearly between
+    the two neighbouring ranks, as Spark's exact ``percentile`` does, but no
+    task or buffer ever holds a whole group:
+
+    1. A mergeable sketch (``percentile_approx``) gives, per target rank, a
+       bracket ``[lo, hi]`` that must hold it; its width in ranks is a few
+       times ``n / accuracy``, where ``accuracy`` grows with ``n``.
+    2. One pass counts the values below ``lo``, equal to ``lo`` and equal to
+       ``hi`` and gathers the values strictly inside the bracket, which
+       are bounded by the bracket's rank width however large the group is.
+
+    The exact ranks are then read off these few values. A bracket that
+    misses its rank (the sketch's bound failed) is widened and retried.
+    Returns ``keys`` plus ``quantiles`` (an array in the order of ``probs``).
+    """
+    spark = long.sparkSession
+    data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value"))
+    sizes = {tuple(r[k] for k in keys): r["_n"] for r in data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    if not sizes:
+        return spark.createDataFrame([], _quantile_schema(long, keys))
+    accuracy = int(min(max(accuracy, max(sizes.values()) // 20000), 1_000_000))
+    targets = {}  # (group, index of q) -> sorted set of 0-based ranks
+    for g, n in sizes.items():
+        for i, q in enumerate(probs):
+            pos = (n - 1) * q
+            targets[(g, i)] = (pos, int(pos // 1), int(-(-pos // 1)))
+    width = 3.0 / accuracy
+    found: dict = {}
+    for attempt in range(4):
+        todo = [t for t in targets if t not in found]
+        if not todo:
+            break
+        # The last attempt spans the whole group; the sketch's bound makes it unreachable in practice.
+        brackets = _brackets(data, keys, probs, sizes, todo, 1.0 if attempt == 3 else width, accuracy)
+        for t, (lo, hi, below, eq_lo, mids, eq_hi) in _bracket_counts(data, keys, brackets).items():
+            _, r_lo, r_hi = targets[t]
+            a = _rank_value(r_lo, lo, hi, below, eq_lo, mids, eq_hi)
+            b = _rank_value(r_hi, lo, hi, below, eq_lo, mids, eq_hi)
+            if a is not None and b is not None:
+                found[t] = (a, b)
+        width *= 8
+    rows = []
+    for g in sizes:
+        qs = []
+        for i in range(len(probs)):
+            pos, r_lo, r_hi = targets[(g, i)]
+            a, b = found[(g, i)]
+            qs.append(a if r_hi == r_lo else (r_hi - pos) * a + (pos - r_lo) * b)
+        rows.append((*g, qs))
+    return spark.createDataFrame(rows, _quantile_schema(long, keys))
+
+
+def _quantile_schema(long: DataFrame, keys: list[str]):
+    from pyspark.sql import types as T
+
+    fields = [long.schema[k] for k in keys]
+    return T.StructType([*fields, T.StructField("quantiles", T.ArrayType(T.DoubleType()))])
+
+
+def _brackets(data: DataFrame, keys: list[str], probs: list[float], sizes: dict, todo: list, width: float, accuracy: int) -> dict:
+    """Per (group, quantile index): sketch values just below and above the target rank."""
+    groups = sorted({t[0] for t in todo}, key=repr)
+    # A bracket spans at least two ranks on each side, so both neighbours of
+    # an interpolated position fall inside it.
+    widths = {g: max(width, 2.0 / sizes[g]) for g in groups}
+    ps = sorted({min(max(q + d, 0.0), 1.0) for g in groups for q in probs for d in (-widths[g], widths[g])})
+    keep = reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(k) == F.lit(v) for k, v in zip(keys, g)], F.lit(True)) for g in groups])
+    out = {}
+    for r in data.where(keep).groupBy(*keys).agg(F.percentile_approx("value", ps, accuracy).alias("_a"), F.min("value").alias("_min"), F.max("value").alias("_max")).collect():
+        g = tuple(r[k] for k in keys)
+        at = dict(zip(ps, r["_a"]))
+        for i, q in enumerate(probs):
+            if (g, i) not in todo:
+                continue
+            w = widths[g]
+            lo_p, hi_p = min(max(q - w, 0.0), 1.0), min(max(q + w, 0.0), 1.0)
+            lo = r["_min"] if lo_p == 0.0 else at[lo_p]
+            hi = r["_max"] if hi_p == 1.0 else at[hi_p]
+            out[(g, i)] = (float(lo), float(hi))
+    return out
+
+
+def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
+    """Counts below and at the ends of each bracket, and the values inside it."""
+    spark = data.sparkSession
+    from pyspark.sql import types as T
+
+    fields = [data.schema[k] for k in keys]
+    schema = T.StructType([*fields, T.StructField("_qi", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
+    table = spark.createDataFrame([(*g, i, lo, hi) for (g, i), (lo, hi) in brackets.items()], schema)
+    v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
+    joined = data.join(table, keys).where(v <= hi)
+    agg = joined.groupBy(*keys, "_qi", "_lo", "_hi").agg(
+        F.count_if(v < lo).alias("_below"),
+        F.count_if(v == lo).alias("_eq_lo"),
+        F.count_if((v == hi) & (hi > lo)).alias("_eq_hi"),
+        F.collect_list(F.when((v > lo) & (v < hi), v)).alias("_mids"),
+    )
+    out = {}
+    for r in agg.collect():
+        g = tuple(r[k] for k in keys)
+        out[(g, r["_qi"])] = (r["_lo"], r["_hi"], r["_below"], r["_eq_lo"], sorted(r["_mids"]), r["_eq_hi"])
+    for t, (l, h) in brackets.items():
+        out.setdefault(t, (l, h, 0, 0, [], 0))
+    return out
+
+
+def _rank_value(rank: int, lo: float, hi: float, below: int, eq_lo: int, mids: list, eq_hi: int):
+    """The value at a 0-based rank if the bracket holds it, else ``None``."""
+    r = rank - below
+    if r < 0:
+        return None
+    if r < eq_lo:
+        return lo
+    r -= eq_lo
+    if r < len(mids):
+        return mids[r]
+    r -= len(mids)
+    if r < eq_hi:
+        return hi
+    return None
+
+
 def describe_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per metric.
 
-    Quartiles interpolate linearly at position ``(count - 1) * q``; they are
-    exact (``percentile``), which buffers a group's distinct values, so use
-    it on customer-level tables.
+    Quartiles are exact and interpolate linearly at position
+    ``(count - 1) * q``; they come from ``exact_quantiles``, which never
+    gathers a whole group in one place.
     """
     by = by or []
     long = _long_metrics(df, cols, by).where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        long.groupBy(*by, "metric")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            q.alias("_q"),
-            F.max("value").alias("max"),
-        )
-        .select(
-            *by,
-            "metric",
-            "count",
-            "mean",
-            F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-            "min",
-            F.col("_q")[0].alias("p25"),
-            F.col("_q")[1].alias("p50"),
-            F.col("_q")[2].alias("p75"),
-            "max",
-        )
+    stats = long.groupBy(*by, "metric").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    qs = exact_quantiles(long, [*by, "metric"], [0.25, 0.5, 0.75])
+    return stats.join(qs, [*by, "metric"]).select(
+        *by,
+        "metric",
+        "count",
+        "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        "min",
+        F.col("quantiles")[0].alias("p25"),
+        F.col("quantiles")[1].alias("p50"),
+        F.col("quantiles")[2].alias("p75"),
+        "max",
     )
 
 
