@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between
+from cartwise.operators.profiling import exact_quantiles
 from cartwise.operators.seasons import season_lines
 
 
@@ -57,3 +58,25 @@ def gap_stats(days: DataFrame, by=("season", "customer")) -> DataFrame:
     """Mean and sample deviation of gaps between consecutive purchase days."""
     spans = lagged_day_spans(days, 1, by)
     return spans.groupBy(*by).agg(F.avg("d1").alias("gap_mean"), F.stddev_samp("d1").alias("gap_std"))
+
+
+GAP_PROBS = [0.25, 0.5, 0.75, 0.9]
+
+
+def gap_quantiles(days: DataFrame, probs: list[float] = GAP_PROBS) -> DataFrame:
+    """Count, mean and exact interpolated quantiles of the days between each
+    customer's consecutive purchase days, over all customers.
+
+    ``days`` has one row per customer and purchase day. The window runs over
+    one customer's days, at most the number of days in the calendar.
+    """
+    gaps = lagged_day_spans(days.select("customer", "date"), 1, ("customer",)).where(F.col("d1").isNotNull())
+    long = gaps.select(F.lit("gap_days").alias("metric"), F.col("d1").cast("double").alias("value"))
+    stats = long.groupBy("metric").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("value").alias("mean_gap"))
+    qs = exact_quantiles(long, ["metric"], probs)
+    names = [f"p{round(q * 100)}" for q in probs]
+    return stats.join(qs, "metric").select(
+        F.col("n_gaps").cast("bigint"),
+        F.col("mean_gap").cast("double"),
+        *[F.col("quantiles")[i].alias(n) for i, n in enumerate(names)],
+    )

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwise.functions.columns import money_sum, month_start, purchase_date
 
@@ -159,6 +160,10 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
     Returns ``keys`` plus ``quantiles`` (an array in the order of ``probs``).
     """
     spark = long.sparkSession
+    if not keys:
+        # One group: give it a constant key so the bracket table joins on a column.
+        whole = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, accuracy)
+        return whole.drop("_all")
     data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value"))
     sizes = {tuple(r[k] for k in keys): r["_n"] for r in data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()}
     if not sizes:
@@ -196,8 +201,6 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
 
 
 def _quantile_schema(long: DataFrame, keys: list[str]):
-    from pyspark.sql import types as T
-
     fields = [long.schema[k] for k in keys]
     return T.StructType([*fields, T.StructField("quantiles", T.ArrayType(T.DoubleType()))])
 
@@ -228,8 +231,6 @@ def _brackets(data: DataFrame, keys: list[str], probs: list[float], sizes: dict,
 def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
     """Counts below and at the ends of each bracket, and the values inside it."""
     spark = data.sparkSession
-    from pyspark.sql import types as T
-
     fields = [data.schema[k] for k in keys]
     schema = T.StructType([*fields, T.StructField("_qi", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
     table = spark.createDataFrame([(*g, i, lo, hi) for (g, i), (lo, hi) in brackets.items()], schema)

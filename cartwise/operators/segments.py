@@ -331,6 +331,20 @@ def all_time_rfm_segments(lines: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
+def rfm_scores(roster: DataFrame, segments: DataFrame) -> DataFrame:
+    """Roster customers with history: their all-time labels, overall score and metrics."""
+    return segments.join(roster.select("customer").distinct(), "customer").select(
+        "customer",
+        "recency_label",
+        "frequency_label",
+        "billing_label",
+        "overall",
+        "recency",
+        "frequency",
+        "billing",
+    )
+
+
 def seasonal_rfm_segments(rfm: DataFrame, k: int = 10) -> DataFrame:
     """Per season, ten ordered labels per metric over all lookback customers; 0 is best.
 

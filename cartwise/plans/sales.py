@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, purchase_date
 from cartwise.operators import baskets as B
+from cartwise.operators import cadence as C
 from cartwise.operators import features as FT
 from cartwise.operators import profiling as P
 from cartwise.sources.tables import read_lines
@@ -110,6 +111,11 @@ def purchase_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.purchase_days(read_lines(spark, tables_dir))
 
 
+def purchase_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon customers buy again: quantiles of days between purchase days."""
+    return C.gap_quantiles(B.purchase_days(read_lines(spark, tables_dir)))
+
+
 def complete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with no missing value."""
     return B.complete_lines(read_lines(spark, tables_dir))

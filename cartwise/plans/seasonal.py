@@ -120,6 +120,12 @@ def all_time_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.all_time_rfm_segments(read_lines(spark, tables_dir))
 
 
+def roster_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time RFM labels and overall score of the roster customers with history."""
+    segments = G.all_time_rfm_segments(read_lines(spark, tables_dir))
+    return G.rfm_scores(_roster(spark, tables_dir), segments)
+
+
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares of all-time recency for k = 1..9."""
     rfm = G.all_time_rfm(read_lines(spark, tables_dir))

@@ -87,3 +87,13 @@ def test_panel_rows_are_cohort(spark, sf001):
     cohort = seasonal.returning_cohort(spark, sf001)
     assert panel.join(cohort, "customer", "left_anti").count() == 0
     assert panel.where(F.col("overall_2018").isNull()).count() == 0
+
+
+def test_roster_scores_are_segments_of_roster_customers(spark, sf001):
+    scores = seasonal.roster_rfm_scores(spark, sf001)
+    segs = seasonal.all_time_rfm_segments(spark, sf001)
+    roster = seasonal._roster(spark, sf001)
+    want = segs.join(roster, "customer", "left_semi")
+    assert scores.columns[:5] == ["customer", "recency_label", "frequency_label", "billing_label", "overall"]
+    assert sorted(scores.collect()) == sorted(want.select(*scores.columns).collect())
+    assert scores.count() == scores.select("customer").distinct().count()
