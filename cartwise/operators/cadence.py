@@ -72,10 +72,9 @@ def gap_quantiles(days: DataFrame, probs: list[float] = GAP_PROBS) -> DataFrame:
     """
     gaps = lagged_day_spans(days.select("customer", "date"), 1, ("customer",)).where(F.col("d1").isNotNull())
     long = gaps.select(F.lit("gap_days").alias("metric"), F.col("d1").cast("double").alias("value"))
-    stats = long.groupBy("metric").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("value").alias("mean_gap"))
-    qs = exact_quantiles(long, ["metric"], probs)
+    qs = exact_quantiles(long, ["metric"], probs, extra={"n_gaps": F.count(F.lit(1)), "mean_gap": F.avg("value")})
     names = [f"p{round(q * 100)}" for q in probs]
-    return stats.join(qs, "metric").select(
+    return qs.select(
         F.col("n_gaps").cast("bigint"),
         F.col("mean_gap").cast("double"),
         *[F.col("quantiles")[i].alias(n) for i, n in enumerate(names)],

@@ -140,18 +140,22 @@ def _per_cell(values: list[int]) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("cell").cast("int") + 1)
 
 
-def _search(cells: DataFrame, train_chunks: list[int], routed: DataFrame, k: int) -> DataFrame:
+def _search(cells: DataFrame, train_chunks: list[int], routed: DataFrame, k: int, n_queries: int) -> DataFrame:
     """The k best candidates per query within each cell it was routed to.
 
-    Queries are counted per cell first, so crowded cells are split on both
-    sides: a task gets one training chunk and one query chunk of one cell.
+    When there are more queries than a task may take, they are counted per
+    cell first, so crowded cells are split on both sides: a task gets one
+    training chunk and one query chunk of one cell.
     """
-    routed = routed.persist()
     n_cells = len(train_chunks)
-    counts = np.zeros(n_cells)
-    for r in routed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[r["cell"]] = r["n"]
-    query_chunks = _chunks(counts, MAX_TASK_ROWS)
+    if n_queries > MAX_TASK_ROWS:
+        routed = routed.persist()
+        counts = np.zeros(n_cells)
+        for r in routed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
+            counts[r["cell"]] = r["n"]
+        query_chunks = _chunks(counts, MAX_TASK_ROWS)
+    else:
+        query_chunks = [1] * n_cells
     train_side = cells.select(
         "cell",
         (F.pmod(F.xxhash64("tid"), _per_cell(train_chunks))).alias("tchunk"),
@@ -220,14 +224,15 @@ def nearest_neighbours(
     radii = np.array([stats.get(i, (0, -np.inf))[1] for i in range(len(pivots))], dtype=float)
     radii = np.where(sizes > 0, radii, -np.inf)
     train_chunks = _chunks(sizes, MAX_TASK_ROWS)
-    first = _top_k(_search(cells, train_chunks, _route(queries, pivots, sizes, radii, k, True), k), k)
+    n_queries = queries.count()
+    first = _top_k(_search(cells, train_chunks, _route(queries, pivots, sizes, radii, k, True), k, n_queries), k)
     if not exact:
         return first
     first = first.persist()
     rk = first.groupBy("qid").agg(F.max("dist").alias("rk"), F.count(F.lit(1)).alias("_n"))
     rk = rk.select("qid", F.when(F.col("_n") >= k, F.col("rk")).otherwise(F.lit(float("inf"))).alias("rk"))
     second_q = queries.join(rk, "qid", "left").select("qid", "features", F.coalesce("rk", F.lit(float("inf"))).alias("rk"))
-    second = _search(cells, train_chunks, _route(second_q, pivots, sizes, radii, k, False), k)
+    second = _search(cells, train_chunks, _route(second_q, pivots, sizes, radii, k, False), k, n_queries)
     return _top_k(first.unionByName(second), k)
 
 

@@ -141,7 +141,9 @@ def _long_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -
     ).select(*by, "kv.metric", "kv.value")
 
 
-def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(
+    long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000, extra: dict[str, Column] | None = None
+) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
     The value at position ``(n - 1) * q`` is interpolated linearly between
@@ -157,17 +159,25 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
 
     The exact ranks are then read off these few values. A bracket that
     misses its rank (the sketch's bound failed) is widened and retried.
-    Returns ``keys`` plus ``quantiles`` (an array in the order of ``probs``).
+    The input is cached for the passes and released at the end; the result
+    is one small row per group. Returns ``keys``, the ``extra`` aggregates
+    (computed in the first pass over non-null values) and ``quantiles`` (an
+    array in the order of ``probs``).
     """
+    extra = extra or {}
     spark = long.sparkSession
     if not keys:
         # One group: give it a constant key so the bracket table joins on a column.
-        whole = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, accuracy)
+        whole = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, accuracy, extra)
         return whole.drop("_all")
-    data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value"))
-    sizes = {tuple(r[k] for k in keys): r["_n"] for r in data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value")).persist()
+    first = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in extra.items()])
+    schema = _quantile_schema(long, keys, first, list(extra))
+    first_rows = {tuple(r[k] for k in keys): r for r in first.collect()}
+    sizes = {g: r["_n"] for g, r in first_rows.items()}
     if not sizes:
-        return spark.createDataFrame([], _quantile_schema(long, keys))
+        data.unpersist()
+        return spark.createDataFrame([], schema)
     accuracy = int(min(max(accuracy, max(sizes.values()) // 20000), 1_000_000))
     targets = {}  # (group, index of q) -> sorted set of 0-based ranks
     for g, n in sizes.items():
@@ -196,12 +206,13 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float], accura
             pos, r_lo, r_hi = targets[(g, i)]
             a, b = found[(g, i)]
             qs.append(a if r_hi == r_lo else (r_hi - pos) * a + (pos - r_lo) * b)
-        rows.append((*g, qs))
-    return spark.createDataFrame(rows, _quantile_schema(long, keys))
+        rows.append((*g, *[first_rows[g][n] for n in extra], qs))
+    data.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
-def _quantile_schema(long: DataFrame, keys: list[str]):
-    fields = [long.schema[k] for k in keys]
+def _quantile_schema(long: DataFrame, keys: list[str], first: DataFrame, extra: list[str]):
+    fields = [long.schema[k] for k in keys] + [first.schema[n] for n in extra]
     return T.StructType([*fields, T.StructField("quantiles", T.ArrayType(T.DoubleType()))])
 
 
@@ -272,19 +283,20 @@ def describe_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None
 
     Quartiles are exact and interpolate linearly at position
     ``(count - 1) * q``; they come from ``exact_quantiles``, which never
-    gathers a whole group in one place.
+    gathers a whole group in one place. The other statistics ride along in
+    its first pass.
     """
     by = by or []
-    long = _long_metrics(df, cols, by).where(F.col("value").isNotNull())
-    stats = long.groupBy(*by, "metric").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = exact_quantiles(long, [*by, "metric"], [0.25, 0.5, 0.75])
-    return stats.join(qs, [*by, "metric"]).select(
+    long = _long_metrics(df, cols, by)
+    extra = {
+        "count": F.count(F.lit(1)),
+        "mean": F.avg("value"),
+        "std": F.stddev_samp("value"),
+        "min": F.min("value"),
+        "max": F.max("value"),
+    }
+    qs = exact_quantiles(long, [*by, "metric"], [0.25, 0.5, 0.75], extra=extra)
+    return qs.select(
         *by,
         "metric",
         "count",
