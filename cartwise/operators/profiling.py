@@ -141,8 +141,12 @@ def _long_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -
     ).select(*by, "kv.metric", "kv.value")
 
 
+# Groups up to this size are bracketed by their whole range: exact and still bounded.
+SMALL_GROUP = 50000
+
+
 def exact_quantiles(
-    long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000, extra: dict[str, Column] | None = None
+    long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 100000, extra: dict[str, Column] | None = None
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -150,12 +154,13 @@ def exact_quantiles(
     the two neighbouring ranks, as Spark's exact ``percentile`` does, but no
     task or buffer ever holds a whole group:
 
-    1. A mergeable sketch (``percentile_approx``) gives, per target rank, a
-       bracket ``[lo, hi]`` that must hold it; its width in ranks is a few
-       times ``n / accuracy``, where ``accuracy`` grows with ``n``.
-    2. One pass counts the values below ``lo``, equal to ``lo`` and equal to
-       ``hi`` and gathers the values strictly inside the bracket, which
-       are bounded by the bracket's rank width however large the group is.
+    1. The first pass counts each group and runs a mergeable sketch
+       (``percentile_approx``) that gives, per target rank, a bracket
+       ``[lo, hi]`` holding it, a few times ``n / accuracy`` ranks wide. A
+       group of at most ``SMALL_GROUP`` values is bracketed by its range.
+    2. The second pass counts the values below ``lo``, equal to ``lo`` and
+       equal to ``hi`` and gathers the values strictly inside the bracket,
+       which are bounded by the bracket's width however large the group is.
 
     The exact ranks are then read off these few values. A bracket that
     misses its rank (the sketch's bound failed) is widened and retried.
@@ -171,34 +176,49 @@ def exact_quantiles(
         whole = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, accuracy, extra)
         return whole.drop("_all")
     data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value")).persist()
-    first = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in extra.items()])
+    width = 3.0 / accuracy
+    ps = sorted({min(max(q + d, 0.0), 1.0) for q in probs for d in (-width, width)})
+    first = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[c.alias(n) for n, c in extra.items()],
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+        F.percentile_approx("value", ps, accuracy).alias("_a"),
+    )
     schema = _quantile_schema(long, keys, first, list(extra))
     first_rows = {tuple(r[k] for k in keys): r for r in first.collect()}
     sizes = {g: r["_n"] for g, r in first_rows.items()}
     if not sizes:
         data.unpersist()
         return spark.createDataFrame([], schema)
-    accuracy = int(min(max(accuracy, max(sizes.values()) // 20000), 1_000_000))
-    targets = {}  # (group, index of q) -> sorted set of 0-based ranks
+    targets = {}  # (group, index of q) -> (position, lower rank, upper rank), ranks 0-based
     for g, n in sizes.items():
         for i, q in enumerate(probs):
             pos = (n - 1) * q
             targets[(g, i)] = (pos, int(pos // 1), int(-(-pos // 1)))
-    width = 3.0 / accuracy
+    brackets = {}
+    for g, r in first_rows.items():
+        at = dict(zip(ps, r["_a"]))
+        for i, q in enumerate(probs):
+            lo_p, hi_p = min(max(q - width, 0.0), 1.0), min(max(q + width, 0.0), 1.0)
+            small = r["_n"] <= SMALL_GROUP
+            lo = r["_min"] if small or lo_p == 0.0 else at[lo_p]
+            hi = r["_max"] if small or hi_p == 1.0 else at[hi_p]
+            brackets[(g, i)] = (float(lo), float(hi))
     found: dict = {}
     for attempt in range(4):
-        todo = [t for t in targets if t not in found]
-        if not todo:
-            break
-        # The last attempt spans the whole group; the sketch's bound makes it unreachable in practice.
-        brackets = _brackets(data, keys, probs, sizes, todo, 1.0 if attempt == 3 else width, accuracy)
         for t, (lo, hi, below, eq_lo, mids, eq_hi) in _bracket_counts(data, keys, brackets).items():
             _, r_lo, r_hi = targets[t]
             a = _rank_value(r_lo, lo, hi, below, eq_lo, mids, eq_hi)
             b = _rank_value(r_hi, lo, hi, below, eq_lo, mids, eq_hi)
             if a is not None and b is not None:
                 found[t] = (a, b)
+        todo = [t for t in targets if t not in found]
+        if not todo:
+            break
         width *= 8
+        # The last attempt spans the whole group; the sketch's bound makes it unreachable in practice.
+        brackets = _brackets(data, keys, probs, sizes, todo, 1.0 if attempt == 2 else width, accuracy)
     rows = []
     for g in sizes:
         qs = []
