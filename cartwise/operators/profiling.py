@@ -100,26 +100,24 @@ def approx_shop_monthly_customers(lines: DataFrame, rsd: float = 0.01) -> DataFr
 def transaction_consistency_report(lines: DataFrame) -> DataFrame:
     """Transactions whose lines disagree on a field meant to be constant.
 
-    A null counts as one more value. The lines are shuffled once by
-    transaction; the distinct values of all five fields are then counted in
-    that partitioning, one field-value pair per row, so no group buffers a
-    set of values.
+    A null counts as one more value. Lines become one row per field and
+    value, counted per transaction before any shuffle, so the copies of a
+    value collapse map-side and a transaction with very many lines is spread
+    over tasks by field and value. The roll-up to transactions then carries
+    a few rows per transaction, and no group buffers a set of values.
     """
     fields = ["customer", "chain", "shop", "seller", "timestamp"]
-    by_txn = lines.select("transaction", *fields).repartition("transaction")
-    long = by_txn.select(
+    long = lines.select(
         "transaction",
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
         ).alias("kv"),
     ).select("transaction", "kv.field", "kv.value")
     per_value = long.groupBy("transaction", "field", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    per_field = per_value.groupBy("transaction", "field").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_rows").alias("_rows")
-    )
-    wide = per_field.groupBy("transaction").agg(
-        F.max(F.when(F.col("field") == fields[0], F.col("_rows"))).alias("n_rows"),
-        *[F.max(F.when(F.col("field") == f, F.col("_n"))).alias(f"n_{f}") for f in fields],
+    # One row per distinct value: counting a field's rows gives its distinct values.
+    wide = per_value.groupBy("transaction").agg(
+        F.sum(F.when(F.col("field") == fields[0], F.col("_rows"))).alias("n_rows"),
+        *[F.count_if(F.col("field") == f).alias(f"n_{f}") for f in fields],
     )
     return wide.where(reduce(lambda a, b: a | b, [F.col(f"n_{f}") > 1 for f in fields])).select(
         "transaction", F.col("n_rows").cast("bigint"), *[F.col(f"n_{f}").cast("bigint") for f in fields]
