@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.chat import format_reply_trees, read_loss_text, read_turns, reply_chains
 from cartwise.llm.decontamination import find_benchmark_overlap
+from cartwise.llm.licenses import find_licenses
+from cartwise.llm.mixing import mix_sources
 from cartwise.llm.simhash import near_duplicate_groups
 from cartwise.llm.substrings import remove_repeated_passages
+from cartwise.llm.topk import top_inner_products
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +48,41 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicate_groups(_table(spark, tables_dir, "documents"))
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return groups.select(F.col("id").alias("doc_id"), fingerprint, "component_id")
+
+
+def documents_with_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the license notices it contains and how much of each was found."""
+    return find_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products with all other vectors, for every fiftieth vector id."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5).withColumnRenamed("id", "vec_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to take from each document so that sources weigh 1, 2 and 3 in turn, none used more than three times."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, F.array("source"), weights=[1, 2, 3], most=3)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken")
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Format conversations as training text and describe what can be read back from it.
+
+    ``messages`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``.
+    Returns per conversation the number of turns, a digest of their roles and
+    texts, length and digest of what a model learns from, and the length of
+    the formatted text.
+    """
+    formatted = format_reply_trees(reply_chains(messages, "conv_id", "turn", "role", "text"))
+    read = formatted.select(
+        F.col("tree").alias("conv_id"), F.length("formatted").cast("bigint").alias("formatted_chars"),
+        read_turns(F.col("formatted")).alias("turns"), read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+    )
