@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.chat import format_reply_trees, read_loss_text, read_turns, reply_chains
 from cartwise.llm.decontamination import find_benchmark_overlap
+from cartwise.llm.labelled import fold
 from cartwise.llm.licenses import find_licenses
 from cartwise.llm.mixing import mix_sources
+from cartwise.llm.quality import quality_score, train_quality_model
 from cartwise.llm.simhash import near_duplicate_groups
 from cartwise.llm.substrings import remove_repeated_passages
 from cartwise.llm.topk import top_inner_products
+from cartwise.llm.toxicity import toxicity_score, train_toxicity_model
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,22 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two of three folds of the labels."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 3) == 1
+    model = train_toxicity_model(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return _scored(docs, held_out, toxicity_score(F.col("text"), model))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from three of four folds of the labels."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 4) == 2
+    model = train_quality_model(docs.where(~held_out), _table(spark, tables_dir, "labels").where(~held_out))
+    return _scored(docs, held_out, quality_score(F.col("text"), model))
