@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.chat import format_reply_trees, read_loss_text, read_turns, reply_chains
 from cartwise.llm.decontamination import find_benchmark_overlap
+from cartwise.llm.hmm import score_texts
 from cartwise.llm.labelled import fold
 from cartwise.llm.licenses import find_licenses
 from cartwise.llm.mixing import mix_sources
@@ -108,3 +109,10 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 4) == 2
     model = train_quality_model(docs.where(~held_out), _table(spark, tables_dir, "labels").where(~held_out))
     return _scored(docs, held_out, quality_score(F.col("text"), model))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of each document by a hidden Markov model and by word counts, learned from four of five folds."""
+    docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 5) == 1
+    scored = score_texts(docs, ~held_out)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

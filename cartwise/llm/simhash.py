@@ -96,6 +96,13 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     return near.join(listed, "anchor").where("a < b and bit_count(a ^ b) <= 3").select("a", "b")
 
 
+def _components(marked: DataFrame) -> DataFrame:
+    """Root fingerprint of every fingerprint ``f``."""
+    different = marked.select("f").distinct()
+    roots = connected_components(linked_fingerprints(different))
+    return different.join(roots.withColumnRenamed("node", "f"), "f", "left").select("f", F.coalesce("root", "f").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most three bits.
 
@@ -105,9 +112,22 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     the smallest id; a group without any id has a null ``component_id``.
     """
     marked = stored(docs.select(F.col(id).alias("id"), simhash(F.col(text), shingle).alias("f")))
-    classes = marked.groupBy("f").agg(F.min("id").alias("first"))
-    roots = connected_components(linked_fingerprints(classes.select("f")))
-    rooted = classes.join(roots.withColumnRenamed("node", "f"), "f", "left").select("f", "first", F.coalesce("root", "f").alias("root"))
+    rooted = marked.groupBy("f").agg(F.min("id").alias("first")).join(_components(marked), "f")
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(named, "root").select("f", "component_id")
     return marked.join(groups, "f").select("id", F.col("f").alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
+    """Keep one document of every group of near duplicates, the one with the smallest id.
+
+    Groups are those of ``near_duplicate_groups``. A document without an id
+    only stays if no other in its group has one. Rows that repeat both id and
+    text count as one document. The columns of ``docs`` stay as they are.
+    """
+    row = F.xxhash64(id, text)
+    marked = stored(docs.select(F.col(id).alias("id"), row.alias("row"), simhash(F.col(text), shingle).alias("f")))
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
+    first = marked.groupBy("f").agg(F.min(order).alias("first")).join(_components(marked), "f")
+    kept = first.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
