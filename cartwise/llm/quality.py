@@ -56,15 +56,18 @@ def _features(texts: pa.Array) -> np.ndarray:
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
     """Weights and offset of a linear model that minimises the non-negative unbiased risk.
 
+    Both samples are float32 rows of features, and are standardised in place.
+
     The risk of calling a bad text good can't be measured without bad examples.
     It is the risk over unlabelled texts less the share of it that good texts
     cause, which is their ``prior``. Where that difference turns negative the
     model has begun to learn single examples, and the step goes the other way.
     """
-    both = np.concatenate([good, unlabelled])
-    middle, spread = both.mean(axis=0), both.std(axis=0) + 0.01
-    good, unlabelled = (good - middle) / spread, (unlabelled - middle) / spread
-    weights, offset = np.zeros(good.shape[1]), 0.0
+    middle, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + np.float32(0.01)
+    for rows in (good, unlabelled):  # in place: the driver holds the samples once
+        rows -= middle
+        rows /= spread
+    weights, offset = np.zeros(good.shape[1], dtype=np.float32), 0.0
     speed, drift = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
         good_margin, open_margin = good @ weights + offset, unlabelled @ weights + offset
@@ -76,12 +79,12 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
         drift = 0.9 * drift + 0.1 * slope
         speed = 0.999 * speed + 0.001 * slope**2
         change = 0.02 * (drift / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.999**step)) + 1e-8)
-        weights, offset = weights - change[:-1], offset - change[-1]
-    return weights / spread, float(offset - (middle / spread) @ weights)
+        weights, offset = (weights - change[:-1]).astype(np.float32), offset - change[-1]
+    return (weights / spread).astype(np.float64), float(offset - (middle / spread) @ weights)
 
 
 def _slope(rows: np.ndarray, errors: np.ndarray) -> np.ndarray:
-    return np.append(errors @ rows, errors.sum()) / len(rows)
+    return np.append(errors.astype(np.float32) @ rows, errors.sum()) / len(rows)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -113,8 +116,8 @@ def _sample_features(docs: DataFrame, text: str) -> np.ndarray:
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in features(texts)], pa.binary())
 
-    rows = docs.select(packed(F.col(text)).alias("f")).toArrow()["f"].to_pylist()
-    return np.frombuffer(b"".join(rows), dtype=np.float32).reshape(-1, FEATURES).astype(np.float64)
+    sample = docs.select(packed(F.col(text)).alias("f")).toArrow()["f"]
+    return np.frombuffer(bytearray().join(row.as_py() for row in sample), dtype=np.float32).reshape(-1, FEATURES)
 
 
 def quality_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
