@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,19 +152,18 @@ def find_benchmark_overlap(
     """
     found = docs.withColumn("overlap", F.lit(None).cast(OVERLAP))
     for number, block in enumerate(pattern_blocks(benchmark, item_id, item_text, window)):
-        table = docs.sparkSession.sparkContext.broadcast(PatternTable(block))
-        found = (stored(found) if number else found).withColumn("overlap", _search(table)(F.col(text), F.col("overlap")))
+        found = (stored(found) if number else found).withColumn("overlap", _search(PatternTable(block))(F.col(text), F.col("overlap")))
     return found
 
 
-def _search(table: Broadcast) -> Callable[..., Column]:
+def _search(table: PatternTable) -> Callable[..., Column]:
     separators = is_separator(SEPARATORS)
 
     @F.arrow_udf(OVERLAP)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         rows, at = [], 0
         for piece in pieces(texts):
-            rows += _overlaps(split_words(piece, separators, lower=True), earlier.slice(at, len(piece)), table.value)
+            rows += _overlaps(split_words(piece, separators, lower=True), earlier.slice(at, len(piece)), table)
             at += len(piece)
         return pa.array(rows, _OVERLAP_TYPE)
 

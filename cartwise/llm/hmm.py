@@ -207,13 +207,12 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _baum_welch(model: HiddenMarkovModel, encoded: DataFrame) -> HiddenMarkovModel:
     """One round of training over all texts. Counts are added up across partitions by state and symbol."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
     states, symbols = len(model.start), len(model.emit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(states + states * states + states * symbols)
         for sequences in _sequences(batches):
-            totals += np.concatenate([x.ravel() for x in shared.value.expected_counts(sequences)])
+            totals += np.concatenate([x.ravel() for x in model.expected_counts(sequences)])
         slots = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(totals[slots])], ["slot", "n"])
 
@@ -262,11 +261,10 @@ def score_texts(
     rows = docs.select(F.col(id).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     counts = stored(token_counts(rows.where("training"), "text"))
     vocabulary = build_vocabulary(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        return _encode(shared.value, texts)
+        return _encode(vocabulary, texts)
 
     encoded = rows.select("id", "training", F.xxhash64("id", "text").alias("row"), encode(F.col("text")).alias("e"))
     encoded = stored(encoded.select("id", "training", "row", "e.*"))
@@ -274,12 +272,11 @@ def score_texts(
     model = _first_guess(trained, trained.count(), vocabulary.size, states, guess_texts, 20)
     for _ in range(rounds):
         model = _baum_welch(model, trained)
-    final = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def likelihood(symbols: pa.Array) -> pa.Array:
         first = symbols.offsets.to_numpy().astype(np.int64)
-        return pa.array(final.value.log_likelihood(symbols.flatten().to_numpy(), first - first[0]))
+        return pa.array(model.log_likelihood(symbols.flatten().to_numpy(), first - first[0]))
 
     # Rows that are equal have the same key here; a mean over their words is the mean over each.
     rare = encoded.select("row", F.explode("rare").alias("key"))
