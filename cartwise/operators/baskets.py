@@ -13,7 +13,9 @@ the volume) gives what came before that day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, purchase_date
@@ -148,8 +150,8 @@ def lookup_transaction(lines: DataFrame, transaction: int | None = None) -> Data
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
-    """Lines with no missing value in any column; repeats kept as stored."""
-    return lines.na.drop(how="any")
+    """Lines without a null in any column; repeats kept as stored. NaN is a value."""
+    return lines.where(reduce(Column.__and__, [F.col(name).isNotNull() for name in lines.columns]))
 
 
 def customer_averages(lines: DataFrame) -> DataFrame:

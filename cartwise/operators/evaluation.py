@@ -234,9 +234,8 @@ def upload_calibration_lines(truth: DataFrame, uploads: DataFrame, origin) -> Da
     )
 
 
-def exact_day_accuracy(predictions: DataFrame, label: str = "label", prediction: str = "prediction", by: list[str] | None = None) -> DataFrame:
-    """Share of rows whose rounded prediction equals the label, with the row count."""
-    by = by or []
-    return predictions.groupBy(*by).agg(
-        F.count_if(F.col(label) == F.col(prediction)).alias("hits"), F.count(F.lit(1)).alias("n")
+def exact_day_accuracy(days: DataFrame, label: str = "label", day: str = "predicted_day", by: list[str] | None = None) -> DataFrame:
+    """Share of rows whose whole day equals the label, with the row count."""
+    return days.groupBy(*(by or [])).agg(
+        F.count_if(F.col(label) == F.col(day)).alias("hits"), F.count(F.lit(1)).alias("n")
     ).withColumn("accuracy", F.try_divide(F.col("hits").cast("double"), F.col("n")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_even
-from cartwise.operators.neighbours import knn_regression
+from cartwise.operators.neighbours import MAX_TRAIN, knn_regression
 
 
 def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
@@ -24,51 +24,50 @@ def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
-def _predictions(model, test: DataFrame, name: str) -> DataFrame:
-    out = model.transform(test)
-    return out.select(
+def _held_out_days(model, test: DataFrame, name: str) -> DataFrame:
+    return model.transform(test).select(
         F.lit(name).alias("model"),
         "customer",
         F.col("label").cast("int").alias("label"),
-        F.col("prediction").alias("raw_prediction"),
-        round_half_even("prediction").cast("int").alias("prediction"),
+        "raw_day",
+        round_half_even("raw_day").cast("int").alias("predicted_day"),
     )
 
 
 def linear_forecast(table: DataFrame, features: list[str]) -> DataFrame:
-    """Least squares with intercept on scaled features; held-out predictions."""
+    """Least squares with intercept on scaled features; days of the held-out customers."""
     data = _assemble(table, features)
     train = data.where(~F.col("is_test"))
     model = LinearRegression(
-        featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
+        featuresCol="features", labelCol="label", predictionCol="raw_day", regParam=0.0, elasticNetParam=0.0,
         fitIntercept=True, standardization=False, solver="normal",
     ).fit(train)
-    return _predictions(model, data.where(F.col("is_test")), "linear")
+    return _held_out_days(model, data.where(F.col("is_test")), "linear")
 
 
 def forest_forecast(
     table: DataFrame, features: list[str], trees: int = 100, depth: int = 15, bins: int = 32, seed: int = 0
 ) -> DataFrame:
-    """Random forest regression using all features at every split; held-out predictions."""
+    """Random forest regression using all features at every split; days of the held-out customers."""
     data = _assemble(table, features)
     train = data.where(~F.col("is_test"))
     model = RandomForestRegressor(
-        featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=bins,
+        featuresCol="features", labelCol="label", predictionCol="raw_day", numTrees=trees, maxDepth=depth, maxBins=bins,
         featureSubsetStrategy="all", seed=seed, cacheNodeIds=True,
     ).fit(train)
-    return _predictions(model, data.where(F.col("is_test")), "forest")
+    return _held_out_days(model, data.where(F.col("is_test")), "forest")
 
 
-def knn_forecast(table: DataFrame, features: list[str], k: int = 7, exact: bool = True) -> DataFrame:
+def knn_forecast(table: DataFrame, features: list[str], k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
     """Mean label of the k nearest training customers on scaled features, rounded."""
     data = _assemble(table, features).withColumn("features", vector_to_array("features"))
     train = data.where(~F.col("is_test")).select(F.col("customer").alias("tid"), "features", "label")
     test = data.where(F.col("is_test"))
-    preds = knn_regression(train, test.select(F.col("customer").alias("qid"), "features"), k, exact)
-    return test.join(preds, test["customer"] == preds["qid"]).select(
-        F.lit("knn" if exact else "approx_knn").alias("model"),
+    days = knn_regression(train, test.select(F.col("customer").alias("qid"), "features"), k, max_train)
+    return test.join(days, test["customer"] == days["qid"]).select(
+        F.lit("knn" if max_train >= MAX_TRAIN else "approx_knn").alias("model"),
         "customer",
         F.col("label").cast("int").alias("label"),
-        F.col("prediction").cast("double").alias("raw_prediction"),
-        F.col("prediction").cast("int").alias("prediction"),
+        "raw_day",
+        "predicted_day",
     )

@@ -1,242 +1,71 @@
-"""Exact and approximate k-nearest-neighbour regression without comparing all pairs.
-
-Training rows are split into Voronoi cells around pivots, a few training
-rows picked by a hash of their id. Each cell records its size and radius
-(largest distance of a member to its pivot).
-
-Round 1 sends every query to its nearest cells, enough to hold k training
-rows, and finds the k nearest candidates there. Round 2 sends the query to
-every other cell that could still hold a closer row: a cell with pivot ``p``
-and radius ``R`` cannot hold a row closer than ``d(q, p) - R``, so only cells
-with ``d(q, p) - R <= r_k`` are searched. Merging both rounds gives the
-exact k nearest rows; stopping after round 1 gives the approximate mode.
-
-The search inside a cell runs in pandas and numpy on the cell's rows and the
-queries routed to it (a co-grouped ``applyInPandas``); only the k best
-candidates per query and cell leave the task. A cell can be crowded (many
-equal customers fall into one): its training rows and its queries are then
-split into chunks by a hash of their ids, and every training chunk meets
-every query chunk in its own task, so no task holds more than a bounded
-number of rows of either side. Pivots are a bounded sample, and they and the
-per-cell counts are the only rows that reach the driver.
+"""k-nearest-neighbour regression against a bounded set of training rows.
+
+The training rows are sent to every task, which compares them with its
+queries in blocks. Work therefore grows with the number of queries only.
+Above ``max_train`` rows the model is fitted on a seeded sample of that size.
 """
 
 from __future__ import annotations
 
-import math
-import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_even
 
-# Ship this module's functions to executors by value, so the pandas steps run
-# even where the package is not installed on the workers.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_PIVOTS = 4096
-DEFAULT_CELL_SIZE = 256
-# Largest number of training rows, and of queries, that one search task takes.
-MAX_TASK_ROWS = 8192
-
-_CAND_SCHEMA = "qid string, tid string, dist double, label double"
-_EMPTY = pd.DataFrame(
-    {
-        "qid": pd.Series([], dtype="string"),
-        "tid": pd.Series([], dtype="string"),
-        "dist": pd.Series([], dtype="float64"),
-        "label": pd.Series([], dtype="float64"),
-    }
-)
-
-
-def _pick_pivots(train: DataFrame, n_train: int, cell_size: int) -> np.ndarray:
-    n_pivots = max(1, min(MAX_PIVOTS, math.ceil(n_train / cell_size)))
-    rows = train.orderBy(F.xxhash64("tid"), "tid").select("features").limit(n_pivots).collect()
-    return np.array([r[0] for r in rows], dtype=float)
-
-
-def _dist_to_pivots(feats: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    d2 = (feats**2).sum(1)[:, None] - 2 * feats @ pivots.T + (pivots**2).sum(1)[None, :]
-    return np.sqrt(np.maximum(d2, 0.0))
-
-
-def _matrix(col: pd.Series) -> np.ndarray:
-    """Feature vectors of a pandas column (arrays or packed float64 bytes) as a matrix."""
-    if len(col) and isinstance(col.iat[0], (bytes, bytearray)):
-        return np.vstack([np.frombuffer(b, dtype=np.float64) for b in col])
-    return np.array(col.tolist(), dtype=float).reshape(len(col), -1)
-
-
-def _packed(m: np.ndarray) -> list[bytes]:
-    return [row.astype(np.float64).tobytes() for row in m]
-
-
-def _assign_cells(train: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def assign(batches):
-        for pdf in batches:
-            feats = _matrix(pdf["features"])
-            d = _dist_to_pivots(feats, pivots)
-            cell = d.argmin(1)
-            yield pd.DataFrame(
-                {
-                    "tid": pdf["tid"],
-                    "vec": _packed(feats),
-                    "label": pdf["label"],
-                    "cell": cell.astype("int64"),
-                    "pdist": d[np.arange(len(pdf)), cell],
-                }
-            )
-
-    return train.mapInPandas(assign, "tid string, vec binary, label double, cell long, pdist double")
-
-
-def _route(queries: DataFrame, pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, k: int, first_round: bool) -> DataFrame:
-    """Cells each query must search: its nearest cells holding k rows (round 1),
-    or every further cell not ruled out by the triangle inequality (round 2)."""
-
-    def route(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            feats = _matrix(pdf["features"])
-            d = _dist_to_pivots(feats, pivots)
-            order = np.argsort(d, axis=1, kind="stable")
-            cum = np.cumsum(sizes[order], axis=1)
-            n_first = (cum < k).sum(1) + 1
-            out_q, out_c = [], []
-            for i in range(len(pdf)):
-                first = order[i, : n_first[i]]
-                if first_round:
-                    cells = first
-                else:
-                    rk = pdf["rk"].iat[i]
-                    bound = d[i] - radii
-                    mask = bound <= rk
-                    mask[first] = False
-                    cells = np.nonzero(mask)[0]
-                out_q.extend([i] * len(cells))
-                out_c.extend(cells.tolist())
-            if out_q:
-                idx = np.array(out_q)
-                yield pd.DataFrame(
-                    {"qid": pdf["qid"].to_numpy()[idx], "vec": _packed(feats[idx]), "cell": np.array(out_c, dtype="int64")}
-                )
-
-    return queries.mapInPandas(route, "qid string, vec binary, cell long")
-
-
-def _chunks(counts: np.ndarray, limit: int) -> list[int]:
-    """Number of chunks per cell so that no chunk exceeds ``limit`` rows."""
-    return [max(1, math.ceil(float(c) / limit)) for c in counts]
-
-
-def _per_cell(values: list[int]) -> Column:
-    """The given per-cell number for each row's ``cell``."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("cell").cast("int") + 1)
-
-
-def _search(cells: DataFrame, train_chunks: list[int], routed: DataFrame, k: int, n_queries: int) -> DataFrame:
-    """The k best candidates per query within each cell it was routed to.
-
-    When there are more queries than a task may take, they are counted per
-    cell first, so crowded cells are split on both sides: a task gets one
-    training chunk and one query chunk of one cell.
-    """
-    n_cells = len(train_chunks)
-    if n_queries > MAX_TASK_ROWS:
-        routed = routed.persist()
-        counts = np.zeros(n_cells)
-        for r in routed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect():
-            counts[r["cell"]] = r["n"]
-        query_chunks = _chunks(counts, MAX_TASK_ROWS)
-    else:
-        query_chunks = [1] * n_cells
-    train_side = cells.select(
-        "cell",
-        (F.pmod(F.xxhash64("tid"), _per_cell(train_chunks))).alias("tchunk"),
-        F.explode(F.sequence(F.lit(0), _per_cell(query_chunks) - 1)).alias("qchunk"),
-        "tid",
-        "vec",
-        "label",
-    )
-    query_side = routed.select(
-        "cell",
-        F.explode(F.sequence(F.lit(0), _per_cell(train_chunks) - 1)).alias("tchunk"),
-        (F.pmod(F.xxhash64("qid"), _per_cell(query_chunks))).alias("qchunk"),
-        "qid",
-        "vec",
-    )
-
-    def search(train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(train_pdf) == 0 or len(query_pdf) == 0:
-            return _EMPTY.copy()
-        tf = _matrix(train_pdf["vec"])
-        qf = _matrix(query_pdf["vec"])
-        tids = train_pdf["tid"].to_numpy()
-        labels = train_pdf["label"].to_numpy(dtype=float)
-        rank_tid = np.argsort(np.argsort(tids, kind="stable"), kind="stable")
-        out = []
-        for start in range(0, len(qf), 256):
-            q = qf[start : start + 256]
-            d = _dist_to_pivots(q, tf)
-            for j in range(len(q)):
-                order = np.lexsort((rank_tid, d[j]))[:k]
-                out.append(
-                    pd.DataFrame(
-                        {"qid": query_pdf["qid"].iat[start + j], "tid": tids[order], "dist": d[j][order], "label": labels[order]}
-                    )
-                )
-        return pd.concat(out, ignore_index=True)
-
-    keys = ["cell", "tchunk", "qchunk"]
-    return train_side.groupBy(*keys).cogroup(query_side.groupBy(*keys)).applyInPandas(search, _CAND_SCHEMA)
-
-
-def _top_k(cands: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("qid").orderBy("dist", "tid")
-    return cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-
-
-def nearest_neighbours(
-    train: DataFrame, queries: DataFrame, k: int = 7, exact: bool = True, cell_size: int = DEFAULT_CELL_SIZE
-) -> DataFrame:
+#: Training rows that an exact search compares with; 28 features take about 45 MB.
+MAX_TRAIN = 200_000
+
+#: Training rows of the approximate search.
+APPROX_TRAIN = 20_000
+
+
+def _training_rows(train: DataFrame, max_train: int) -> pd.DataFrame:
+    """All training rows, or about ``max_train`` chosen by a hash of their id, in the order of their ids."""
+    rows = train.select(F.col("tid").cast("string"), "features", F.col("label").cast("double"))
+    total = rows.count()
+    if total > max_train:
+        rows = rows.where(F.pmod(F.xxhash64("tid"), F.lit(1 << 30)) < int(max_train / total * (1 << 30)))
+    return rows.toPandas().sort_values("tid", ignore_index=True)
+
+
+def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
     """The k nearest training rows of each query: (qid, tid, dist, label).
 
     ``train`` has (tid, features array<double>, label); ``queries`` has
     (qid, features array<double>). Ties in distance go to the smaller
-    training id. With ``exact=False`` only round 1 runs.
+    training id.
     """
-    spark = train.sparkSession
-    train = train.select(F.col("tid").cast("string"), "features", F.col("label").cast("double"))
-    queries = queries.select(F.col("qid").cast("string"), "features")
-    n_train = train.count()
-    if n_train == 0:
-        return spark.createDataFrame([], _CAND_SCHEMA)
-    pivots = _pick_pivots(train, n_train, cell_size)
-    cells = _assign_cells(train, pivots).persist()
-    stats = {r["cell"]: (r["n"], r["radius"]) for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pdist").alias("radius")).collect()}
-    sizes = np.array([stats.get(i, (0, 0.0))[0] for i in range(len(pivots))], dtype=float)
-    radii = np.array([stats.get(i, (0, -np.inf))[1] for i in range(len(pivots))], dtype=float)
-    radii = np.where(sizes > 0, radii, -np.inf)
-    train_chunks = _chunks(sizes, MAX_TASK_ROWS)
-    n_queries = queries.count()
-    first = _top_k(_search(cells, train_chunks, _route(queries, pivots, sizes, radii, k, True), k, n_queries), k)
-    if not exact:
-        return first
-    first = first.persist()
-    rk = first.groupBy("qid").agg(F.max("dist").alias("rk"), F.count(F.lit(1)).alias("_n"))
-    rk = rk.select("qid", F.when(F.col("_n") >= k, F.col("rk")).otherwise(F.lit(float("inf"))).alias("rk"))
-    second_q = queries.join(rk, "qid", "left").select("qid", "features", F.coalesce("rk", F.lit(float("inf"))).alias("rk"))
-    second = _search(cells, train_chunks, _route(second_q, pivots, sizes, radii, k, False), k, n_queries)
-    return _top_k(first.unionByName(second), k)
-
-
-def knn_regression(train: DataFrame, queries: DataFrame, k: int = 7, exact: bool = True) -> DataFrame:
-    """Mean label of the k nearest training rows per query, rounded half to even: (qid, prediction)."""
-    nn = nearest_neighbours(train, queries, k, exact)
-    return nn.groupBy("qid").agg(round_half_even(F.avg("label")).cast("int").alias("prediction"))
+    known = _training_rows(train, max_train)
+    ids, labels = known["tid"].to_numpy(dtype=object), known["label"].to_numpy(dtype=float)
+    points = np.array(known["features"].tolist(), dtype=float).reshape(len(known), -1)
+    step = max(1, (1 << 22) // max(1, len(points)))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch) if len(points) else 0, step):
+                part = batch.iloc[at : at + step]
+                wanted = np.array(part["features"].tolist(), dtype=float)
+                squares = np.zeros((len(part), len(points)))
+                for feature in range(points.shape[1]):
+                    squares += (wanted[:, feature, None] - points[:, feature]) ** 2
+                last = np.partition(squares, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1]
+                query, found = np.nonzero(squares <= last[:, None])
+                order = np.lexsort((found, squares[query, found], query))
+                query, found = query[order], found[order]
+                nearest = np.arange(len(query)) - np.searchsorted(query, query) < k
+                query, found = query[nearest], found[nearest]
+                yield pd.DataFrame({
+                    "qid": part["qid"].to_numpy()[query], "tid": ids[found], "dist": np.sqrt(squares[query, found]), "label": labels[found]
+                })
+
+    return queries.select(F.col("qid").cast("string"), "features").mapInPandas(search, "qid string, tid string, dist double, label double")
+
+
+def knn_regression(train: DataFrame, queries: DataFrame, k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
+    """Mean label of the k nearest training rows, and the same rounded half to even: (qid, raw_day, predicted_day)."""
+    near = nearest_neighbours(train, queries, k, max_train).groupBy("qid").agg(F.avg("label").alias("raw_day"))
+    return near.withColumn("predicted_day", round_half_even("raw_day").cast("int"))

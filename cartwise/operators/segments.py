@@ -1,13 +1,10 @@
 """RFM metrics and ordered one-dimensional k-means segments.
 
 Fitting. Each metric is clustered on its own, so a fit is one-dimensional.
-Spark first reduces the metric to a bounded weighted summary: its distinct
-values with their counts when there are at most ``max_points`` of them, or
-else quantile bins (count and mean per bin). On that summary the optimal
-k-means partition is found exactly by dynamic programming over sorted
-points, since optimal one-dimensional clusters are contiguous ranges. For
-binned summaries a few Lloyd steps on the full data follow in Spark. Only
-the summary and the centres reach the driver.
+Spark reduces the metric to the means and counts of bins that are narrow where
+it matters for the fit. On these points the optimal k-means partition is found
+exactly by dynamic programming, since optimal one-dimensional clusters are
+contiguous ranges. Only the bins and the centres reach the driver.
 
 Assignment. Each value gets the nearest centre; with sorted centres that is
 the number of midpoints below the value, a plain column expression (a tie
@@ -22,14 +19,18 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, purchase_date
 
-DEFAULT_MAX_POINTS = 2000
-LLOYD_STEPS = 5
+#: Squared deviation inside bins, as a share of the cost of the fitted clusters, that keeps a fit within 5% of the best.
+WITHIN = 1e-4
+
+#: Bins of equal width that a fit starts with; the most that one bin is split into later.
+FIRST_BINS = 256
 
 
 # ------------------------------------------------------------------ metrics
@@ -104,16 +105,6 @@ def optimal_partition(x: np.ndarray, w: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.array(sorted(centres)), float(best[m])
 
 
-def _group_filter(groups: list[str], keys) -> Column:
-    """True for rows whose group columns equal one of the ``keys`` tuples."""
-    if not groups:
-        return F.lit(True)
-    return reduce(
-        lambda a, b: a | b,
-        [reduce(lambda p, q: p & q, [F.col(c) == F.lit(val) for c, val in zip(groups, key)]) for key in keys],
-    )
-
-
 def _group_case(groups: list[str], per_group: dict) -> Column:
     """One expression per group key, chosen by the row's group columns."""
     if not groups:
@@ -125,56 +116,63 @@ def _group_case(groups: list[str], per_group: dict) -> Column:
     return F.lit(None) if expr is None else expr
 
 
-def _summaries(df: DataFrame, value: str, groups: list[str], max_points: int) -> dict:
-    """Weighted points per group: exact distinct values where few, else ``None``.
+def _bin_number(edges: list[np.ndarray]):
+    """Column function: the bin of a value among the sorted edges of its group; a value on an edge is above it."""
 
-    Two small jobs for all groups together: the number of distinct values per
-    group, then the (value, count) pairs of the groups with few of them.
-    """
-    v = F.col(value).cast("double")
-    counts = df.where(v.isNotNull()).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_w")).persist()
-    sizes = {tuple(r[g] for g in groups): r["_m"] for r in counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m")).collect()}
-    small = [g for g, m in sizes.items() if m <= max_points]
-    out: dict = {g: None for g in sizes}
-    if small:
-        acc: dict = {g: [] for g in small}
-        for r in counts.where(_group_filter(groups, small)).collect():
-            acc[tuple(r[g] for g in groups)].append((r["_v"], r["_w"]))
-        for g, pts in acc.items():
-            pts.sort()
-            out[g] = (np.array([p[0] for p in pts], dtype=float), np.array([p[1] for p in pts], dtype=float))
-    counts.unpersist()
-    return out
-
-
-def _binned_points(df: DataFrame, value: str, groups: list[str], keys: list, max_points: int) -> dict:
-    """Quantile bins of metrics with many distinct values: ``{group: (bin means, counts)}``.
-
-    The bin edges of all groups come from one approximate-percentile
-    aggregation; each group is then bucketed by its own edges and the bins of
-    all groups are summarised in one more job.
+    @F.arrow_udf("int")
+    def number(group: pa.Array, value: pa.Array) -> pa.Array:
+        groups, values = group.to_numpy(zero_copy_only=False), value.to_numpy(zero_copy_only=False)
+        bins = np.zeros(len(values), dtype=np.int32)
+        for g in np.unique(groups):
+            mine = groups == g
+            bins[mine] = np.searchsorted(edges[g], values[mine], side="right")
+        return pa.array(bins)
+
+    return number
+
+
+def _finer(bins: pd.DataFrame, target: float) -> np.ndarray:
+    """New edges inside the bins that spread most, so that about ``target`` of squared deviation is left."""
+    worst = bins.sort_values("spread", ascending=False)
+    left = worst["spread"].sum() - worst["spread"].cumsum().shift(fill_value=0)
+    split = worst[(left > target / 2) & (worst["low"] < worst["high"])]
+    allowed = max(target / (2 * max(1, len(split))), np.finfo(float).tiny)
+    parts = np.clip(np.ceil(np.sqrt(split["spread"] / allowed)), 2, FIRST_BINS).astype(int)
+    inner = [np.linspace(low, high, n + 1)[1:] for low, high, n in zip(split["low"], split["high"], parts)]
+    return np.concatenate(inner) if inner else np.array([])
+
+
+def summarise_values(df: DataFrame, value: str, groups: list[str], k: int) -> dict:
+    """Weighted points per group that stand for all values when fitting up to ``k`` clusters.
+
+    Points are the means of bins. Bins are split where values spread most,
+    until the squared deviation inside them is at most ``WITHIN`` of the cost
+    of the ``k`` clusters fitted to the points. Fewer than ``k`` different
+    values end up in bins of their own. Each pass is one aggregation for all
+    groups. Returns ``{group key: (means, counts, squared deviation inside bins)}``.
     """
     v = F.col(value).cast("double")
-    base = df.where(v.isNotNull() & _group_filter(groups, keys)).select(*groups, v.alias("_v"))
-    probs = [i / max_points for i in range(1, max_points)]
-    edge_rows = base.groupBy(*groups).agg(F.percentile_approx("_v", probs, 10 * max_points).alias("_e")).collect()
-    parts = []
-    for r in edge_rows:
-        key = tuple(r[g] for g in groups)
-        splits = [-float("inf")] + sorted(set(float(e) for e in r["_e"])) + [float("inf")]
-        part = base.where(_group_filter(groups, [key]))
-        parts.append(Bucketizer(splits=splits, inputCol="_v", outputCol="_bin").transform(part))
-    if not parts:
-        return {}
-    binned = reduce(DataFrame.unionByName, parts)
-    acc: dict = {}
-    for r in binned.groupBy(*groups, "_bin").agg(F.avg("_v").alias("_m"), F.count(F.lit(1)).alias("_w")).collect():
-        acc.setdefault(tuple(r[g] for g in groups), []).append((r["_m"], r["_w"]))
-    out = {}
-    for key, pts in acc.items():
-        pts.sort()
-        out[key] = (np.array([p[0] for p in pts]), np.array([p[1] for p in pts], dtype=float))
-    return out
+    rows = df.where(v.isNotNull() & ~F.isnan(v))
+    ranges = rows.groupBy(*groups).agg(F.min(v).alias("_low"), F.max(v).alias("_high")).where("_low is not null").collect()
+    keys = [tuple(r[g] for g in groups) for r in ranges]
+    edges = [np.unique(np.linspace(r["_low"], r["_high"], FIRST_BINS + 1)[1:]) for r in ranges]
+    points: dict = {}
+    while len(points) < len(keys):
+        group = _group_case(groups, {key: F.lit(i) for i, key in enumerate(keys) if key not in points})
+        binned = rows.select(group.alias("group"), v.alias("v")).where("group is not null")
+        bins = binned.groupBy("group", _bin_number(edges)(F.col("group"), F.col("v")).alias("bin")).agg(
+            F.count("v").alias("n"), F.avg("v").alias("mean"), F.var_pop("v").alias("spread"), F.min("v").alias("low"), F.max("v").alias("high")
+        ).toPandas()
+        bins["spread"] = np.where(bins["low"] < bins["high"], bins["spread"] * bins["n"], 0.0)
+        for g, own in bins.groupby("group"):
+            own = own.sort_values("mean")
+            x, w = own["mean"].to_numpy(), own["n"].to_numpy(dtype=float)
+            target = WITHIN * optimal_partition(x, w, k)[1]
+            if own["spread"].sum() <= target:
+                points[keys[g]] = (x, w, float(own["spread"].sum()))
+            else:
+                edges[g] = np.union1d(edges[g], _finer(own, target))
+    return points
 
 
 def nearest_centre(value: Column, centres) -> Column:
@@ -186,68 +184,15 @@ def nearest_centre(value: Column, centres) -> Column:
     return reduce(lambda a, b: a + b, [F.when(value > F.lit(m), 1).otherwise(0) for m in mids])
 
 
-def _lloyd(df: DataFrame, value: str, groups: list[str], centres: dict, steps: int) -> dict:
-    """Lloyd steps on the full data for all groups at once, one job per step.
-
-    Returns, per group, the centres of the last assignment restricted to its
-    non-empty clusters. Dropping an empty cluster moves no point, so the
-    returned centres reproduce that assignment with every cluster used.
-    """
-    v = F.col(value).cast("double")
-    base = df.where(v.isNotNull() & _group_filter(groups, list(centres))).select(*groups, v.alias("_v"))
-    centres = {g: np.sort(np.asarray(c, dtype=float)) for g, c in centres.items()}
-    for _ in range(steps):
-        cluster = _group_case(groups, {g: nearest_centre(F.col("_v"), c) for g, c in centres.items()})
-        rows = base.groupBy(*groups, cluster.alias("_c")).agg(F.avg("_v").alias("_m")).collect()
-        used: dict = {}
-        for r in rows:
-            used.setdefault(tuple(r[g] for g in groups), []).append((r["_c"], r["_m"]))
-        done = True
-        new = {}
-        kept = {}
-        for g, c in centres.items():
-            pts = sorted(used.get(g, []))
-            kept[g] = c[[i for i, _ in pts]]
-            new[g] = np.array([m for _, m in pts])
-            if len(new[g]) != len(c) or not np.allclose(new[g], c):
-                done = False
-        if done:
-            return kept
-        centres = new
-    # Centres as they were for the last assignment, empty clusters dropped.
-    return kept
-
-
-def fit_kmeans_1d(
-    df: DataFrame,
-    value: str,
-    k: int,
-    groups: list[str] | None = None,
-    max_points: int = DEFAULT_MAX_POINTS,
-) -> dict:
+def fit_kmeans_1d(df: DataFrame, value: str, k: int, groups: list[str] | None = None) -> dict:
     """Fit one-dimensional k-means per group; returns ``{group key: sorted centres}``.
 
     The key is a tuple of the group column values (``()`` without groups).
     All groups are fitted together, so the number of Spark jobs does not grow
-    with the number of groups.
+    with the number of groups. The sum of squares is within 5% of the best.
     """
-    groups = groups or []
-    summaries = _summaries(df, value, groups, max_points)
-    fitted = {g: optimal_partition(pts[0], pts[1], k)[0] for g, pts in summaries.items() if pts is not None}
-    many = [g for g, pts in summaries.items() if pts is None]
-    if many:
-        bins = _binned_points(df, value, groups, many, max_points)
-        start = {g: optimal_partition(x, w, k)[0] for g, (x, w) in bins.items()}
-        fitted.update(_lloyd(df, value, groups, start, LLOYD_STEPS))
-    return fitted
-
-
-def assign_clusters(df: DataFrame, value: str, centres: dict, out: str, groups: list[str] | None = None) -> DataFrame:
-    """Add the index of the nearest fitted centre of the row's group."""
-    groups = groups or []
-    v = F.col(value).cast("double")
-    expr = _group_case(groups, {g: nearest_centre(v, cs) for g, cs in centres.items()})
-    return df.withColumn(out, F.when(v.isNotNull(), expr).cast("int"))
+    points = summarise_values(df, value, groups or [], k)
+    return {key: optimal_partition(x, w, k)[0] for key, (x, w, _) in points.items()}
 
 
 def ordered_labels(value: Column, centres: dict, groups: list[str], ascending: bool = True) -> Column:
@@ -287,7 +232,6 @@ def segment(
     metrics: dict[str, bool],
     k: int,
     groups: list[str] | None = None,
-    max_points: int = DEFAULT_MAX_POINTS,
 ) -> DataFrame:
     """Cluster each metric and add ``<metric>_label`` ranked by cluster mean.
 
@@ -303,7 +247,7 @@ def segment(
             F.array(*[F.struct(F.lit(m).alias("_metric"), F.col(m).cast("double").alias("_v")) for m in metrics])
         ).alias("_p"),
     ).select(*groups, "_p._metric", "_p._v")
-    centres = fit_kmeans_1d(long, "_v", k, [*groups, "_metric"], max_points)
+    centres = fit_kmeans_1d(long, "_v", k, [*groups, "_metric"])
     labels = []
     for m, ascending in metrics.items():
         mine = {g[:-1]: c for g, c in centres.items() if g[-1] == m}
@@ -356,46 +300,14 @@ def seasonal_rfm_segments(rfm: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def kmeans_elbow(df: DataFrame, value: str, ks=range(1, 10), max_points: int = DEFAULT_MAX_POINTS) -> DataFrame:
+def kmeans_elbow(df: DataFrame, value: str, ks=range(1, 10)) -> DataFrame:
     """Within-cluster sum of squares for each k, to choose the number of segments."""
-    spark = df.sparkSession
-    pts = _summaries(df, value, [], max_points).get(())
+    points = summarise_values(df, value, [], max(ks)).get(())
     rows = []
-    if pts is not None:
-        x, w = pts
-        for k in ks:
-            centres, _ = optimal_partition(x, w, k)
-            rows.append((int(k), _weighted_sse(x, w, centres)))
-    else:
-        x, w = _binned_points(df, value, [], [()], max_points)[()]
-        fitted = {k: _lloyd(df, value, [], {(): optimal_partition(x, w, k)[0]}, LLOYD_STEPS)[()] for k in ks}
-        v = F.col(value).cast("double")
-        base = df.where(v.isNotNull()).select(v.alias("_v"))
-        sums = base.agg(
-            *[
-                F.sum(F.pow(F.col("_v") - _centre_of(F.col("_v"), cs), 2)).alias(f"k{k}")
-                for k, cs in fitted.items()
-            ]
-        ).first()
-        rows = [(int(k), float(sums[f"k{k}"] or 0.0)) for k in ks]
-    return spark.createDataFrame(rows, "k int, sse double")
-
-
-def _weighted_sse(x: np.ndarray, w: np.ndarray, centres: np.ndarray) -> float:
-    if len(centres) == 0:
-        return 0.0
-    d = np.abs(x[:, None] - centres[None, :])
-    nearest = centres[np.argmin(d, axis=1)]
-    return float(np.sum(w * (x - nearest) ** 2))
-
-
-def _centre_of(value: Column, centres) -> Column:
-    cs = sorted(float(c) for c in centres)
-    idx = nearest_centre(value, cs)
-    expr = F.lit(cs[0])
-    for i, c in enumerate(cs[1:], start=1):
-        expr = F.when(idx == i, F.lit(c)).otherwise(expr)
-    return expr
+    if points is not None:
+        x, w, within = points
+        rows = [(int(k), optimal_partition(x, w, k)[1] + within) for k in ks]
+    return df.sparkSession.createDataFrame(rows, "k int, sse double")
 
 
 def describe_by_segment(seg: DataFrame, metrics: list[str], groups: list[str] | None = None) -> DataFrame:

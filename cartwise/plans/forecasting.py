@@ -46,18 +46,19 @@ def baseline_forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roster_submission(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast roster customers, check the forecast as a submission and
-    export it as JSON records.
+    """Forecast roster customers with history and check the table as a submission.
 
-    A failed check raises ``ValueError`` before the JSON export.
+    The table and the check report are always written. The JSON records are
+    only exported if every check passes; a roster customer without history,
+    for one, leaves too few rows.
     """
     roster = distinct_roster(read_table(spark, tables_dir, "roster"))
     forecast = M.roster_forecast(read_lines(spark, tables_dir), roster, HISTORY_END, FORECAST_FLOOR)
     out = output_dir or sinks.fresh_output_dir(spark, "roster_submission")
     table = sinks.write_table(forecast, os.path.join(out, "table"))
-    n_roster = roster.count()
-    E.raise_on_failure(E.check_submission(table, n_roster))
-    sinks.export_forecasts_json(table, os.path.join(out, "json"))
+    report = sinks.write_table(E.check_submission(table, roster.count()), os.path.join(out, "checks"))
+    if report.where(~F.col("passed")).isEmpty():
+        sinks.export_forecasts_json(table, os.path.join(out, "json"))
     return table
 
 

@@ -15,6 +15,7 @@ from cartwise.operators import evaluation as E
 from cartwise.operators import features as FT
 from cartwise.operators import models as M
 from cartwise.operators import seasons as S
+from cartwise.operators.neighbours import APPROX_TRAIN
 from cartwise.plans import seasonal as seasonal_jobs
 from cartwise.sources import sinks
 from cartwise.sources.tables import distinct_roster, read_lines, read_next_purchases, read_seasons, read_table
@@ -76,44 +77,47 @@ def training_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFra
 def _scaled(spark: SparkSession, tables_dir: str):
     table = _split_table(spark, tables_dir)
     feats = FT.feature_columns(table)
-    return FT.standardize(table, feats).persist(), feats
+    scaled = FT.standardize(table, feats)
+    return sinks.write_table(scaled, sinks.fresh_output_dir(spark, "scaled_training_table")), feats
+
+
+def _with_accuracy(days: DataFrame) -> DataFrame:
+    """Held-out days with the number of rows and the share of exactly right days, the same on every row."""
+    days = sinks.write_table(days, sinks.fresh_output_dir(days.sparkSession, "held_out_days"))
+    total = E.exact_day_accuracy(days).first()
+    return days.withColumns({"n_test": F.lit(total["n"]), "accuracy": F.lit(total["accuracy"])})
 
 
 def linear_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares predictions for held-out customers, with exact-day hits."""
-    scaled, feats = _scaled(spark, tables_dir)
-    return M.linear_forecast(scaled, feats)
+    """Least-squares days of the held-out customers, with the share of exact hits."""
+    return _with_accuracy(M.linear_forecast(*_scaled(spark, tables_dir)))
 
 
 def forest_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random-forest predictions (100 trees) for held-out customers."""
-    scaled, feats = _scaled(spark, tables_dir)
-    return M.forest_forecast(scaled, feats)
+    """Random-forest days (100 trees) of the held-out customers, with the share of exact hits."""
+    return _with_accuracy(M.forest_forecast(*_scaled(spark, tables_dir)))
 
 
 def knn_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact seven-nearest-neighbour predictions for held-out customers."""
-    scaled, feats = _scaled(spark, tables_dir)
-    return M.knn_forecast(scaled, feats, 7, exact=True)
+    """Days of the held-out customers from their seven nearest training customers."""
+    return M.knn_forecast(*_scaled(spark, tables_dir), 7)
 
 
 def approx_knn_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seven-nearest-neighbour predictions from the nearest cells only."""
-    scaled, feats = _scaled(spark, tables_dir)
-    return M.knn_forecast(scaled, feats, 7, exact=False)
+    """As the seven-nearest model, compared with a smaller sample of training customers where there are many."""
+    return M.knn_forecast(*_scaled(spark, tables_dir), 7, APPROX_TRAIN)
 
 
-def _all_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled, feats = _scaled(spark, tables_dir)
-    preds = [M.linear_forecast(scaled, feats), M.forest_forecast(scaled, feats), M.knn_forecast(scaled, feats, 7)]
-    return reduce(DataFrame.unionByName, preds)
+    return reduce(DataFrame.unionByName, [M.linear_forecast(scaled, feats), M.forest_forecast(scaled, feats), M.knn_forecast(scaled, feats, 7)])
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact-day accuracy of the three models on the held-out customers, with n."""
-    return E.exact_day_accuracy(_all_predictions(spark, tables_dir), by=["model"])
+    return E.exact_day_accuracy(_all_models(spark, tables_dir), by=["model"])
 
 
 def model_calibration_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares line of each model's predicted day on the actual day."""
-    return E.calibration_lines(_all_predictions(spark, tables_dir), "label", "prediction", ["model"])
+    """Least-squares line of each model's day on the actual day."""
+    return E.calibration_lines(_all_models(spark, tables_dir), "label", "predicted_day", ["model"])

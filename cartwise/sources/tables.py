@@ -161,7 +161,8 @@ def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str | None
     """Comma-separated line files with a header.
 
     Columns are bound by header name and cast to the declared types, so the
-    column order of the file does not matter.
+    column order of the file does not matter. A column that the file lacks,
+    such as ``loaded_at``, is null.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return _cast_by_name(raw, LINE_SCHEMA, timestamp_format)
@@ -172,7 +173,7 @@ def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return raw.select(
         F.col("customer").cast("string"),
-        parse_iso_day(F.regexp_replace("date", " ", "T")).alias("date"),
+        parse_iso_day(F.regexp_replace(F.trim("date"), " ", "T")).alias("date"),
         parse_number("billing").alias("billing"),
     )
 
@@ -201,7 +202,7 @@ def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
 def _cast_by_name(raw: DataFrame, schema: T.StructType, timestamp_format: str | None) -> DataFrame:
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.col(f.name) if f.name in raw.columns else F.lit(None).cast("string")
         if isinstance(f.dataType, T.TimestampNTZType):
             c = F.try_to_timestamp(c, F.lit(timestamp_format)) if timestamp_format else c.try_cast("timestamp_ntz")
             c = c.cast("timestamp_ntz")

@@ -1,4 +1,4 @@
-"""Exact neighbour search against brute force, and the approximate mode."""
+"""Neighbour search against brute force, and on a sample of the training rows."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def _brute(train, queries, k):
 def test_exact_matches_brute_force(spark):
     train, labels, queries, tdf, qdf = _data(spark)
     got = {}
-    for r in nearest_neighbours(tdf, qdf, 7, exact=True, cell_size=30).collect():
+    for r in nearest_neighbours(tdf, qdf, 7).collect():
         got.setdefault(r.qid, set()).add(r.tid)
     assert got == _brute(train, queries, 7)
 
@@ -40,7 +40,7 @@ def test_exact_matches_brute_force(spark):
 def test_queries_on_a_duplicate_block_break_ties_by_id(spark):
     train, labels, queries, tdf, qdf = _data(spark)
     on_block = spark.createDataFrame([("q_block", train[0].tolist())], "qid string, features array<double>")
-    got = sorted(r.tid for r in nearest_neighbours(tdf, on_block, 5, exact=True, cell_size=30).collect())
+    got = sorted(r.tid for r in nearest_neighbours(tdf, on_block, 5).collect())
     assert got == [f"t{i:04d}" for i in range(5)]
 
 
@@ -51,23 +51,13 @@ def test_regression_rounds_mean_label(spark):
     for j, q in enumerate(queries):
         d = np.sqrt(((train - q) ** 2).sum(1))
         want[f"q{j}"] = int(np.round(labels[np.lexsort((ids, d))[:7]].mean()))
-    got = {r.qid: r.prediction for r in knn_regression(tdf, qdf, 7).collect()}
+    got = {r.qid: r.predicted_day for r in knn_regression(tdf, qdf, 7).collect()}
     assert got == want
 
 
 def test_approximate_mode_returns_k_each(spark):
     _, _, _, tdf, qdf = _data(spark)
-    counts = nearest_neighbours(tdf, qdf, 7, exact=False, cell_size=30).groupBy("qid").count()
+    counts = nearest_neighbours(tdf, qdf, 7, max_train=300).groupBy("qid").count()
     assert counts.where(F.col("count") != 7).count() == 0
     assert counts.count() == 60
 
-
-def test_crowded_cells_split_into_chunks_stay_exact(spark, monkeypatch):
-    from cartwise.operators import neighbours
-
-    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 16)
-    train, labels, queries, tdf, qdf = _data(spark)
-    got = {}
-    for r in nearest_neighbours(tdf, qdf, 7, exact=True, cell_size=200).collect():
-        got.setdefault(r.qid, set()).add(r.tid)
-    assert got == _brute(train, queries, 7)

@@ -35,18 +35,31 @@ def test_partition_is_optimal(values, k, data):
     assert sse == pytest.approx(brute_force_sse(x, w, k), abs=1e-6)
 
 
-def test_binned_fit_stays_close_to_optimum(spark):
-    rng = np.random.default_rng(0)
-    vals = np.round(rng.lognormal(3, 1, 3000), 2)
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    exact = G.fit_kmeans_1d(df, "v", 6, max_points=10000)[()]
-    binned = G.fit_kmeans_1d(df, "v", 6, max_points=200)[()]
+def _sse(values, centres):
+    middles = (centres[1:] + centres[:-1]) / 2
+    return float(np.sum((values - centres[np.searchsorted(middles, values)]) ** 2))
+
 
-    def sse(c):
-        c = np.sort(c)
-        return float(np.sum((vals - c[np.argmin(np.abs(vals[:, None] - c[None, :]), axis=1)]) ** 2))
+def _near_optimum(values, k):
+    """Sum of squares of the best fit to the means of 4000 equally filled bins, improved on all values."""
+    parts = np.array_split(np.sort(values), min(len(values), 4000))
+    centres, _ = G.optimal_partition(*map(np.array, zip(*((p.mean(), float(len(p))) for p in parts))), k)
+    for _ in range(200):
+        label = np.searchsorted((centres[1:] + centres[:-1]) / 2, values)
+        centres = np.array([values[label == i].mean() for i in np.unique(label)])
+    return _sse(values, centres)
 
-    assert sse(binned) <= 1.05 * sse(exact)
+
+@pytest.mark.parametrize("k", [4, 10])
+@pytest.mark.parametrize("outliers", [0, 1, 6, "pareto"])
+def test_fit_stays_within_five_percent(spark, k, outliers):
+    rng = np.random.default_rng(0)
+    if outliers == "pareto":
+        values = rng.pareto(1.2, 12000)
+    else:
+        values = np.concatenate([rng.lognormal(3, 1, 12000), 1e5 * (1 + np.arange(outliers))])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    assert _sse(values, G.fit_kmeans_1d(df, "v", k)[()]) <= 1.05 * _near_optimum(values, k)
 
 
 def test_elbow_k1_and_monotone(spark):
