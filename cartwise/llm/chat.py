@@ -37,45 +37,41 @@ def reply_chains(messages: DataFrame, conversation: str, turn: str, role: str, t
     )
 
 
-def _jumps(nodes: DataFrame) -> list[DataFrame]:
-    """Tables of ancestors: table k leads from each message to the one 2^k steps above.
+def _jumps(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of ancestors, and for each message the length and summed score of its path from the root.
 
-    Every table also has the number and summed score of the messages passed,
-    and is made by joining the one before with itself. The last one leads
-    nowhere but for messages whose parents form a loop.
+    Table k leads from a message to the one 2^k steps above, and only has the
+    messages that far from their root. It is made by joining the one before
+    with itself. Messages whose parents form a loop have no path.
     """
-    parents = nodes.select("tree", F.col("message").alias("up"))
-    level = nodes.select("tree", "message", F.col("parent").alias("up"), "score", F.lit(1).cast("bigint").alias("steps")).alias("a")
-    known = parents.alias("b")
-    level = stored(
-        level.join(known, F.expr("a.tree <=> b.tree and a.up = b.up"), "left").select("a.tree", "message", "b.up", "score", "steps")
-    )
-    levels, reach, size = [level], 1, level.count()
-    while reach < size and not level.where("up is not null").isEmpty():
-        low, high = level.alias("a"), level.alias("b")
-        level = stored(
-            low.join(high, F.expr("a.tree <=> b.tree and a.up = b.message"), "left").select(
-                "a.tree", "a.message", "b.up",
-                (F.col("a.score") + F.coalesce("b.score", F.lit(0.0))).alias("score"),
-                (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"),
-            )
-        )
-        levels.append(level)
-        reach *= 2
-    return levels
+    own = nodes.select("tree", "message", "parent", "score", F.lit(1).cast("bigint").alias("steps")).alias("a")
+    known = nodes.select("tree", F.col("message").alias("up")).alias("b")
+    reached = own.join(known, F.expr("a.tree <=> b.tree and a.parent = b.up"), "left")
+    reached = stored(reached.select("a.tree", "message", "b.up", "score", "steps"))
+    rooted, size, levels = reached.where("up is null"), reached.count(), []
+    while True:
+        below = reached.where("up is not null")
+        if below.isEmpty() or 1 << len(levels) > size:
+            return levels, rooted
+        levels.append(below)
+        above = F.expr("a.tree <=> b.tree and a.up = b.message")
+        reached = stored(below.alias("a").join(below.union(rooted).alias("b"), above).select(
+            "a.tree", "a.message", "b.up", (F.col("a.score") + F.col("b.score")).alias("score"), (F.col("a.steps") + F.col("b.steps")).alias("steps")
+        ))
+        rooted = rooted.union(reached.where("up is null"))
 
 
 def best_branches(nodes: DataFrame, branches: int) -> DataFrame:
     """Messages on the root-to-leaf paths with the highest mean score: ``tree``, ``leaf``, ``message``, ``place``."""
-    levels = _jumps(nodes)
-    answered = levels[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct().alias("b")
-    ends = levels[-1].where("up is null").alias("a").join(answered, F.expr("a.tree <=> b.tree and a.message = b.message"), "left_anti")
+    levels, rooted = _jumps(nodes)
+    answered = nodes.select("tree", F.col("parent").alias("message")).distinct().alias("b")
+    ends = rooted.alias("a").join(answered, F.expr("a.tree <=> b.tree and a.message = b.message"), "left_anti")
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("steps")), "message")
     chosen = ends.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
-    path = chosen.select("tree", F.col("message").alias("leaf"), "message", F.col("steps").alias("place"))
+    path = stored(chosen.select("tree", F.col("message").alias("leaf"), "message", F.col("steps").alias("place")))
     for k in range(len(levels) - 1, -1, -1):
-        above = path.alias("a").join(levels[k].where("up is not null").alias("b"), F.expr("a.tree <=> b.tree and a.message = b.message"))
-        path = stored(path.union(above.select("a.tree", "leaf", F.col("up").alias("message"), F.col("place") - (1 << k))))
+        above = path.alias("a").join(levels[k].alias("b"), F.expr("a.tree <=> b.tree and a.message = b.message"))
+        path = path.union(stored(above.select("a.tree", "leaf", F.col("up").alias("message"), F.col("place") - (1 << k))))
     return path
 
 

@@ -128,3 +128,9 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     nothing = docs.limit(0)
     assert nothing.select(toxicity_score(F.col("text"), train_toxicity_model(nothing, known))).count() == 0
     assert nothing.select(quality_score(F.col("text"), train_quality_model(nothing, known))).count() == 0
+
+
+def test_long_conversation_stays_whole(spark):
+    rows = [(1, i, i - 1, "user" if i % 2 else "assistant", f"t{i}", 0.0) for i in range(1, 301)] + [(2, 1, None, "user", "short", 0.0)]
+    found = format_reply_trees(spark.createDataFrame(rows, MESSAGE)).select("tree", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {r.tree: [t.text for t in r.turns] for r in found} == {1: [f"t{i}" for i in range(1, 301)], 2: ["short"]}
