@@ -1,6 +1,6 @@
 """Split Arrow batches of text into words and hash them without a Python loop.
 
-Texts are handled as UTF-8 bytes in pieces of a few megabytes, so memory does
+Texts are handled as UTF-8 bytes in pieces of half a megabyte, so memory does
 not grow with the batch. A single longer text is one piece of its own.
 """
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
