@@ -81,6 +81,25 @@ def upload_scores(truth: DataFrame, uploads: DataFrame, tol: float = 10.0) -> Da
     )
 
 
+def strict_upload_scores(truth: DataFrame, uploads: DataFrame, tol: float = 10.0) -> DataFrame:
+    """Score only the files that have as many forecasts as there are truth rows.
+
+    ``truth`` has one row per customer. Forecasts for other customers are
+    ignored; repeated ones all count, so they make a file too long. Files that
+    are refused have no hits and no score.
+    """
+    n = truth.select(F.count(F.lit(1))).scalar()
+    t = truth.select(F.col("customer").alias("_ct"), F.col("date").alias("_dt"), F.col("billing").alias("_bt"))
+    pairs = uploads.join(t, F.col("customer") == F.col("_ct"), "left")
+    files = pairs.groupBy("upload_id").agg(
+        F.min("model").alias("model"), F.count("_ct").alias("n_forecast"), F.count_if(hit("_dt", "date", "_bt", "billing", tol)).alias("_hits")
+    ).withColumns({"n_truth": n, "accepted": F.col("n_forecast") == n})
+    hits = F.when(F.col("accepted"), F.col("_hits"))
+    return files.select(
+        "upload_id", "model", "n_truth", "n_forecast", "accepted", hits.alias("hits"), F.try_divide(hits.cast("double"), "n_truth").alias("score")
+    )
+
+
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """The latest file per model: greatest upload time, ties to the larger id."""
     files = uploads.select("upload_id", "model", "uploaded_at").distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.sources import sinks
-from cartwise.sources.tables import read_lines
+from cartwise.sources.tables import LINE_KEY, read_lines, read_lines_csv
 from cartwise.streaming.linestore import distinct_lines, validate
 
 
@@ -29,3 +29,8 @@ def ingest_basket_lines(spark: SparkSession, tables_dir: str, output_dir: str |
     """Load the lines table with its declared schema into a clean lines table."""
     out = output_dir or sinks.fresh_output_dir(spark, "ingest_basket_lines")
     return ingest_lines(read_lines(spark, tables_dir), out)
+
+
+def import_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Purchase lines from published CSV files, typed; one row per record, repeats kept."""
+    return read_lines_csv(spark, path).select(*LINE_KEY)

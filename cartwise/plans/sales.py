@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, purchase_date
+from cartwise.operators import affinity as A
 from cartwise.operators import baskets as B
 from cartwise.operators import cadence as C
 from cartwise.operators import features as FT
 from cartwise.operators import profiling as P
+from cartwise.operators import retention as R
+from cartwise.sources import sinks
 from cartwise.sources.tables import read_lines
 
 HOT_CUSTOMER_EXAMPLE = "_zuYe"
@@ -159,3 +162,14 @@ def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 100) -> D
 def approx_shop_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched distinct customers per shop and month."""
     return P.approx_shop_monthly_customers(read_lines(spark, tables_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new customers that buys again in every later month."""
+    return R.monthly_cohort_retention(read_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products in at least one of a thousand baskets, with support and lift."""
+    products = sinks.write_table(A.basket_products(read_lines(spark, tables_dir)), sinks.fresh_output_dir(spark, "basket_products"))
+    return A.products_bought_together(products)

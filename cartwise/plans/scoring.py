@@ -57,6 +57,15 @@ def upload_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.upload_scores(read_next_purchases(spark, tables_dir), _parsed(spark, tables_dir))
 
 
+def strict_upload_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score uploads that have a forecast for each roster customer in the truth table, and refuse the others."""
+    roster = distinct_roster(read_table(spark, tables_dir, "roster"))
+    purchases = read_table(spark, tables_dir, "next_purchases").join(roster, "customer", "left_semi")
+    first = purchases.groupBy("customer").agg(F.min(F.struct("date", F.col("billing").isNull().alias("none"), "billing")).alias("p"))
+    truth = first.select("customer", F.to_date("p.date").alias("date"), "p.billing")
+    return E.strict_upload_scores(truth, _parsed(spark, tables_dir))
+
+
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Models ranked by the score of their latest upload."""
     return E.model_leaderboard(read_next_purchases(spark, tables_dir), _parsed(spark, tables_dir))

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.operators import affinity as A
 from cartwise.operators import cadence as C
 from cartwise.operators import profiling as P
+from cartwise.operators import retention as R
 from cartwise.operators import seasons as S
 from cartwise.operators import segments as G
+from cartwise.sources import sinks
 from cartwise.sources.tables import distinct_roster, read_lines, read_seasons, read_table
 
 # Fixed-width bins of the all-time metrics: (low, high, width).
@@ -147,3 +150,14 @@ def approx_rfm_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched quartiles of all-time recency, frequency and spend."""
     return P.approx_quantiles(G.all_time_rfm(read_lines(spark, tables_dir)), METRICS)
 
+
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookback customer's probability of not returning within the horizon, learned from earlier seasons."""
+    lines, seasons = _inputs(spark, tables_dir)
+    history = sinks.write_table(R.return_history(lines, seasons), sinks.fresh_output_dir(spark, "return_history"))
+    return R.churn_risk(history, seasons)
+
+
+def chain_share_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chain's share of spend and of customers in every season's lookback."""
+    return A.chain_share_by_season(*_inputs(spark, tables_dir))

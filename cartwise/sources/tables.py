@@ -162,10 +162,14 @@ def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str | None
 
     Columns are bound by header name and cast to the declared types, so the
     column order of the file does not matter. A column that the file lacks,
-    such as ``loaded_at``, is null.
+    such as ``loaded_at``, is null. Text is kept as it stands, with spaces,
+    commas, line breaks and doubled quotes inside quoted values. Empty fields,
+    unreadable numbers and ``NaN`` are null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return _cast_by_name(raw, LINE_SCHEMA, timestamp_format)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, quote='"', escape='"').csv(path)
+    filled = raw.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in raw.columns])
+    lines = _cast_by_name(filled, LINE_SCHEMA, timestamp_format)
+    return lines.withColumns({name: F.nanvl(name, F.lit(None).cast("double")) for name in ("quantity", "billing")})
 
 
 def read_targets_csv(spark: SparkSession, path: str) -> DataFrame:
