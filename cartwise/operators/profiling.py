@@ -3,7 +3,9 @@ statistics and histograms, and data-quality reports on the lines table."""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,93 +141,84 @@ def _long_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -
     ).select(*by, "kv.metric", "kv.value")
 
 
-# Groups up to this size are bracketed by their whole range: exact and still bounded.
-SMALL_GROUP = 50000
+#: Values gathered for one quantile, at most.
+MOST_GATHERED = 10_000
+
+#: Cut points that split a bracket, and the accuracy of the sketch they come from.
+CUTS, ACCURACY = 1000, 10_000
+
+
+class Bracket(NamedTuple):
+    """Ends between which the values at some ranks lie, and whether few enough lie inside to gather them."""
+
+    lo: float
+    hi: float
+    gather: bool
 
 
 def exact_quantiles(
-    long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 100000, extra: dict[str, Column] | None = None
+    long: DataFrame, keys: list[str], probs: list[float], extra: dict[str, Column] | None = None, most: int = MOST_GATHERED
 ) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``keys``.
-
-    The value at position ``(n - 1) * q`` is interpolated linearly between
-    the two neighbouring ranks, as Spark's exact ``percentile`` does, but no
-    task or buffer ever holds a whole group:
-
-    1. The first pass counts each group and runs a mergeable sketch
-       (``percentile_approx``) that gives, per target rank, a bracket
-       ``[lo, hi]`` holding it, a few times ``n / accuracy`` ranks wide. A
-       group of at most ``SMALL_GROUP`` values is bracketed by its range.
-    2. The second pass counts the values below ``lo``, equal to ``lo`` and
-       equal to ``hi`` and gathers the values strictly inside the bracket,
-       which are bounded by the bracket's width however large the group is.
-
-    The exact ranks are then read off these few values. A bracket that
-    misses its rank (the sketch's bound failed) is widened and retried.
-    The input is cached for the passes and released at the end; the result
-    is one small row per group. Returns ``keys``, the ``extra`` aggregates
-    (computed in the first pass over non-null values) and ``quantiles`` (an
-    array in the order of ``probs``).
+    """Exact interpolated quantiles of ``value`` per group of ``keys``; null is a group like any other.
+
+    The value at position ``(n - 1) * q`` is interpolated linearly between the
+    two neighbouring ranks, as Spark's exact ``percentile`` does, but no task or
+    buffer ever holds a whole group. Each quantile has a bracket of values. A
+    pass counts what lies below and in it, and a sketch of what is inside gives
+    a bracket hundreds of times narrower. Once at most ``most`` values can lie
+    inside, these are gathered and the ranks read off. Groups of any size take
+    the same way; a thousandfold group takes one or two more passes.
+
+    The result is one small row per group: ``keys``, the ``extra`` aggregates
+    (over non-null values) and ``quantiles``, in the order of ``probs``.
     """
     extra = extra or {}
     spark = long.sparkSession
     if not keys:
         # One group: give it a constant key so the bracket table joins on a column.
-        whole = exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, accuracy, extra)
-        return whole.drop("_all")
+        return exact_quantiles(long.withColumn("_all", F.lit(0)), ["_all"], probs, extra, most).drop("_all")
     data = long.where(F.col("value").isNotNull()).select(*keys, F.col("value").cast("double").alias("value")).persist()
-    width = 3.0 / accuracy
-    ps = sorted({min(max(q + d, 0.0), 1.0) for q in probs for d in (-width, width)})
     first = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[c.alias(n) for n, c in extra.items()],
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.percentile_approx("value", ps, accuracy).alias("_a"),
+        F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in extra.items()],
+        F.min("value").alias("_min"), F.max("value").alias("_max"), _cuts(F.col("value")),
     )
     schema = _quantile_schema(long, keys, first, list(extra))
-    first_rows = {tuple(r[k] for k in keys): r for r in first.collect()}
-    sizes = {g: r["_n"] for g, r in first_rows.items()}
-    if not sizes:
-        data.unpersist()
-        return spark.createDataFrame([], schema)
-    targets = {}  # (group, index of q) -> (position, lower rank, upper rank), ranks 0-based
-    for g, n in sizes.items():
-        for i, q in enumerate(probs):
-            pos = (n - 1) * q
-            targets[(g, i)] = (pos, int(pos // 1), int(-(-pos // 1)))
-    brackets = {}
-    for g, r in first_rows.items():
-        at = dict(zip(ps, r["_a"]))
+    groups = {tuple(r[k] for k in keys): r for r in first.collect()}
+    wanted, brackets, values = {}, {}, {}
+    for g, r in groups.items():
         for i, q in enumerate(probs):
-            lo_p, hi_p = min(max(q - width, 0.0), 1.0), min(max(q + width, 0.0), 1.0)
-            small = r["_n"] <= SMALL_GROUP
-            lo = r["_min"] if small or lo_p == 0.0 else at[lo_p]
-            hi = r["_max"] if small or hi_p == 1.0 else at[hi_p]
-            brackets[(g, i)] = (float(lo), float(hi))
-    found: dict = {}
-    for attempt in range(4):
-        for t, (lo, hi, below, eq_lo, mids, eq_hi) in _bracket_counts(data, keys, brackets).items():
-            _, r_lo, r_hi = targets[t]
-            a = _rank_value(r_lo, lo, hi, below, eq_lo, mids, eq_hi)
-            b = _rank_value(r_hi, lo, hi, below, eq_lo, mids, eq_hi)
-            if a is not None and b is not None:
-                found[t] = (a, b)
-        todo = [t for t in targets if t not in found]
-        if not todo:
-            break
-        width *= 8
-        # The last attempt spans the whole group; the sketch's bound makes it unreachable in practice.
-        brackets = _brackets(data, keys, probs, sizes, todo, 1.0 if attempt == 2 else width, accuracy)
-    rows = []
-    for g in sizes:
-        qs = []
-        for i in range(len(probs)):
-            pos, r_lo, r_hi = targets[(g, i)]
-            a, b = found[(g, i)]
-            qs.append(a if r_hi == r_lo else (r_hi - pos) * a + (pos - r_lo) * b)
-        rows.append((*g, *[first_rows[g][n] for n in extra], qs))
+            position = (r["_n"] - 1) * q
+            wanted[g, i] = {math.floor(position), math.ceil(position)}
+            brackets[g, i] = _narrower(wanted[g, i], r["_n"], r["_cuts"], r["_min"], r["_max"], most)
+    while brackets:
+        counted, brackets = _bracket_counts(data, keys, brackets), {}
+        for target, r in counted.items():
+            inside = sorted(r["_inside"])
+            open_ranks = set()
+            for rank in wanted[target]:
+                place = rank - r["_below"] - r["_eq_lo"]
+                if place < 0:
+                    values[target[0], rank] = r["_lo"]
+                elif place >= r["_n"]:
+                    values[target[0], rank] = r["_hi"]
+                elif r["_gather"]:
+                    values[target[0], rank] = inside[place]
+                else:
+                    open_ranks.add(rank)
+            if open_ranks:
+                wanted[target] = open_ranks
+                places = {rank - r["_below"] - r["_eq_lo"] for rank in open_ranks}
+                brackets[target] = _narrower(places, r["_n"], r["_cuts"], r["_lo"], r["_hi"], most)
     data.unpersist()
+    rows = []
+    for g, r in groups.items():
+        quantiles = []
+        for q in probs:
+            position = (r["_n"] - 1) * q
+            low, high = values[g, math.floor(position)], values[g, math.ceil(position)]
+            part = position - math.floor(position)
+            quantiles.append((1 - part) * low + part * high if part else low)
+        rows.append((*g, *[r[n] for n in extra], quantiles))
     return spark.createDataFrame(rows, schema)
 
 
@@ -234,66 +227,33 @@ def _quantile_schema(long: DataFrame, keys: list[str], first: DataFrame, extra:
     return T.StructType([*fields, T.StructField("quantiles", T.ArrayType(T.DoubleType()))])
 
 
-def _brackets(data: DataFrame, keys: list[str], probs: list[float], sizes: dict, todo: list, width: float, accuracy: int) -> dict:
-    """Per (group, quantile index): sketch values just below and above the target rank."""
-    groups = sorted({t[0] for t in todo}, key=repr)
-    # A bracket spans at least two ranks on each side, so both neighbours of
-    # an interpolated position fall inside it.
-    widths = {g: max(width, 2.0 / sizes[g]) for g in groups}
-    ps = sorted({min(max(q + d, 0.0), 1.0) for g in groups for q in probs for d in (-widths[g], widths[g])})
-    keep = reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(k) == F.lit(v) for k, v in zip(keys, g)], F.lit(True)) for g in groups])
-    out = {}
-    for r in data.where(keep).groupBy(*keys).agg(F.percentile_approx("value", ps, accuracy).alias("_a"), F.min("value").alias("_min"), F.max("value").alias("_max")).collect():
-        g = tuple(r[k] for k in keys)
-        at = dict(zip(ps, r["_a"]))
-        for i, q in enumerate(probs):
-            if (g, i) not in todo:
-                continue
-            w = widths[g]
-            lo_p, hi_p = min(max(q - w, 0.0), 1.0), min(max(q + w, 0.0), 1.0)
-            lo = r["_min"] if lo_p == 0.0 else at[lo_p]
-            hi = r["_max"] if hi_p == 1.0 else at[hi_p]
-            out[(g, i)] = (float(lo), float(hi))
-    return out
+def _cuts(value: Column) -> Column:
+    return F.percentile_approx(value, [i / CUTS for i in range(CUTS + 1)], ACCURACY).alias("_cuts")
+
+
+def _narrower(places: set[int], n: int, cuts: list[float], lo: float, hi: float, most: int) -> Bracket:
+    """The cut points around the given places among ``n`` sorted values, or the old ends where none is safe."""
+    if n <= most:
+        return Bracket(lo, hi, True)
+    slack = 2 * n / ACCURACY + 1
+    below, above = math.floor((min(places) - slack) / n * CUTS), math.ceil((max(places) + 1 + slack) / n * CUTS)
+    lo, hi = cuts[below] if below > 0 else lo, cuts[above] if above < CUTS else hi
+    return Bracket(lo, hi, (min(above, CUTS) - max(below, 0)) / CUTS * n + 2 * slack <= most)
 
 
 def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
-    """Counts below and at the ends of each bracket, and the values inside it."""
-    spark = data.sparkSession
-    fields = [data.schema[k] for k in keys]
-    schema = T.StructType([*fields, T.StructField("_qi", T.IntegerType()), T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
-    table = spark.createDataFrame([(*g, i, lo, hi) for (g, i), (lo, hi) in brackets.items()], schema)
+    """Per bracket: counts below it, at its lower end and inside, cut points, and the values inside if these are few."""
+    fields = [T.StructField(f"_k{i}", data.schema[k].dataType) for i, k in enumerate(keys)]
+    schema = T.StructType([*fields, *T._parse_datatype_string("_q int, _lo double, _hi double, _gather boolean").fields])
+    table = data.sparkSession.createDataFrame([(*g, i, *bracket) for (g, i), bracket in brackets.items()], schema)
     v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
-    joined = data.join(table, keys).where(v <= hi)
-    agg = joined.groupBy(*keys, "_qi", "_lo", "_hi").agg(
-        F.count_if(v < lo).alias("_below"),
-        F.count_if(v == lo).alias("_eq_lo"),
-        F.count_if((v == hi) & (hi > lo)).alias("_eq_hi"),
-        F.collect_list(F.when((v > lo) & (v < hi), v)).alias("_mids"),
+    inside = (v > lo) & (v < hi)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    counted = data.join(table, same).groupBy(*schema.names).agg(
+        F.count_if(v < lo).alias("_below"), F.count_if(v == lo).alias("_eq_lo"), F.count_if(inside).alias("_n"),
+        _cuts(F.when(inside & ~F.col("_gather"), v)), F.collect_list(F.when(inside & F.col("_gather"), v)).alias("_inside"),
     )
-    out = {}
-    for r in agg.collect():
-        g = tuple(r[k] for k in keys)
-        out[(g, r["_qi"])] = (r["_lo"], r["_hi"], r["_below"], r["_eq_lo"], sorted(r["_mids"]), r["_eq_hi"])
-    for t, (l, h) in brackets.items():
-        out.setdefault(t, (l, h, 0, 0, [], 0))
-    return out
-
-
-def _rank_value(rank: int, lo: float, hi: float, below: int, eq_lo: int, mids: list, eq_hi: int):
-    """The value at a 0-based rank if the bracket holds it, else ``None``."""
-    r = rank - below
-    if r < 0:
-        return None
-    if r < eq_lo:
-        return lo
-    r -= eq_lo
-    if r < len(mids):
-        return mids[r]
-    r -= len(mids)
-    if r < eq_hi:
-        return hi
-    return None
+    return {(tuple(r[f"_k{i}"] for i in range(len(keys))), r["_q"]): r for r in counted.collect()}
 
 
 def describe_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
@@ -374,15 +334,3 @@ def metric_histograms(df: DataFrame, specs: dict[str, tuple[float, float, float]
         for c, (lo, hi, width) in specs.items()
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def null_report(df: DataFrame) -> DataFrame:
-    """Missing cells per column (nulls, and NaN in double columns) in one pass."""
-    exprs: list[Column] = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        miss = c.isNull()
-        if f.dataType.typeName() in ("double", "float"):
-            miss = miss | F.isnan(c)
-        exprs.append(F.count_if(miss).alias(f.name))
-    return df.agg(*exprs)

@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwise.operators import profiling
 from cartwise.operators.profiling import exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -18,29 +17,22 @@ def _want(values):
 @settings(max_examples=15, deadline=None)
 @given(
     st.lists(st.lists(st.integers(-20, 20), min_size=1, max_size=60), min_size=1, max_size=3),
-    st.sampled_from([10, 50, 10000]),
-    st.sampled_from([0, 30, profiling.SMALL_GROUP]),
+    st.sampled_from([10, 30, 10000]),
 )
-def test_matches_full_sort_with_ties(spark, groups, accuracy, small_group):
-    rows = [(f"g{i}", float(v)) for i, vals in enumerate(groups) for v in vals]
+def test_matches_full_sort_with_ties(spark, groups, most):
+    rows = [(f"g{i}" if i else None, float(v)) for i, vals in enumerate(groups) for v in vals]
     df = spark.createDataFrame(rows, "grp string, value double")
-    saved = profiling.SMALL_GROUP
-    profiling.SMALL_GROUP = small_group
-    try:
-        got = {r.grp: r.quantiles for r in exact_quantiles(df, ["grp"], PROBS, accuracy).collect()}
-    finally:
-        profiling.SMALL_GROUP = saved
+    got = {r.grp: r.quantiles for r in exact_quantiles(df, ["grp"], PROBS, most=most).collect()}
     for i, vals in enumerate(groups):
-        assert got[f"g{i}"] == pytest.approx(_want(vals))
+        assert got[f"g{i}" if i else None] == pytest.approx(_want(vals))
 
 
-def test_large_group_with_a_coarse_sketch(spark, monkeypatch):
-    monkeypatch.setattr(profiling, "SMALL_GROUP", 0)
+def test_large_group_takes_several_passes(spark):
     rng = np.random.default_rng(1)
     vals = np.round(rng.lognormal(5, 1.5, 20000), 2)
     vals[:5000] = 42.0  # a quarter of the rows share one value
     df = spark.createDataFrame([("a", float(v)) for v in vals], "grp string, value double")
-    got = exact_quantiles(df, ["grp"], PROBS, accuracy=20).collect()[0].quantiles
+    got = exact_quantiles(df, ["grp"], PROBS, most=20).collect()[0].quantiles
     assert got == pytest.approx(_want(vals))
 
 
