@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import days_between, money_sum, purchase_date
 
 
-def with_day(lines: DataFrame, ts: str = "timestamp", name: str = "date") -> DataFrame:
-    """Add the calendar day of the checkout time."""
-    return lines.withColumn(name, purchase_date(ts))
-
-
 def customer_lines(lines: DataFrame, require_timestamp: bool = True) -> DataFrame:
     """Lines of identified customers, optionally only those with a checkout time."""
     cond = F.col("customer").isNotNull()

@@ -54,12 +54,6 @@ def cadence_features(lines: DataFrame, seasons: DataFrame, n: int = 6) -> DataFr
     )
 
 
-def gap_stats(days: DataFrame, by=("season", "customer")) -> DataFrame:
-    """Mean and sample deviation of gaps between consecutive purchase days."""
-    spans = lagged_day_spans(days, 1, by)
-    return spans.groupBy(*by).agg(F.avg("d1").alias("gap_mean"), F.stddev_samp("d1").alias("gap_std"))
-
-
 GAP_PROBS = [0.25, 0.5, 0.75, 0.9]
 
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import date_literal, days_between
 from cartwise.operators.baskets import dated_baskets
 
-MAX_CATEGORIES = 1000
-
 # The retail chains of the purchase data, one feature column each.
 CHAINS = ["ch01", "ch02", "ch03", "ch04", "ch05", "ch06", "ch07", "ch08", "ch09"]
 
@@ -29,14 +27,6 @@ def first_chain(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_values(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-null values of a low-cardinality column."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} values; encode it with StringIndexer and OneHotEncoder")
-    return sorted(r[0] for r in rows)
-
-
 def one_hot_encode(df: DataFrame, col: str, categories: list[str], prefix: str | None = None, drop_first: bool = False) -> DataFrame:
     """One 0/1 integer column per category, named ``<prefix>_<value>``."""
     prefix = prefix or col
@@ -50,8 +40,7 @@ def first_chain_one_hot(lines: DataFrame, chains: list[str] | None = None) -> Da
 
     The columns come from a fixed chain list, so the schema does not depend on
     which chains a given slice of data happens to contain and no extra pass
-    is needed to find them; pass ``chains`` (for example from
-    ``category_values``) for other data.
+    is needed to find them; pass ``chains`` for other data.
     """
     return one_hot_encode(first_chain(lines), "chain", chains or CHAINS)
 

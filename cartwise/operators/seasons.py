@@ -19,8 +19,6 @@ from cartwise.functions.columns import days_between, money_sum, purchase_date
 
 # The calendar is a handful of rows; refuse anything that could not be broadcast safely.
 MAX_SEASONS = 1000
-# Up to this many seasons, lines are tagged with one slot per season.
-SMALL_CALENDAR = 32
 
 
 def season_rows(seasons: DataFrame) -> list:
@@ -48,10 +46,8 @@ def _tag(lines: DataFrame, seasons: DataFrame, lo: str, hi: str, day_col: str |
     """Pair each line with every season whose ``[lo, hi)`` range holds its day.
 
     The calendar rows become literals, so tagging is a projection with no
-    join and no shuffle. A small calendar gives each line one slot per
-    season, empty when the day is outside, and keeps the filled slots; a
-    large one filters the calendar array per line instead, so a line only
-    ever expands to the seasons that hold it.
+    join and no shuffle. Each line gets one slot per season, empty when the
+    day is outside, and the filled slots are kept.
     """
     rows = season_rows(seasons)
     if not rows:
@@ -67,20 +63,10 @@ def _tag(lines: DataFrame, seasons: DataFrame, lo: str, hi: str, day_col: str |
         )
         for r in rows
     ]
-    if len(rows) <= SMALL_CALENDAR:
-        # One slot per season, null where the day is outside: plain generated
-        # code, no lambda; the empty slots are dropped right away.
-        hits = F.array(*[F.when(cond, entry) for cond, entry in entries])
-        tagged = pre.select("*", F.explode(hits).alias("_s")).where(F.col("_s").isNotNull())
-    else:
-        cal = F.array(
-            *[
-                F.struct(F.lit(r[lo]).alias("lo"), F.lit(r[hi]).alias("hi"), entry.alias("entry"))
-                for r, (_, entry) in zip(rows, entries)
-            ]
-        )
-        hits = F.transform(F.filter(cal, lambda x: (day >= x["lo"]) & (day < x["hi"])), lambda x: x["entry"])
-        tagged = pre.select("*", F.explode(hits).alias("_s"))
+    # One slot per season, null where the day is outside: plain generated
+    # code, no lambda; the empty slots are dropped right away.
+    hits = F.array(*[F.when(cond, entry) for cond, entry in entries])
+    tagged = pre.select("*", F.explode(hits).alias("_s")).where(F.col("_s").isNotNull())
     tagged = tagged.select(*lines.columns, F.col("_s.season").alias("season"), F.col("_s.cutoff").alias("cutoff"))
     if day_col:
         tagged = tagged.withColumn(day_col, day)

@@ -75,7 +75,7 @@ def cadence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _segments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    rfm = S.seasonal_rfm(*_inputs(spark, tables_dir), negate=True).persist()
+    rfm = sinks.write_table(S.seasonal_rfm(*_inputs(spark, tables_dir), negate=True), sinks.fresh_output_dir(spark, "seasonal_rfm"))
     return G.seasonal_rfm_segments(rfm, k)
 
 

@@ -1,21 +1,10 @@
-"""Both ways of tagging lines with seasons give the same rows."""
+"""Lines are tagged with every season that holds their day."""
 
 import datetime as dt
 
 from cartwise.operators import seasons as S
 
 
-def test_large_calendar_path_matches_small(spark, sf0001, monkeypatch):
-    from cartwise.sources.tables import read_lines, read_seasons
-
-    lines, seasons = read_lines(spark, sf0001), read_seasons(spark, sf0001)
-    small = S.season_lines(lines, seasons).collect()
-    monkeypatch.setattr(S, "SMALL_CALENDAR", 0)
-    large = S.season_lines(lines, seasons).collect()
-    assert len(small) > 0
-    assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, large), key=repr)
-
-
 def test_overlapping_seasons_and_edges(spark):
     lines = spark.createDataFrame(
         [
