@@ -25,7 +25,7 @@ def history_lines(lines: DataFrame, history_end=DEFAULT_HISTORY_END) -> DataFram
     """Lines of identified customers whose day is on or before ``history_end``."""
     end = date_literal(history_end)
     # The bound on the timestamp itself reaches the parquet scan as a pushed filter.
-    next_day_start = F.to_timestamp_ntz(F.lit(str(_next_day(history_end))))
+    next_day_start = F.to_timestamp_ntz(F.lit(str(day_after(history_end))))
     return lines.where(
         F.col("customer").isNotNull()
         & F.col("timestamp").isNotNull()
@@ -34,26 +34,30 @@ def history_lines(lines: DataFrame, history_end=DEFAULT_HISTORY_END) -> DataFram
     )
 
 
-def _next_day(day) -> dt.date:
+def day_after(day) -> dt.date:
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     return d + dt.timedelta(days=1)
 
 
 def forecast_from_baskets(baskets: DataFrame, floor) -> DataFrame:
     """Forecast (customer, date, billing) from dated baskets."""
-    floor_day = date_literal(floor)
-    per_customer = baskets.groupBy("customer").agg(
-        F.min("date").alias("_first"),
-        F.max("date").alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
-        F.avg("billing").alias("billing"),
+    histories = baskets.groupBy("customer").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count(F.lit(1)).alias("n_baskets"),
+        F.sum("billing").alias("billing"),
     )
-    mean_gap = F.try_divide(days_between("_last", "_first").cast("double"), F.col("_n") - 1)
-    raw_day = add_days("_last", round_half_even(mean_gap))
-    return per_customer.select(
+    return forecast_from_histories(histories, floor)
+
+
+def forecast_from_histories(histories: DataFrame, floor) -> DataFrame:
+    """Forecast from one row per customer: first and last basket day, number of baskets and total spend."""
+    mean_gap = F.try_divide(days_between("last_day", "first_day").cast("double"), F.col("n_baskets") - 1)
+    raw_day = add_days("last_day", round_half_even(mean_gap))
+    return histories.select(
         "customer",
-        not_before(raw_day, floor_day).alias("date"),
-        F.col("billing").cast("double"),
+        not_before(raw_day, date_literal(floor)).alias("date"),
+        (F.col("billing") / F.col("n_baskets")).alias("billing"),
     )
 
 
@@ -62,7 +66,7 @@ def baseline_forecast(lines: DataFrame, history_end=DEFAULT_HISTORY_END, floor=N
 
     ``floor`` defaults to the day after ``history_end``.
     """
-    floor = floor if floor is not None else _next_day(history_end)
+    floor = floor if floor is not None else day_after(history_end)
     return forecast_from_baskets(dated_baskets(history_lines(lines, history_end)), floor)
 
 

@@ -3,24 +3,21 @@
 Lines arrive as files in a landing folder and are read with Structured
 Streaming. Each micro-batch is handled by ``foreachBatch``:
 
-1. Rows failing validation are also written to a quarantine table with a
-   reason; the clean lines table leaves them out.
+1. Rows failing validation are written to a quarantine table with a reason.
 2. Rows are reduced to one row per line (all columns but ``loaded_at``),
-   keeping the earliest load time, and merged into the line store: a line
-   already stored with an earlier or equal load time is a repeat and is
-   dropped; anything else is appended.
-3. Every registered view recomputes its rows for the keys the batch touched,
-   from the stored lines, and appends them to its change log.
+   keeping the earliest load time. A line already stored with an earlier or
+   equal load time is a repeat and is dropped; anything else is appended.
+3. Every registered view appends what the batch's new lines add to it.
 
-Keys are compared null-safely: a line with a null chain still matches its
-copy.
+Stored lines lie in folders by validity and by month of purchase. Copies of a
+line share its checkout time, so a batch is compared only with the months it
+holds lines of; a nightly load reads the latest months, not the whole store.
 
 All writes of batch ``N`` go to ``.../batch_id=N`` folders with overwrite, so a
 batch that is replayed after a failure rewrites the same folders; stored
 state is read excluding batches at or after the current one. Together with
 the stream checkpoint this makes a restart resume after the last committed
-batch, repeating and losing nothing. Readers take the earliest copy of each
-line, and the latest change of each view key.
+batch, repeating and losing nothing.
 """
 
 from __future__ import annotations
@@ -30,33 +27,48 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.sources.tables import LINE_COLUMNS, LINE_KEY, LINE_SCHEMA
 
 REQUIRED = ["customer", "timestamp", "product", "billing"]
 
+# ``reloaded`` marks a further copy of a stored line, kept for its earlier load time.
+STORED_SCHEMA = T.StructType(
+    [
+        *LINE_SCHEMA.fields,
+        T.StructField("reloaded", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("valid", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class View:
-    """An incrementally maintained result keyed by ``keys``.
+    """A result kept current by adding up what each batch contributes.
 
-    ``compute`` maps distinct lines to the result rows; ``touched`` maps a
-    batch's new lines to the keys whose rows must be recomputed (by default
-    the distinct values of ``keys``).
+    ``summarise`` maps a batch's new lines, and the lines stored earlier for
+    the same months, to rows of ``keys`` and the columns of ``combine``, which
+    says how rows with equal keys are combined. ``finish`` turns combined rows
+    into the result. With ``rewrite``, each batch writes the finished rows of
+    the keys it touched, none of them null, and the latest rows are the result.
     """
 
     name: str
     keys: tuple[str, ...]
-    compute: Callable[[DataFrame], DataFrame]
-    touched: Callable[[DataFrame], DataFrame] | None = None
+    summarise: Callable[[DataFrame, DataFrame], DataFrame]
+    combine: dict[str, Callable[[str], Column]]
+    finish: Callable[[DataFrame], DataFrame]
+    rewrite: bool = False
 
-    def touched_keys(self, new_lines: DataFrame) -> DataFrame:
-        if self.touched is not None:
-            return self.touched(new_lines)
-        return self.compute(new_lines).select(*self.keys).distinct()
+    def combined(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.keys).agg(*[how(name).alias(name) for name, how in self.combine.items()])
 
 
 def read_line_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -64,12 +76,15 @@ def read_line_stream(spark: SparkSession, landing_glob: str, max_files_per_trigg
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_glob)
 
 
+def is_valid() -> Column:
+    """Whether a line has all the values it needs."""
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in REQUIRED])
+
+
 def validate(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into valid rows and quarantined rows with a ``reason``."""
     missing = [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED]
-    reason = F.concat_ws(", ", *missing)
-    ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in REQUIRED])
-    return lines.where(ok), lines.where(~ok).withColumn("reason", reason)
+    return lines.where(is_valid()), lines.where(~is_valid()).withColumn("reason", F.concat_ws(", ", *missing))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -77,8 +92,31 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("loaded_at")).select(*LINE_COLUMNS)
 
 
+def purchase_month() -> Column:
+    """Month of the checkout time as a number such as 201805; 0 without a time."""
+    return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
+
+
+def unseen_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines of ``batch``, once each, that ``stored`` lacks or holds with a later load time only.
+
+    One aggregation over both sides finds the copies, nulls included.
+    """
+    copies = batch.select(*LINE_COLUMNS, F.lit(False).alias("_old")).unionByName(
+        stored.select(*LINE_COLUMNS, F.lit(True).alias("_old"))
+    )
+    per_line = copies.groupBy(*LINE_KEY).agg(
+        F.min(F.when(~F.col("_old"), F.col("loaded_at"))).alias("loaded_at"),
+        F.min(F.when(F.col("_old"), F.col("loaded_at"))).alias("_stored_at"),
+        F.bool_and("_old").alias("_only_old"),
+        F.bool_or("_old").alias("reloaded"),
+    )
+    wanted = ~F.col("_only_old") & (~F.col("reloaded") | (F.col("loaded_at") < F.col("_stored_at")))
+    return per_line.where(wanted).select(*LINE_COLUMNS, "reloaded")
+
+
 class LineStore:
-    """A folder of stored lines, quarantined rows and view change logs."""
+    """A folder of stored lines, quarantined rows and what each batch adds to the views."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -86,80 +124,71 @@ class LineStore:
         self.lines_dir = os.path.join(root, "lines")
         self.quarantine_dir = os.path.join(root, "quarantine")
 
-    def view_dir(self, view: View) -> str:
-        return os.path.join(self.root, "views", view.name)
+    def summary_dir(self, view: View) -> str:
+        return os.path.join(self.root, "summaries", view.name)
 
-    def _read(self, path: str, before: int | None = None) -> DataFrame | None:
+    def result_dir(self, view: View) -> str:
+        return os.path.join(self.root, "results", view.name)
+
+    def stored_lines(self) -> DataFrame:
+        """Stored line copies with their ``batch_id``, ``valid`` and ``month`` folders."""
         try:
-            df = self.spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if before is not None:
-            df = df.where(F.col("batch_id") < F.lit(before))
-        return df
-
-    def stored_lines(self, before: int | None = None) -> DataFrame | None:
-        """Stored line copies (``batch_id`` included) from batches before ``before``."""
-        return self._read(self.lines_dir, before=before)
+            return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_dir)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+
+    def earlier_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Lines stored before ``batch_id`` for the months that ``batch`` holds lines of.
+
+        The months, one value each, are bounded by the calendar.
+        """
+        months = [r.month for r in batch.select(purchase_month().alias("month")).distinct().collect()]
+        return self.stored_lines().where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
 
     def lines(self) -> DataFrame:
         """Every stored line once, with its earliest load time."""
-        stored = self.stored_lines()
-        if stored is None:
-            return self.spark.createDataFrame([], LINE_SCHEMA)
-        return distinct_lines(stored.select(*LINE_COLUMNS))
+        return distinct_lines(self.stored_lines())
 
     def clean_lines(self) -> DataFrame:
         """The clean lines table: distinct lines that pass validation."""
-        return validate(self.lines())[0]
+        return distinct_lines(self.stored_lines().where("valid = 1"))
 
-    def quarantine(self) -> DataFrame | None:
-        return self._read(self.quarantine_dir)
+    def quarantine(self) -> DataFrame:
+        """Rows that failed validation, as they arrived, with the reason."""
+        return self.spark.read.parquet(self.quarantine_dir)
 
-    def view(self, view: View) -> DataFrame | None:
-        """Current rows of a view: the latest change of each key."""
-        log = self._read(self.view_dir(view))
-        if log is None:
-            return None
-        cols = [c for c in log.columns if c not in ("batch_id", *view.keys)]
-        latest = log.groupBy(*view.keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v"))
-        return latest.select(*view.keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    def view(self, view: View) -> DataFrame:
+        """Current rows of a view."""
+        if not view.rewrite:
+            return view.finish(view.combined(self.spark.read.parquet(self.summary_dir(view))))
+        log = self.spark.read.parquet(self.result_dir(view))
+        values = [c for c in log.columns if c not in ("batch_id", *view.keys)]
+        latest = log.groupBy(*view.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        return latest.select(*view.keys, "_v.*")
 
     def merge_batch(self, batch: DataFrame, batch_id: int, views: list[View]) -> None:
-        """Validate, deduplicate and store one micro-batch, then refresh the views."""
-        _, bad = validate(batch)
-        _overwrite(bad, os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
-        incoming = distinct_lines(batch)
-        stored = self.stored_lines(before=batch_id)
-        if stored is not None:
-            known = stored.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("_stored_at"))
-            matched = null_safe_join(incoming, known, LINE_KEY, "left")
-            fresh = matched.where(
-                F.col("_stored_at").isNull() | (F.col("loaded_at") < F.col("_stored_at"))
-            ).select(*LINE_COLUMNS)
-        else:
-            fresh = incoming
-        new_dir = os.path.join(self.lines_dir, f"batch_id={batch_id}")
-        _overwrite(fresh, new_dir)
-        new_lines = self.spark.read.parquet(new_dir)
-        if not views:
-            return
-        all_lines = self.lines()
+        """Validate, deduplicate and store one micro-batch, then add its new lines to the views."""
+        _overwrite(validate(batch)[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
+        earlier = self.earlier_lines(batch, batch_id)
+        fresh = unseen_lines(batch, earlier).withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
+        # Few files per month, and several tasks for a large one.
+        fresh.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("valid", "month").parquet(
+            os.path.join(self.lines_dir, f"batch_id={batch_id}")
+        )
+        new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
         for view in views:
-            keys = list(view.keys)
-            touched = view.touched_keys(new_lines)
-            rows = null_safe_join(view.compute(all_lines), touched, keys, "left_semi")
-            _overwrite(rows, os.path.join(self.view_dir(view), f"batch_id={batch_id}"))
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` where null equals null; the right side's key columns are dropped."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    out = left.join(r, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(*[f"_r_{k}" for k in keys])
+            self._add(view, view.summarise(new, earlier), batch_id)
+
+    def _add(self, view: View, summary: DataFrame, batch_id: int) -> None:
+        own_dir = os.path.join(self.summary_dir(view), f"batch_id={batch_id}")
+        _overwrite(summary, own_dir)
+        if view.rewrite:
+            touched = self.spark.read.parquet(own_dir).select(*view.keys)
+            so_far = self.spark.read.parquet(self.summary_dir(view)).where(F.col("batch_id") <= batch_id)
+            rows = view.finish(view.combined(so_far.join(touched, list(view.keys), "left_semi")))
+            _overwrite(rows, os.path.join(self.result_dir(view), f"batch_id={batch_id}"))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:

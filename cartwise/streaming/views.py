@@ -1,7 +1,9 @@
-"""Views kept current from the line stream, built from the batch operators.
+"""Views kept current from the line stream.
 
-Each view is recomputed, batch by batch, only for the keys that the batch's
-new lines touch; its current state is the latest change of every key.
+Each batch adds a summary of its new lines: sums, counts and latest days at the
+grain where they can be added up. Late lines add to the month, day or basket
+they belong to. No batch reads a view's older lines, apart from the forecast,
+which looks up whether a basket was begun earlier in the same month.
 """
 
 from __future__ import annotations
@@ -11,94 +13,128 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, month_start, purchase_date
 from cartwise.operators.baskets import basket_totals
-from cartwise.operators.forecast import DEFAULT_HISTORY_END, baseline_forecast
+from cartwise.operators.forecast import DEFAULT_HISTORY_END, day_after, forecast_from_histories, history_lines
 from cartwise.streaming.linestore import LineStore, View
 
+BASKET = ["customer", "transaction", "timestamp"]
 
-def _basket_totals(lines: DataFrame) -> DataFrame:
-    return basket_totals(lines)
 
+def _basket_totals(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return basket_totals(new).drop("date")
 
-def _customer_state(lines: DataFrame) -> DataFrame:
-    rows = lines.where(F.col("customer").isNotNull() & F.col("timestamp").isNotNull())
-    per_txn = rows.groupBy("customer", "transaction").agg(
-        F.max(purchase_date("timestamp")).alias("_last"), money_sum("billing").alias("_billing")
+
+def _customer_transactions(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    rows = new.where(F.col("customer").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy("customer", "transaction").agg(
+        F.max(purchase_date("timestamp")).alias("last_day"), money_sum("billing").alias("billing")
     )
-    return per_txn.groupBy("customer").agg(
-        F.max("_last").alias("last_day"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("_billing").alias("billing"),
+
+
+def _customer_state(transactions: DataFrame) -> DataFrame:
+    return transactions.groupBy("customer").agg(
+        F.max("last_day").alias("last_day"), F.count(F.lit(1)).alias("frequency"), F.sum("billing").alias("billing")
     )
 
 
-def _monthly_revenue(lines: DataFrame) -> DataFrame:
+def _monthly_revenue(new: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
-        lines.where(F.col("timestamp").isNotNull())
+        new.where(F.col("timestamp").isNotNull())
         .groupBy(month_start(purchase_date("timestamp")).alias("month"))
         .agg(money_sum("billing").alias("billing"), F.count(F.lit(1)).alias("n_lines"))
     )
 
 
-def _daily_shop_revenue(lines: DataFrame) -> DataFrame:
+def _shop_checkouts(new: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
-        lines.where(F.col("shop").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("shop", purchase_date("timestamp").alias("day"))
-        .agg(
-            money_sum("billing").alias("billing"),
-            F.count_distinct("transaction").alias("n_transactions"),
-            F.count(F.lit(1)).alias("n_lines"),
-        )
+        new.where(F.col("shop").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("shop", purchase_date("timestamp").alias("day"), "transaction")
+        .agg(money_sum("billing").alias("billing"), F.count(F.lit(1)).alias("n_lines"))
     )
 
 
-def _touched_customers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("customer").isNotNull()).select("customer").distinct()
+def _daily_shop_revenue(checkouts: DataFrame) -> DataFrame:
+    return checkouts.groupBy("shop", "day").agg(
+        F.sum("billing").alias("billing"), F.count(F.lit(1)).alias("n_transactions"), F.sum("n_lines").alias("n_lines")
+    )
 
 
-def _forecast(history_end):
-    def compute(lines: DataFrame) -> DataFrame:
-        return baseline_forecast(lines, history_end)
+BASKET_TOTALS = View(
+    "basket_totals",
+    tuple(BASKET),
+    _basket_totals,
+    {"billing": F.sum, "n_lines": F.sum},
+    lambda baskets: baskets.withColumn("date", purchase_date("timestamp")),
+)
+CUSTOMER_STATE = View(
+    "customer_state",
+    ("customer", "transaction"),
+    _customer_transactions,
+    {"last_day": F.max, "billing": F.sum},
+    _customer_state,
+)
+MONTHLY_REVENUE = View(
+    "monthly_revenue", ("month",), _monthly_revenue, {"billing": F.sum, "n_lines": F.sum}, lambda months: months
+)
+DAILY_SHOP_REVENUE = View(
+    "daily_shop_revenue",
+    ("shop", "day", "transaction"),
+    _shop_checkouts,
+    {"billing": F.sum, "n_lines": F.sum},
+    _daily_shop_revenue,
+)
 
-    return compute
 
+def forecast_view(history_end=DEFAULT_HISTORY_END) -> View:
+    """The baseline forecast, rewritten for every customer a batch touches.
 
-BASKET_TOTALS = View("basket_totals", ("customer", "transaction", "timestamp"), _basket_totals)
-CUSTOMER_STATE = View("customer_state", ("customer",), _customer_state, _touched_customers)
-MONTHLY_REVENUE = View("monthly_revenue", ("month",), _monthly_revenue)
-DAILY_SHOP_REVENUE = View("daily_shop_revenue", ("shop", "day"), _daily_shop_revenue)
+    A customer's history is their first and last basket day, number of baskets
+    and spend. A line of a basket begun in an earlier batch adds spend only.
+    """
 
+    def summarise(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        lines = new.select(*BASKET, "billing", F.lit(True).alias("_new")).unionByName(
+            earlier.select(*BASKET, "billing", F.lit(False).alias("_new"))
+        )
+        baskets = history_lines(lines, history_end).groupBy(*BASKET).agg(
+            money_sum(F.when(F.col("_new"), F.col("billing"))).alias("billing"),
+            F.bool_or("_new").alias("_touched"),
+            F.bool_and("_new").alias("_begun"),
+        )
+        return baskets.where("_touched").groupBy("customer").agg(
+            F.min(purchase_date("timestamp")).alias("first_day"),
+            F.max(purchase_date("timestamp")).alias("last_day"),
+            F.count_if("_begun").alias("n_baskets"),
+            F.sum("billing").alias("billing"),
+        )
 
-def forecast_view(history_end=DEFAULT_HISTORY_END) -> View:
-    """The baseline forecast, rewritten for every customer a batch touches."""
-    return View("baseline_forecast", ("customer",), _forecast(history_end), _touched_customers)
+    return View(
+        "baseline_forecast",
+        ("customer",),
+        summarise,
+        {"first_day": F.min, "last_day": F.max, "n_baskets": F.sum, "billing": F.sum},
+        lambda histories: forecast_from_histories(histories, day_after(history_end)),
+        rewrite=True,
+    )
 
 
 def basket_totals_table(store: LineStore) -> DataFrame:
-    v = store.view(BASKET_TOTALS)
-    return v.select("customer", "transaction", "timestamp", "date", "billing", "n_lines")
+    return store.view(BASKET_TOTALS).select(*BASKET, "date", "billing", "n_lines")
 
 
 def customer_rfm_table(store: LineStore) -> DataFrame:
-    """Current per-customer state with all-time recency to the latest day of anyone."""
-    v = store.view(CUSTOMER_STATE)
-    latest = v.select(F.max("last_day")).scalar()
-    return v.select(
-        "customer",
-        "last_day",
-        F.col("frequency").cast("bigint"),
-        F.col("billing").cast("double"),
-        days_between(latest, "last_day").alias("recency"),
+    """Current per-customer state with all-time recency to the latest day of anyone in the store."""
+    latest = store.stored_lines().select(F.max(purchase_date("timestamp"))).scalar()
+    return store.view(CUSTOMER_STATE).select(
+        "customer", "last_day", "frequency", "billing", days_between(latest, "last_day").alias("recency")
     )
 
 
 def monthly_revenue_table(store: LineStore) -> DataFrame:
-    return store.view(MONTHLY_REVENUE).select("month", "billing", F.col("n_lines").cast("bigint"))
+    return store.view(MONTHLY_REVENUE).select("month", "billing", "n_lines")
 
 
 def daily_shop_revenue_table(store: LineStore) -> DataFrame:
-    return store.view(DAILY_SHOP_REVENUE).select(
-        "shop", "day", "billing", F.col("n_transactions").cast("bigint"), F.col("n_lines").cast("bigint")
-    )
+    return store.view(DAILY_SHOP_REVENUE).select("shop", "day", "billing", "n_transactions", "n_lines")
 
 
 def forecast_table(store: LineStore, view: View) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cartwise.operators.baskets import basket_totals
 from cartwise.operators.forecast import baseline_forecast
 from cartwise.plans.ingest import ingest_lines
-from cartwise.sources.tables import LINE_SCHEMA
+from cartwise.sources.tables import LINE_SCHEMA, UPLOAD_SCHEMA
 from cartwise.streaming import views as V
 from cartwise.streaming.linestore import LineStore, distinct_lines, read_line_stream, start_line_load
+from cartwise.streaming.uploads import UploadChecks
 from compare import assert_same_rows
 
 T = dt.datetime
@@ -80,3 +81,62 @@ def test_restart_replays_nothing(spark, scratch):
     q.awaitTermination()
     assert store.lines().count() == 8
     assert store.stored_lines().count() == 8
+
+
+def test_customer_and_shop_views_by_hand(spark, scratch):
+    store = _run(spark, scratch, [V.CUSTOMER_STATE, V.DAILY_SHOP_REVENUE])
+    assert {tuple(r) for r in V.customer_rfm_table(store).collect()} == {
+        ("a", dt.date(2018, 5, 20), 3, 18.0, 163),
+        ("b", dt.date(2018, 5, 4), 1, 0.0, 179),
+        ("c", dt.date(2018, 10, 30), 1, 8.0, 0),
+    }
+    assert {tuple(r) for r in V.daily_shop_revenue_table(store).collect()} == {
+        ("sh01", dt.date(2018, 5, 2), 5.0, 1, 2),
+        ("sh01", dt.date(2018, 5, 4), 4.0, 2, 2),
+        ("sh01", dt.date(2018, 5, 20), 5.0, 1, 1),
+        ("sh01", dt.date(2018, 2, 1), 8.0, 1, 1),
+        ("sh01", dt.date(2018, 10, 30), 8.0, 1, 1),
+    }
+
+
+def test_batch_reads_only_its_own_months(spark, scratch):
+    store = _run(spark, scratch, [])
+    batch = spark.createDataFrame([_line(8, "a", T(2018, 2, 3, 9), "p1", 1.0, T(2018, 6, 10))], LINE_SCHEMA)
+    read = {r.f for r in store.earlier_lines(batch, 99).select(F.input_file_name().alias("f")).distinct().collect()}
+    assert len(read) == 1 and all("month=201802" in f for f in read)
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    views = [V.BASKET_TOTALS, V.CUSTOMER_STATE, V.forecast_view()]
+    store = LineStore(spark, scratch)
+    for i, wave in enumerate(WAVES):
+        store.merge_batch(spark.createDataFrame(wave, LINE_SCHEMA), i, views)
+    before = [store.lines().collect(), *[store.view(v).collect() for v in views]]
+    store.merge_batch(spark.createDataFrame(WAVES[-1], LINE_SCHEMA), len(WAVES) - 1, views)
+    for old, new in zip(before, [store.lines().collect(), *[store.view(v).collect() for v in views]]):
+        assert_same_rows(new, old)
+
+
+def test_copy_with_earlier_load_time_counts_once(spark, scratch):
+    view = V.forecast_view()
+    store = LineStore(spark, scratch)
+    for i, day in enumerate([9, 3, 5]):
+        line = _line(1, "a", T(2018, 5, 2, 9), "p1", 2.0, T(2018, 5, day))
+        more = _line(1, "a", T(2018, 5, 2, 9), f"q{i}", 1.0, T(2018, 5, day))
+        store.merge_batch(spark.createDataFrame([line, more], LINE_SCHEMA), i, [V.MONTHLY_REVENUE, view])
+    assert [tuple(r) for r in V.monthly_revenue_table(store).collect()] == [(dt.date(2018, 5, 1), 5.0, 4)]
+    assert [tuple(r) for r in V.forecast_table(store, view).collect()] == [("a", dt.date(2018, 11, 2), 5.0)]
+    assert store.clean_lines().where("product = 'p1'").first().loaded_at == T(2018, 5, 3)
+
+
+def test_split_upload_is_reported_once_complete(spark, scratch):
+    checks = UploadChecks(spark, scratch, min_rows=2)
+    # Made up for the test: upload 1 arrives in two parts, then upload 2 begins.
+    parts = [[(1, 1, 1)], [(1, 1, 2)], [(2, 2, 1)]]
+    seen = []
+    for i, part in enumerate(parts):
+        rows = [(u, "linear", T(2018, 11, day), n, f"c{n}", "2018-11-05", "1.0") for u, day, n in part]
+        checks.merge_batch(spark.createDataFrame(rows, UPLOAD_SCHEMA), i)
+        seen.append({r.upload_id: r.observed for r in checks.report().where("check = 'min_rows'").collect()})
+    assert seen == [{}, {}, {1: 2}]
+    assert checks.report(ended=True).select("upload_id").distinct().count() == 2
