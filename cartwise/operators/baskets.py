@@ -65,10 +65,10 @@ def purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def _day_index(baskets: DataFrame) -> DataFrame:
+def _day_index(rows: DataFrame) -> DataFrame:
     """Per customer and purchase day: the previous purchase day, the first day
-    and how many baskets came before the day."""
-    days = baskets.groupBy("customer", "date").agg(F.count(F.lit(1)).alias("_n_day"))
+    and how many rows came before the day."""
+    days = rows.groupBy("customer", "date").agg(F.count(F.lit(1)).alias("_n_day"))
     w = Window.partitionBy("customer").orderBy("date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.select(
@@ -80,6 +80,16 @@ def _day_index(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _with_gaps(baskets: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``date_int``, ``date_diff`` and the basket's place within its day."""
+    w_day = Window.partitionBy("customer", "date").orderBy("timestamp", "transaction")
+    ranked = baskets.withColumn("_rn_day", F.row_number().over(w_day))
+    return ranked.join(days, ["customer", "date"]).withColumns({
+        "date_int": days_between("date", "_first_day"),
+        "date_diff": F.when(F.col("_rn_day") > 1, F.lit(0)).otherwise(days_between("date", "_prev_day")),
+    })
+
+
 def basket_sequence(baskets: DataFrame) -> DataFrame:
     """Add each basket's place in its customer's history.
 
@@ -88,21 +98,19 @@ def basket_sequence(baskets: DataFrame) -> DataFrame:
     days since the previous basket (null for the first, 0 on the same day).
     Input baskets must have a non-null date.
     """
-    w_day = Window.partitionBy("customer", "date").orderBy("timestamp", "transaction")
-    ranked = baskets.withColumn("_rn_day", F.row_number().over(w_day))
-    joined = ranked.join(_day_index(baskets), ["customer", "date"])
-    return joined.select(
-        *[c for c in baskets.columns],
-        (F.col("_before") + F.col("_rn_day")).cast("int").alias("position"),
-        days_between("date", "_first_day").alias("date_int"),
-        F.when(F.col("_rn_day") > 1, F.lit(0)).otherwise(days_between("date", "_prev_day")).alias("date_diff"),
-    )
+    position = (F.col("_before") + F.col("_rn_day")).cast("int").alias("position")
+    return _with_gaps(baskets, _day_index(baskets)).select(*baskets.columns, position, "date_int", "date_diff")
 
 
 def basket_gaps(lines: DataFrame) -> DataFrame:
-    """Every basket with days since the customer's first basket and since the previous one."""
-    seq = basket_sequence(dated_baskets(lines))
-    return seq.select("customer", "transaction", "timestamp", "date", "billing", "date_int", "date_diff")
+    """Every basket with days since the customer's first basket and since the previous one.
+
+    Purchase days come straight from the lines, which combine before their
+    shuffle, so baskets are built only once.
+    """
+    days = customer_lines(lines).select("customer", purchase_date("timestamp").alias("date"))
+    gaps = _with_gaps(dated_baskets(lines), _day_index(days))
+    return gaps.select("customer", "transaction", "timestamp", "date", "billing", "date_int", "date_diff")
 
 
 def last_n_baskets(lines: DataFrame, n: int = 5) -> DataFrame:

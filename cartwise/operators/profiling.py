@@ -7,7 +7,7 @@ import math
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -301,36 +301,37 @@ def approx_quantiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> D
     )
 
 
-def histogram(df: DataFrame, col: str, lo: float, hi: float, width: float, spark: SparkSession | None = None) -> DataFrame:
-    """Fixed-width bins over [lo, hi]; the last bin is closed, values outside are dropped.
-
-    Empty bins are filled from a generated range of bin indexes, so every bin
-    has a row.
-    """
-    spark = spark or df.sparkSession
-    n_bins = int(round((hi - lo) / width))
-    v = F.col(col).cast("double")
-    idx = F.when(v == F.lit(float(hi)), F.lit(n_bins - 1)).otherwise(F.floor((v - F.lit(float(lo))) / F.lit(float(width))))
-    counted = (
-        df.where(v.isNotNull() & (v >= F.lit(float(lo))) & (v <= F.lit(float(hi))))
-        .groupBy(idx.cast("int").alias("_bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    bins = spark.range(n_bins).select(F.col("id").cast("int").alias("_bin"))
-    return (
-        bins.join(F.broadcast(counted), "_bin", "left")
-        .select(
-            (F.lit(float(lo)) + F.col("_bin") * F.lit(float(width))).alias("bin_start"),
-            (F.lit(float(lo)) + (F.col("_bin") + 1) * F.lit(float(width))).alias("bin_end"),
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        )
-    )
+def histogram(df: DataFrame, col: str, lo: float, hi: float, width: float) -> DataFrame:
+    """Fixed-width bins over [lo, hi]; the last bin is closed, values outside are dropped."""
+    return metric_histograms(df, {col: (lo, hi, width)}).drop("metric")
 
 
 def metric_histograms(df: DataFrame, specs: dict[str, tuple[float, float, float]]) -> DataFrame:
-    """One histogram per metric column, stacked with a ``metric`` column."""
-    parts = [
-        histogram(df, c, lo, hi, width).select(F.lit(c).alias("metric"), "bin_start", "bin_end", "n")
-        for c, (lo, hi, width) in specs.items()
+    """One histogram per metric column, given as (low, high, width), with a ``metric`` column.
+
+    All metrics are counted in one pass over ``df``. Empty bins are filled from
+    generated ranges of bin indexes, so every bin has a row.
+    """
+    spark = df.sparkSession
+    n_bins = {name: round((hi - lo) / width) for name, (lo, hi, width) in specs.items()}
+
+    def bin_of(name: str) -> Column:
+        lo, hi, width = (F.lit(float(x)) for x in specs[name])
+        value = F.col(name).cast("double")
+        inside = F.least(F.floor((value - lo) / width), F.lit(n_bins[name] - 1)).cast("bigint")
+        return F.when((value >= lo) & (value <= hi), inside)
+
+    hits = F.array(*[F.struct(F.lit(name).alias("metric"), bin_of(name).alias("bin")) for name in specs])
+    counted = df.select(F.inline(hits)).where(F.col("bin").isNotNull()).groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("n"))
+    bins = [
+        spark.range(n_bins[name]).select(
+            F.lit(name).alias("metric"),
+            F.col("id").alias("bin"),
+            (F.lit(float(lo)) + F.col("id") * F.lit(float(width))).alias("bin_start"),
+            (F.lit(float(lo)) + (F.col("id") + 1) * F.lit(float(width))).alias("bin_end"),
+        )
+        for name, (lo, _, width) in specs.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    # One row per bin at most, so the counts are safe to broadcast.
+    filled = reduce(DataFrame.unionByName, bins).join(F.broadcast(counted), ["metric", "bin"], "left")
+    return filled.select("metric", "bin_start", "bin_end", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -161,29 +161,42 @@ def returning_rate_by_season(lines: DataFrame, seasons: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_rfm(lines: DataFrame, seasons: DataFrame, negate: bool = True) -> DataFrame:
-    """Per season and lookback customer: recency, frequency and billing.
+def _season_totals(tagged: DataFrame) -> DataFrame:
+    """Per season and lookback customer, from tagged lines: last lookback day,
+    transactions, spend, recency and first horizon day.
 
-    Recency counts days to the latest lookback day of anyone in the season.
-    Frequency is distinct transactions and billing the total spend; with
-    ``negate`` both are negated so that larger is worse for all three.
     Transactions are rolled up first, so the distinct count needs no buffer.
     """
-    tagged = season_lines(lines, seasons).where(F.col("in_lookback"))
+    lookback_day = F.when(F.col("in_lookback"), F.col("day"))
     per_txn = tagged.groupBy("season", "customer", "transaction").agg(
-        F.max("day").alias("_last"), money_sum("billing").alias("_billing")
+        F.max(lookback_day).alias("_last"),
+        money_sum(F.when(F.col("in_lookback"), F.col("billing"))).alias("_billing"),
+        F.min(F.when(~F.col("in_lookback"), F.col("day"))).alias("_return"),
     )
-    per_cust = per_txn.groupBy("season", "customer").agg(
+    per_customer = per_txn.groupBy("season", "customer").agg(
         F.max("_last").alias("last_day"),
-        F.count(F.lit(1)).alias("frequency"),
+        F.count("_last").alias("frequency"),
         F.sum("_billing").alias("billing"),
+        F.min("_return").alias("first_day"),
     )
-    latest = per_cust.groupBy("season").agg(F.max("last_day").alias("_season_last"))
+    latest = tagged.groupBy("season").agg(F.max(lookback_day).alias("_season_last"))
+    active = per_customer.where(F.col("last_day").isNotNull()).join(F.broadcast(latest), "season")
+    return active.withColumn("recency", days_between("_season_last", "last_day"))
+
+
+def seasonal_rfm(lines: DataFrame, seasons: DataFrame, negate: bool = True) -> DataFrame:
+    """Per season and lookback customer: recency, frequency and billing.
+
+    Recency counts days to the latest lookback day of anyone in the season.
+    Frequency is distinct transactions and billing the total spend; with
+    ``negate`` both are negated so that larger is worse for all three.
+    """
+    totals = _season_totals(season_lines(lines, seasons).where(F.col("in_lookback")))
     sign = -1 if negate else 1
-    return per_cust.join(F.broadcast(latest), "season").select(
+    return totals.select(
         F.col("season").cast("int"),
         "customer",
-        days_between("_season_last", "last_day").alias("recency"),
+        "recency",
         (F.col("frequency") * sign).cast("bigint").alias("frequency"),
         (F.col("billing") * float(sign)).cast("double").alias("billing"),
     )
@@ -195,12 +208,15 @@ def metric_by_season(
     """Cohort customers' recency, frequency and billing, one column per metric and season.
 
     Only customers active in every season's lookback have a row; values are
-    not negated. One pivot replaces a join per season and metric.
+    not negated. One pivot replaces a join per season and metric, and also
+    shows who came back in every past season.
     """
     all_seasons = season_list(seasons)
-    cohort = returning_cohort(lines, seasons, roster, past)
-    rfm = seasonal_rfm(lines, seasons, negate=False).join(cohort, "customer", "left_semi")
-    return wide_by_season(rfm, all_seasons, ["recency", "frequency", "billing"], require_all=True)
+    returns = [f"first_day_{s}" for s in all_seasons]
+    needed = [f"first_day_{s}" for s in (past if past is not None else all_seasons[:-1])]
+    totals = _season_totals(season_lines(lines, seasons))
+    wide = wide_by_season(totals, all_seasons, ["recency", "frequency", "billing", "first_day"], require_all=True)
+    return wide.dropna(subset=needed).drop(*returns).join(roster.select("customer"), "customer", "left_semi")
 
 
 def wide_by_season(df: DataFrame, seasons: list[int], cols: list[str], require_all: bool = True) -> DataFrame:

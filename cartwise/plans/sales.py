@@ -57,7 +57,7 @@ def last_n_baskets(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
 def gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days between consecutive baskets in 10-day bins from 0 to 890."""
     gaps = B.basket_gaps(read_lines(spark, tables_dir)).where(F.col("date_diff").isNotNull())
-    h = P.histogram(gaps, "date_diff", 0, 890, 10, spark)
+    h = P.histogram(gaps, "date_diff", 0, 890, 10)
     return h.select(F.col("bin_start").cast("int"), F.col("bin_end").cast("int"), "n")
 
 

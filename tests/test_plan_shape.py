@@ -1,7 +1,7 @@
 """Physical plans: no Python functions on the hot paths, pushed filters,
 no whole-table windows, and results independent of partitioning."""
 
-import os
+import pytest
 
 from cartwise.operators import baskets as B
 from cartwise.operators import forecast as M
@@ -43,3 +43,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = B.basket_gaps(lines).collect()
     b = B.basket_gaps(lines.repartition(13, "product")).collect()
     assert_same_rows(a, b)
+
+
+@pytest.mark.parametrize("job, spend_scans, most_scans", [
+    (seasonal.rfm_histograms, 1, 2),
+    (seasonal.metric_by_season, 1, 2),
+    (seasonal.seasonal_rfm_metrics, 1, 2),
+    (sales.basket_gaps, 1, 2),
+])
+def test_spend_is_read_in_one_scan(job, spend_scans, most_scans, spark, sf001):
+    """At most one more scan, for days only, beside the one that reads spend."""
+    logical = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in logical.splitlines() if "FileScan" in line and "basket_lines" in line]
+    assert len(scans) <= most_scans
+    assert sum("billing:double" in line.split("ReadSchema")[1] for line in scans) == spend_scans
