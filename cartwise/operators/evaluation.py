@@ -11,7 +11,6 @@ and stored; :func:`raise_on_failure` turns a failed check into an error.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,13 +134,16 @@ def positional_agreement(
 
 
 def _check_rows(per: DataFrame, checks: list[tuple[str, object, object]], by: str = "upload_id") -> DataFrame:
-    parts = [
-        per.select(
-            by, F.lit(name).alias("check"), F.coalesce(passed, F.lit(False)).alias("passed"), observed.cast("bigint").alias("observed")
+    """One row per file and check, from one row per file."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("check"),
+            F.coalesce(passed, F.lit(False)).alias("passed"),
+            observed.cast("bigint").alias("observed"),
         )
         for name, passed, observed in checks
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return per.select(by, F.inline(F.array(*rows)))
 
 
 def score_input_checks(truth: DataFrame, uploads: DataFrame, data_columns=REQUIRED_COLUMNS) -> DataFrame:

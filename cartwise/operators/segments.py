@@ -331,22 +331,18 @@ def score_profile(scored: DataFrame, score: str = "overall", metrics=("recency",
 
 def segment_transitions(seg: DataFrame, seasons: list[int], metrics=("recency", "frequency", "billing")) -> DataFrame:
     """Customers moving from one label to another between consecutive seasons, per metric."""
-    parts = []
-    for a, b in zip(seasons[:-1], seasons[1:]):
-        prev = seg.where(F.col("season") == a)
-        nxt = seg.where(F.col("season") == b)
-        pair = prev.alias("p").join(nxt.alias("n"), "customer")
-        for m in metrics:
-            parts.append(
-                pair.groupBy(F.col(f"p.{m}_label").alias("from_label"), F.col(f"n.{m}_label").alias("to_label"))
-                .agg(F.count(F.lit(1)).alias("n_customers"))
-                .select(
-                    F.lit(m).alias("metric"),
-                    F.lit(a).alias("from_season"),
-                    F.lit(b).alias("to_season"),
-                    "from_label",
-                    "to_label",
-                    "n_customers",
-                )
-            )
-    return reduce(DataFrame.unionByName, parts)
+    following = [F.when(F.col("season") == a, F.lit(b)) for a, b in zip(seasons, seasons[1:])]
+    before = seg.select(
+        "customer",
+        F.col("season").alias("from_season"),
+        F.coalesce(*following, F.lit(None).cast("int")).alias("to_season"),
+        *[F.col(f"{m}_label").alias(f"_from_{m}") for m in metrics],
+    )
+    after = seg.select("customer", F.col("season").alias("to_season"), *[F.col(f"{m}_label").alias(f"_to_{m}") for m in metrics])
+    moves = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"_from_{m}").alias("from_label"), F.col(f"_to_{m}").alias("to_label"))
+        for m in metrics
+    ])
+    keys = ["metric", "from_season", "to_season", "from_label", "to_label"]
+    moved = before.join(after, ["customer", "to_season"]).select("from_season", "to_season", F.inline(moves))
+    return moved.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_customers"))
