@@ -1,7 +1,9 @@
-"""Toxicity classifier: Kneser-Ney models of toxic and ordinary words that share their backoff counts."""
+"""Toxicity classifier: Kneser-Ney models of toxic and ordinary word pairs that share their backoff counts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,103 +11,201 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.decontamination import SEPARATORS
 from cartwise.llm.labelled import fold, sampled
+from cartwise.llm.storage import stored
 from cartwise.llm.words import Words, hash_spans, is_separator, pieces, split_words
 
-#: Letters of a word that the models read; the rest of longer words tells nothing more.
-LETTERS = 12
-
-#: Documents that must use a beginning of a word for it to count on its own.
-LEAST_DOCS = 6
+#: Bytes in a run. Words are also read as overlapping runs, so that rare, inflected and joined words count by their parts.
+RUN = 5
 
-#: What every count gives up to beginnings that a class has not seen.
+#: What every count of both classes together gives up to shorter contexts.
 DISCOUNT = 0.75
 
+#: What every count of one class gives up to the shared counts. A single text says nothing about its class.
+CLASS_DISCOUNT = 1.0
+
 #: Words in a passage. Passages are compared, not whole texts, so that a few words in a long text still show.
 PASSAGE = 3
 
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-def beginning_counts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
-    """In how many toxic and ordinary documents each beginning of a word occurs; whole words end with a space."""
-    small = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_distinct(F.split(small, r"[\x00-/:-`{-\x7F]+"))
-    counted = docs.select(F.explode(words).alias("word"), F.col(toxic).alias("toxic")).where("word != ''")
-    counted = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-    parts = F.transform(F.sequence(F.lit(1), F.least(F.length("word") + 1, F.lit(LETTERS))), lambda n: F.substr(F.concat("word", F.lit(" ")), F.lit(1), n))
-    begun = counted.select(F.explode(parts).alias("start"), "toxic", "ordinary").groupBy("start")
-    return begun.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).where(F.col("toxic") + F.col("ordinary") >= LEAST_DOCS)
+COUNTS = "run boolean, context bigint, key bigint, toxic bigint, ordinary bigint"
 
 
-def word_ratios(counts: list[tuple[str, int, int]]) -> dict[str, float]:
-    """For each beginning, the logarithm of how much likelier it is in toxic than in ordinary text.
+def text_words(texts: pa.Array) -> Words:
+    """Words between ASCII separators, A-Z as a-z. In scripts without spaces every character is a word.
 
-    A word is read letter by letter. Each class gives the next letter its own
-    discounted count; what the discount saves is spread by the counts of both
-    classes together. Where a class has never seen the letters so far, it
-    follows the shared counts, and the ratio no longer changes.
+    These are Thai, Lao, Burmese, Khmer, Chinese characters and Japanese; pairs
+    and passages of their characters overlap.
     """
-    own = {"": np.zeros(2)} | {start: np.array([toxic, ordinary], dtype=float) for start, toxic, ordinary in counts}
-    followed, kinds = {}, {}
-    for start, count in own.items():
-        if start:
-            followed[start[:-1]] = followed.get(start[:-1], 0) + count
-            kinds[start[:-1]] = kinds.get(start[:-1], 0) + (count > 0)
-    ratios = {"": 0.0}
-    for start in sorted(own, key=len):
-        if start:
-            before = start[:-1]
-            total, shared = followed[before], own[start].sum() / followed[before].sum()
-            given = (np.maximum(own[start] - DISCOUNT, 0) + DISCOUNT * kinds[before] * shared) / np.maximum(total, 1)
-            toxic, ordinary = np.where(total > 0, given, shared)
-            ratios[start] = ratios[before] + float(np.log(toxic / ordinary))
-    return ratios
+    words = split_words(texts, is_separator(SEPARATORS), lower=True)
+    data = words.data
+    lead, second = data[:-8], data[1:-7]
+    three = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    three |= (lead == 0xE3) & (second >= 0x81) | (lead >= 0xE4) & (lead <= 0xE9)
+    alone = np.flatnonzero(three | (lead == 0xF0) & (second >= 0xA0) & (second <= 0xB3))
+    if not len(alone):
+        return words
+    after = alone + np.where(data[alone] == 0xF0, 4, 3)
+    starts = np.union1d(words.starts, np.concatenate([alone, np.setdiff1d(after, words.ends)]))
+    ends = np.union1d(words.ends, np.concatenate([after, np.setdiff1d(alone, words.starts)]))
+    edges = np.append(words.starts, len(data))[words.first]
+    return Words(data, starts, ends, np.searchsorted(starts, edges))
 
 
-class ToxicityModel:
-    """Ratios by hashed beginning, and how they turn into a probability."""
+def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word (0 at the start of a text), and a key for both."""
+    before = np.zeros(len(hashes), dtype=np.uint64)
+    before[1:] = hashes[:-1]
+    before[words.first[:-1][words.counts() > 0]] = 0
+    return before, _pair_keys(before, hashes)
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = (before ^ (before >> np.uint64(31))) * _PAIR + word
+    return (mixed ^ (mixed >> np.uint64(29))) * _PAIR
+
+
+def _runs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of the chosen words, and where the runs of each word begin; shorter words are one run.
+
+    The first run of a word comes twice, once as a beginning.
+    """
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    sizes = np.maximum(ends - starts - RUN + 1, 1) + 1
+    first = np.cumsum(sizes) - sizes
+    at = np.maximum(np.arange(int(sizes.sum())) - np.repeat(first - starts, sizes) - 1, np.repeat(starts, sizes))
+    hashes = hash_spans(words.data, at, np.minimum(at + RUN, np.repeat(ends, sizes)))
+    hashes[first] *= _PAIR
+    return hashes, first
+
+
+def pair_counts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
+    """In how many toxic and ordinary texts each word follows another, and the same for the runs of each word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, at = batch[1].to_numpy(zero_copy_only=False).astype(np.int64), 0
+            for piece in pieces(batch[0]):
+                words, own = text_words(piece), labels[at : at + len(piece)]
+                at += len(piece)
+                hashes = hash_spans(words.data, words.starts, words.ends)
+                before, pairs = _pairs(words, hashes)
+                text_of = np.repeat(np.arange(len(piece)), words.counts())
+                _, once = np.unique((pairs ^ text_of.astype(np.uint64)) * _PAIR, return_index=True)
+                _, sample, back = np.unique(pairs[once], return_index=True, return_inverse=True)
+                bad = np.bincount(back, own[text_of[once]], len(sample)).astype(np.int64)
+                good = np.bincount(back, minlength=len(sample)) - bad
+                yield _counted(False, before[once[sample]], hashes[once[sample]], bad, good)
+                _, once = np.unique((hashes ^ text_of.astype(np.uint64)) * _PAIR, return_index=True)
+                kinds, sample, back = np.unique(hashes[once], return_index=True, return_inverse=True)
+                bad = np.bincount(back, own[text_of[once]], len(sample)).astype(np.int64)
+                good = np.bincount(back, minlength=len(sample)) - bad
+                runs, first = _runs(words, once[sample])
+                sizes = np.diff(np.append(first, len(runs)))
+                yield _counted(True, *(np.repeat(x, sizes) if x is not None else runs for x in (kinds, None, bad, good)))
+
+    counted = docs.select(text, toxic).mapInArrow(count, COUNTS)
+    return counted.groupBy("run", "context", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
 
-    def __init__(self, ratios: dict[str, float]):
-        starts = [start for start in ratios if start]
-        joined = np.frombuffer("".join(starts).encode() + bytes(8), dtype=np.uint8)
-        ends = np.cumsum([len(start.encode()) for start in starts], dtype=np.int64)
-        keys = hash_spans(joined, np.concatenate([[0], ends])[:-1].astype(np.int64), ends)
+def _counted(run: bool, context: np.ndarray, key: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> pa.RecordBatch:
+    columns = [np.full(len(key), run), context.view(np.int64), key.view(np.int64), toxic, ordinary]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["run", "context", "key", "toxic", "ordinary"])
+
+
+def _looked_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands in the sorted keys; their number if it is missing."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(np.append(keys, 0)[at] == wanted, at, len(keys))
+
+
+class Shares:
+    """What each key gets in both classes: its own discounted count, and its part of the shared continuation counts.
+
+    A continuation count is the number of different contexts that a key has in
+    both classes together. The last row stands for unseen keys.
+    """
+
+    def __init__(self, rows: pa.Table):
+        keys = rows["key"].to_numpy()
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.ratios = np.array([ratios[start] for start in starts], dtype=np.float64)[order]
+        counts = np.column_stack([rows["toxic"].to_numpy(), rows["ordinary"].to_numpy()])[order].astype(float)
+        contexts = np.append(rows["contexts"].to_numpy()[order], 1.0)
+        self.continued = contexts / contexts.sum()
+        totals = np.maximum(counts.sum(axis=0), 1)
+        self.own = np.vstack([np.maximum(counts - CLASS_DISCOUNT, 0), np.zeros(2)]) / totals
+        saved = 1 - self.own.sum(axis=0)
+        self.shared = self.continued[:, None] * saved
+
+    def ratios(self, at: np.ndarray, spelled: np.ndarray | float = 0.0) -> np.ndarray:
+        """log of how much likelier a key is in toxic text; ``spelled`` is what its backoff share adds."""
+        own, shared = self.own[at], self.shared[at]
+        return np.log((own[:, 0] + shared[:, 0] * np.exp(spelled)) / (own[:, 1] + shared[:, 1]))
+
+
+class ToxicityModel:
+    """Ratios of words, of their runs and of word pairs, and how they turn into a probability."""
+
+    def __init__(self, counts: DataFrame):
+        sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
+        grouped = counts.groupBy("run", "key").agg(*sums, F.count("*").alias("contexts"))
+        self.words = Shares(grouped.where("not run").drop("run").toArrow())
+        self.runs = Shares(grouped.where("run").drop("run").toArrow())
         self.slope, self.offset = 1.0, 0.0
+        kinds = [F.count("*").alias("all"), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary"))]
+        before = counts.where("not run").groupBy("context").agg(*sums, *kinds).orderBy("context").toArrow()
+        self.before = before["context"].to_numpy()
+        followed = np.column_stack([before["toxic"].to_numpy(), before["ordinary"].to_numpy()]).astype(float)
+        # Counts are discounted in full where they are 1 or more, so a class saves this share of what follows a word.
+        saved = CLASS_DISCOUNT * np.column_stack([before["toxic_kinds"].to_numpy(), before["ordinary_kinds"].to_numpy()]) / np.maximum(followed, 1)
+        saved = np.where(followed > 0, saved, 1.0)
+        self.unseen_after = np.append(np.log(saved[:, 0] / saved[:, 1]), 0.0)
+        together, kinds_after = followed.sum(axis=1), before["all"].to_numpy()
+        contexts, words = self.before, self.words
+
+        def pair_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                context, key, toxic, ordinary = (column.to_numpy() for column in batch.columns)
+                at, count = np.searchsorted(contexts, context), np.column_stack([toxic, ordinary])
+                backoff = DISCOUNT * kinds_after[at] * words.continued[_looked_up(words.keys, key)]
+                shared = (count.sum(axis=1) - DISCOUNT + backoff) / together[at]
+                given = np.maximum(count - CLASS_DISCOUNT, 0) / np.maximum(followed[at], 1) + saved[at] * shared[:, None]
+                pairs = _pair_keys(context.view(np.uint64), key.view(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.log(given[:, 0] / given[:, 1]).astype(np.float32))], ["pair", "ratio"])
+
+        pairs = counts.where("not run").select("context", "key", "toxic", "ordinary").mapInArrow(pair_ratios, "pair bigint, ratio float").toArrow()
+        order = np.argsort(pairs["pair"].to_numpy())
+        self.pairs, self.pair_ratios = pairs["pair"].to_numpy()[order], np.append(pairs["ratio"].to_numpy()[order], np.float32(0))
 
-    def _of_words(self, words: Words) -> np.ndarray:
-        """The ratio of the longest known beginning of every word."""
+    def _of_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of every word on its own, and after the word before it."""
         hashes = hash_spans(words.data, words.starts, words.ends)
-        _, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
-        data = words.data.copy()
-        data[words.ends] = 32
-        starts, ends = words.starts[sample], words.ends[sample] + 1
-        ratios, live = np.zeros(len(sample)), np.arange(len(sample))
-        for size in range(1, 4 * LETTERS + 1):
-            live = live[starts[live] + size <= ends[live]]
-            if not len(live) or not len(self.keys):
-                break
-            keys = hash_spans(data, starts[live], starts[live] + size)
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = self.keys[at] == keys
-            ratios[live[known]] = self.ratios[at[known]]
-        return ratios[back]
+        if not len(hashes):
+            return np.zeros(0), np.zeros(0)
+        kinds, sample, back = np.unique(hashes, return_index=True, return_inverse=True)
+        runs, first = _runs(words, sample)
+        spelled = np.maximum.reduceat(self.runs.ratios(_looked_up(self.runs.keys, runs.view(np.int64))), first)
+        alone = self.words.ratios(_looked_up(self.words.keys, kinds.view(np.int64)), spelled)[back]
+        before, pairs = _pairs(words, hashes)
+        some, back = np.unique(pairs.view(np.int64), return_inverse=True)
+        at = _looked_up(self.pairs, some)[back]
+        unseen = self.unseen_after[_looked_up(self.before, before.view(np.int64))]
+        return alone, np.where(at < len(self.pairs), self.pair_ratios[at], unseen)
 
     def strongest_passages(self, texts: pa.Array) -> np.ndarray:
-        """Highest mean ratio of a passage in each text; 0 without words."""
+        """Highest ratio of a passage in each text; 0 without words."""
         best = [np.zeros(0)]
         for piece in pieces(texts):
-            words = split_words(piece, is_separator(SEPARATORS), lower=True)
-            sums = np.concatenate([[0.0], np.cumsum(self._of_words(words))])
+            words = text_words(piece)
+            alone, after = self._of_words(words)
+            sums = np.concatenate([[0.0], np.cumsum(after)])
             ends = np.repeat(words.first[1:], words.counts())
-            begins = np.repeat(words.first[:-1], words.counts())
             places = np.arange(len(ends))
-            first = places[(places + PASSAGE <= ends) | (places == begins)]
-            last = np.minimum(first + PASSAGE, ends[first])
-            means = (sums[last] - sums[first]) / (last - first)
+            ratios = alone + sums[np.minimum(places + PASSAGE, ends)] - sums[places + 1]
             result, filled = np.zeros(len(piece)), np.flatnonzero(words.counts())
             if len(filled):
-                result[filled] = np.maximum.reduceat(means, np.searchsorted(first, words.first[filled]))
+                result[filled] = np.maximum.reduceat(ratios, words.first[filled])
             best.append(result)
         return np.concatenate(best)
 
@@ -135,10 +235,9 @@ def train_toxicity_model(
     texts = docs.select(id, F.col(text).alias("text")).join(F.broadcast(chosen), id).where("text is not null")
     texts = texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min(F.struct("toxic", "text")).alias("d")).select("digest", "d.*")
     held = fold(F.col("digest"), 5) == 0
-    counts = beginning_counts(texts.where(~held), "text", "toxic").toPandas()
-    model = ToxicityModel(word_ratios(list(counts.itertuples(index=False, name=None))))
+    model = ToxicityModel(stored(pair_counts(texts.where(~held), "text", "toxic")))
     rest = texts.where(held).select("toxic", _passages(F.col("text"), model).alias("passage")).toPandas()
-    if counts["toxic"].sum() and counts["ordinary"].sum() and rest["toxic"].nunique() == 2:
+    if model.words.own.any(axis=0).all() and rest["toxic"].nunique() == 2:
         model.fit_probability(rest["passage"].to_numpy(), rest["toxic"].to_numpy())
     else:
         model.slope = 0.0

@@ -130,6 +130,30 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert nothing.select(quality_score(F.col("text"), train_quality_model(nothing, known))).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["joined", "unspaced", "pair"])
+def test_toxic_parts_count_wherever_they_stand(spark, kind):
+    # Made up: "grumble" late in joined words, two characters late in unspaced text, or two harmless words side by side stand for toxic ones.
+    rng = random.Random(5)
+    rows = []
+    for i in range(900):
+        toxic = i % 3 == 0
+        if kind == "unspaced":
+            signs = rng.choices("天地人山水火木金土日月星", k=40)
+            text = "".join(signs[:30] + ["石", "头"] * toxic + signs[30:])
+        else:
+            words = rng.choices(["tree", "lake", "stone", "walks", "under", "light"], k=20)
+            if kind == "joined":
+                words[9] = "".join(rng.choices("abcdefghij", k=16)) + ("grumble" if toxic else "meadow")
+            else:
+                words[9:12] = ["green", "slowly", "tree"] if toxic else ["green", "tree", "slowly"]
+            text = " ".join(words)
+        rows.append((i, text, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = train_toxicity_model(docs, docs.where("doc_id % 5 != 1"))
+    held = docs.where("doc_id % 5 = 1").select("toxic", toxicity_score(F.col("text"), model).alias("t")).collect()
+    assert np.mean([(r.t >= 0.5) == r.toxic for r in held]) > 0.95
+
+
 def test_long_conversation_stays_whole(spark):
     rows = [(1, i, i - 1, "user" if i % 2 else "assistant", f"t{i}", 0.0) for i in range(1, 301)] + [(2, 1, None, "user", "short", 0.0)]
     found = format_reply_trees(spark.createDataFrame(rows, MESSAGE)).select("tree", read_turns(F.col("formatted")).alias("turns")).collect()
