@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwise.llm.decontamination import SEPARATORS
 from cartwise.llm.labelled import fold, sampled
 from cartwise.llm.storage import stored
-from cartwise.llm.words import Words, hash_spans, is_separator, pieces, split_words
+from cartwise.llm.words import Words, hash_spans, is_separator, pieces, split_words, text_bytes
 
 #: Bytes in a run. Words are also read as overlapping runs, so that rare, inflected and joined words count by their parts.
 RUN = 5
@@ -28,7 +28,7 @@ PASSAGE = 3
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "run boolean, context bigint, key bigint, toxic bigint, ordinary bigint"
+COUNTS = "context bigint, key bigint, word string, toxic bigint, ordinary bigint"
 
 
 def text_words(texts: pa.Array) -> Words:
@@ -80,7 +80,7 @@ def _runs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_counts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
-    """In how many toxic and ordinary texts each word follows another, and the same for the runs of each word."""
+    """In how many toxic and ordinary texts each word follows another; rows with ``word`` count the word itself."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,26 +91,43 @@ def pair_counts(docs: DataFrame, text: str, toxic: str) -> DataFrame:
                 hashes = hash_spans(words.data, words.starts, words.ends)
                 before, pairs = _pairs(words, hashes)
                 text_of = np.repeat(np.arange(len(piece)), words.counts())
-                _, once = np.unique((pairs ^ text_of.astype(np.uint64)) * _PAIR, return_index=True)
-                _, sample, back = np.unique(pairs[once], return_index=True, return_inverse=True)
-                bad = np.bincount(back, own[text_of[once]], len(sample)).astype(np.int64)
-                good = np.bincount(back, minlength=len(sample)) - bad
-                yield _counted(False, before[once[sample]], hashes[once[sample]], bad, good)
-                _, once = np.unique((hashes ^ text_of.astype(np.uint64)) * _PAIR, return_index=True)
-                kinds, sample, back = np.unique(hashes[once], return_index=True, return_inverse=True)
-                bad = np.bincount(back, own[text_of[once]], len(sample)).astype(np.int64)
-                good = np.bincount(back, minlength=len(sample)) - bad
-                runs, first = _runs(words, once[sample])
-                sizes = np.diff(np.append(first, len(runs)))
-                yield _counted(True, *(np.repeat(x, sizes) if x is not None else runs for x in (kinds, None, bad, good)))
+                for keys in (pairs, hashes):
+                    _, once = np.unique((keys ^ text_of.astype(np.uint64)) * _PAIR, return_index=True)
+                    _, sample, back = np.unique(keys[once], return_index=True, return_inverse=True)
+                    bad = np.bincount(back, own[text_of[once]], len(sample)).astype(np.int64)
+                    good, chosen = np.bincount(back, minlength=len(sample)) - bad, once[sample]
+                    context = pa.array(before[chosen].view(np.int64)) if keys is pairs else pa.nulls(len(chosen), pa.int64())
+                    spelled = pa.nulls(len(chosen), pa.string()) if keys is pairs else _strings(words, chosen)
+                    columns = [context, pa.array(hashes[chosen].view(np.int64)), spelled, pa.array(bad), pa.array(good)]
+                    yield pa.RecordBatch.from_arrays(columns, ["context", "key", "word", "toxic", "ordinary"])
 
     counted = docs.select(text, toxic).mapInArrow(count, COUNTS)
-    return counted.groupBy("run", "context", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    return counted.groupBy("context", "key", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _counted(run: bool, context: np.ndarray, key: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> pa.RecordBatch:
-    columns = [np.full(len(key), run), context.view(np.int64), key.view(np.int64), toxic, ordinary]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["run", "context", "key", "toxic", "ordinary"])
+def _strings(words: Words, chosen: np.ndarray) -> pa.Array:
+    sizes = words.ends[chosen] - words.starts[chosen]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    data = words.data[np.arange(int(offsets[-1])) + np.repeat(words.starts[chosen] - offsets[:-1], sizes)]
+    return pa.Array.from_buffers(pa.string(), len(chosen), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def run_counts(words: DataFrame) -> DataFrame:
+    """For each run, the texts of both classes that use its words, and how many different words have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch[0])
+            spelled = Words(np.append(data, np.zeros(8, dtype=np.uint8)), offsets[:-1], offsets[1:], np.arange(len(offsets)))
+            runs, first = _runs(spelled, np.arange(batch.num_rows))
+            sizes = np.diff(np.append(first, len(runs)))
+            keys, back = np.unique(runs.view(np.int64), return_inverse=True)
+            sums = [np.bincount(back, np.repeat(column.to_numpy(), sizes), len(keys)).astype(np.int64) for column in batch.columns[1:]]
+            columns = [pa.array(x) for x in (keys, *sums, np.bincount(back, minlength=len(keys)))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "toxic", "ordinary", "contexts"])
+
+    counted = words.select("word", "toxic", "ordinary").mapInArrow(count, "key bigint, toxic bigint, ordinary bigint, contexts bigint")
+    return counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "contexts")))
 
 
 def _looked_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -136,7 +153,8 @@ class Shares:
         totals = np.maximum(counts.sum(axis=0), 1)
         self.own = np.vstack([np.maximum(counts - CLASS_DISCOUNT, 0), np.zeros(2)]) / totals
         saved = 1 - self.own.sum(axis=0)
-        self.shared = self.continued[:, None] * saved
+        self.shared = (self.continued[:, None] * saved).astype(np.float32)
+        self.own = self.own.astype(np.float32)
 
     def ratios(self, at: np.ndarray, spelled: np.ndarray | float = 0.0) -> np.ndarray:
         """log of how much likelier a key is in toxic text; ``spelled`` is what its backoff share adds."""
@@ -149,12 +167,12 @@ class ToxicityModel:
 
     def __init__(self, counts: DataFrame):
         sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
-        grouped = counts.groupBy("run", "key").agg(*sums, F.count("*").alias("contexts"))
-        self.words = Shares(grouped.where("not run").drop("run").toArrow())
-        self.runs = Shares(grouped.where("run").drop("run").toArrow())
+        following = counts.where("word is null")
+        self.words = Shares(following.groupBy("key").agg(*sums, F.count("*").alias("contexts")).toArrow())
+        self.runs = Shares(run_counts(counts.where("word is not null")).toArrow())
         self.slope, self.offset = 1.0, 0.0
         kinds = [F.count("*").alias("all"), *(F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary"))]
-        before = counts.where("not run").groupBy("context").agg(*sums, *kinds).orderBy("context").toArrow()
+        before = following.groupBy("context").agg(*sums, *kinds).orderBy("context").toArrow()
         self.before = before["context"].to_numpy()
         followed = np.column_stack([before["toxic"].to_numpy(), before["ordinary"].to_numpy()]).astype(float)
         # Counts are discounted in full where they are 1 or more, so a class saves this share of what follows a word.
@@ -174,7 +192,7 @@ class ToxicityModel:
                 pairs = _pair_keys(context.view(np.uint64), key.view(np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.log(given[:, 0] / given[:, 1]).astype(np.float32))], ["pair", "ratio"])
 
-        pairs = counts.where("not run").select("context", "key", "toxic", "ordinary").mapInArrow(pair_ratios, "pair bigint, ratio float").toArrow()
+        pairs = following.select("context", "key", "toxic", "ordinary").mapInArrow(pair_ratios, "pair bigint, ratio float").toArrow()
         order = np.argsort(pairs["pair"].to_numpy())
         self.pairs, self.pair_ratios = pairs["pair"].to_numpy()[order], np.append(pairs["ratio"].to_numpy()[order], np.float32(0))
 
@@ -236,6 +254,7 @@ def train_toxicity_model(
     texts = texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min(F.struct("toxic", "text")).alias("d")).select("digest", "d.*")
     held = fold(F.col("digest"), 5) == 0
     model = ToxicityModel(stored(pair_counts(texts.where(~held), "text", "toxic")))
+    model.sent = docs.sparkSession.sparkContext.broadcast(model)
     rest = texts.where(held).select("toxic", _passages(F.col("text"), model).alias("passage")).toPandas()
     if model.words.own.any(axis=0).all() and rest["toxic"].nunique() == 2:
         model.fit_probability(rest["passage"].to_numpy(), rest["toxic"].to_numpy())
@@ -245,9 +264,11 @@ def train_toxicity_model(
 
 
 def _passages(text: Column, model: ToxicityModel) -> Column:
+    sent = model.sent
+
     @F.arrow_udf("double")
     def strongest(texts: pa.Array) -> pa.Array:
-        return pa.array(model.strongest_passages(texts))
+        return pa.array(sent.value.strongest_passages(texts))
 
     return strongest(text)
 
