@@ -167,18 +167,18 @@ class HiddenMarkovModel:
             now = (forward[t - 1] @ self.move if t else self.start) * emit[:, t]
             scale[t] = now.sum(axis=1)
             forward[t] = now / scale[t][:, None]
-        moves, emitted = np.zeros((states, states)), np.zeros((states, len(self.emit)))
+        moves = np.zeros((states, states))
         after = np.ones((rows, states))
         for t in range(length - 1, -1, -1):
-            own = forward[t] * after * present[:, t, None]
-            for state in range(states):
-                emitted[state] += np.bincount(np.maximum(sequences[:, t], 0), weights=own[:, state], minlength=len(self.emit))
+            forward[t] *= after * present[:, t, None]
             if t:
                 ahead = emit[:, t] * after / scale[t][:, None]
                 moves += self.move * (forward[t - 1].T @ (ahead * present[:, t, None]))
                 after = ahead @ self.move.T
             else:
-                started = own.sum(axis=0)
+                started = forward[0].sum(axis=0)
+        symbols = np.maximum(sequences.T, 0).ravel()
+        emitted = np.stack([np.bincount(symbols, forward[:, :, state].ravel(), len(self.emit)) for state in range(states)])
         return started, moves, emitted
 
     def updated(self, started: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> HiddenMarkovModel:
@@ -223,24 +223,17 @@ def _baum_welch(model: HiddenMarkovModel, encoded: DataFrame) -> HiddenMarkovMod
     return model.updated(started, moves.reshape(states, states), emitted.reshape(states, symbols))
 
 
-def _first_guess(encoded: DataFrame, total: int, symbols: int, states: int, about: int, rounds: int) -> HiddenMarkovModel:
-    """Start from random states and settle them on about ``about`` texts, before training reads all of them."""
+def _random_states(symbols: int, states: int) -> HiddenMarkovModel:
+    """Seeded random states that tend to stay, from which training starts."""
     random = np.random.default_rng(0)
     move = np.full((states, states), 0.1 / max(1, states - 1))
     np.fill_diagonal(move, 0.9)
     emit = random.gamma(1.0, size=(symbols, states)) + 0.1
-    model = HiddenMarkovModel(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
-    share = min(1.0, about / max(1, total))
-    chosen = encoded.where(F.pmod(F.xxhash64("symbols"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    short = chosen.select(F.slice("symbols", 1, 4 * TRAIN_TOKENS).alias("symbols")).toArrow().combine_chunks()
-    for _ in range(rounds if short.num_rows else 0):
-        counts = [model.expected_counts(sequences) for sequences in _sequences(iter(short.to_batches()))]
-        model = model.updated(*(sum(x) for x in zip(*counts)))
-    return model
+    return HiddenMarkovModel(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text", states: int = 8, rounds: int = 3, guess_texts: int = 1500
+    docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text", states: int = 8, rounds: int = 23
 ) -> DataFrame:
     """Train on the rows where ``training`` is true and score every text.
 
@@ -255,8 +248,8 @@ def score_texts(
     single-word counts) and ``score`` (log10 probability by the model). Null
     texts count as empty, which is one end token. A null ``training`` is false.
 
-    The start values come from about ``guess_texts`` texts. The ``rounds`` of
-    Baum-Welch training and all counts then cover every training text.
+    Training starts from seeded random states. All ``rounds`` of Baum-Welch
+    training and all counts cover every training text as a whole.
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     counts = stored(token_counts(rows.where("training"), "text"))
@@ -269,7 +262,7 @@ def score_texts(
     encoded = rows.select("id", "training", F.xxhash64("id", "text").alias("row"), encode(F.col("text")).alias("e"))
     encoded = stored(encoded.select("id", "training", "row", "e.*"))
     trained = encoded.where("training").select("symbols")
-    model = _first_guess(trained, trained.count(), vocabulary.size, states, guess_texts, 20)
+    model = _random_states(vocabulary.size, states)
     for _ in range(rounds):
         model = _baum_welch(model, trained)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwise.llm import hmm
 from cartwise.llm.chat import escape, format_reply_trees, read_loss_text, read_turns, unescape
 from cartwise.llm.hmm import HiddenMarkovModel, score_texts
 from cartwise.llm.mixing import capped_shares, mix_sources, route
@@ -130,6 +131,14 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert nothing.select(quality_score(F.col("text"), train_quality_model(nothing, known))).count() == 0
 
 
+def test_every_training_round_reads_all_texts(spark, monkeypatch):
+    read, one_round = [], hmm._baum_welch
+    monkeypatch.setattr(hmm, "_baum_welch", lambda model, texts: read.append(texts.count()) or one_round(model, texts))
+    docs = spark.createDataFrame([(i, f"word{i % 7} " * 5) for i in range(40)], "doc_id bigint, text string")
+    score_texts(docs, F.col("doc_id") < 30)
+    assert read == [30] * 23
+
+
 @pytest.mark.parametrize("kind", ["joined", "unspaced", "pair"])
 def test_toxic_parts_count_wherever_they_stand(spark, kind):
     # Made up: "grumble" late in joined words, two characters late in unspaced text, or two harmless words side by side stand for toxic ones.
