@@ -21,6 +21,56 @@ NOTICES = {
     "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 
+#: Names by which one-line notices call a license.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License", "GNU AGPL v3", "AGPL-3.0 license", "AGPLv3 license"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0 license"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0", "a Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 license", "Creative Commons Zero"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v. 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL v2", "GPL-2.0 license", "GPLv2 license"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPL-3.0 license", "GPLv3 license"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL"],
+    "MIT": ["MIT License", "terms of the MIT license"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense license"],
+    "Zlib": ["zlib license"],
+}
+
+#: How one-line notices begin.
+OPENINGS = ["licensed under the", "released under the", "distributed under the", "available under the", "published under the", "provided under the"]
+
+#: Openings of license texts and notices that files carry, besides those in ``NOTICES``.
+PASSAGES = [
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
+    ("LGPL", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("EPL-2.0", 'The accompanying program is provided under the terms of this Eclipse Public License ("Agreement")'),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal Statement of Purpose"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages"),
+]
+
 SHINGLE = 5
 
 #: Shingles in a window of text, and words from one window to the next.
@@ -36,6 +86,13 @@ BLOCK = 200
 LICENSES = "array<struct<license:string,contained:double>>"
 
 
+def common_notices() -> list[tuple[str, str]]:
+    """All known wordings, each with its license. Names alone are too short to count."""
+    lines = [(license, f"{opening} {name}") for license, names in NAMES.items() for name in names for opening in OPENINGS]
+    bare = [(license, f"{opening[:-4]} {name}") for license, names in NAMES.items() if license.startswith("CC") for name in names for opening in OPENINGS]
+    return [*NOTICES.items(), *PASSAGES, *lines, *bare]
+
+
 def shingles(text: Column) -> Column:
     """Hashes of every five consecutive words; A-Z count as a-z, other ASCII characters than letters and digits separate."""
     words = F.filter(F.split(F.lower(text), r"[\x00-/:-`{-\x7F]+"), lambda word: word != "")
@@ -65,7 +122,7 @@ def band_keys(hashes: Column, step: int) -> Column:
     return _once(hashes, keys)
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, text: str = "text", least: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text: str = "text", least: float = 0.8) -> DataFrame:
     """Add ``licenses``: the notices each document contains, with the share of their shingles found.
 
     A notice counts if the document has ``least`` of its different five-word
@@ -75,23 +132,33 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, text: str
 
     MinHash bands over overlapping windows of six words choose which notices to
     compare. Notices are cut into all their windows, so that an unchanged
-    passage always has a window in common with its notice.
+    passage always has a window in common with its notice. Notices of one or
+    two shingles are looked up by these.
+
+    Without ``notices`` those of common licenses are used. A license with
+    several wordings is listed once, with the one found best.
     """
     spark = docs.sparkSession
-    given = spark.createDataFrame(sorted(notices.items()), "license string, notice string")
+    given = spark.createDataFrame(sorted(set(common_notices() if notices is None else notices.items())), "license string, notice string")
     templates = given.select("license", shingles(F.col("notice")).alias("s")).select(
-        "license", F.array_distinct("s").alias("s"), F.array_distinct(band_keys(F.col("s"), 1)).alias("keys")
+        "license", F.array_distinct("s").alias("s"), F.when(F.size("s") > WINDOW, F.array_distinct(band_keys(F.col("s"), 1))).otherwise(F.col("s")).alias("keys")
     ).collect()
     blocks = [templates[at : at + BLOCK] for at in range(0, len(templates), BLOCK)]
 
     def compared(hashes: Column) -> Column:
-        return _once(_known(band_keys(hashes, WINDOW), templates), lambda keys: F.when(
-            F.size(keys) > 0, F.concat(*(_licenses(hashes, keys, block, least) for block in blocks))
+        return _once(_known(F.concat(hashes, band_keys(hashes, WINDOW)), templates), lambda keys: F.when(
+            F.size(keys) > 0, _once(F.concat(*(_licenses(hashes, keys, block, least) for block in blocks)), _best)
         ).otherwise(F.array().cast(LICENSES)))
 
     return docs.withColumn("licenses", _once(shingles(F.coalesce(F.col(text), F.lit(""))), compared))
 
 
+def _best(found: Column) -> Column:
+    """Each license once, with its highest share."""
+    names = F.array_distinct(F.transform(found, lambda x: x.license))
+    return F.transform(names, lambda name: F.array_max(F.filter(found, lambda x: x.license == name)))
+
+
 def _known(keys: Column, templates: list) -> Column:
     every = sorted({key for template in templates for key in template["keys"]})
     return F.filter(keys, lambda key: key.isin(every))

@@ -112,6 +112,16 @@ def test_licenses_need_most_of_a_notice(spark):
     assert [[x.license for x in r.licenses] for r in sorted(found)] == [["N"], ["N"], [], [], [], []]
 
 
+def test_usual_notices_of_common_licenses(spark):
+    texts = {
+        "Licensed under the MIT License.": "MIT", "distributed under the GNU Affero General Public License": "AGPL-3.0",
+        "released under the ISC license": "ISC", "available under the Eclipse Public License 2.0": "EPL-2.0", "GPL: licensed under the GNU GPL v2": "GPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "published under CC0 1.0 by us": "CC0-1.0",
+    }
+    found = find_licenses(_docs(spark, [f"some words {text} and more words" for text in texts])).collect()
+    assert [[x.license for x in r.licenses] for r in sorted(found)] == [[license] for license in texts.values()]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
