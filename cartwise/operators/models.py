@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_even
-from cartwise.operators.neighbours import MAX_TRAIN, knn_regression
+from cartwise.operators.neighbours import knn_regression
 
 
 def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
@@ -58,14 +58,14 @@ def forest_forecast(
     return _held_out_days(model, data.where(F.col("is_test")), "forest")
 
 
-def knn_forecast(table: DataFrame, features: list[str], k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
+def knn_forecast(table: DataFrame, features: list[str], k: int = 7, approximate: bool = False) -> DataFrame:
     """Mean label of the k nearest training customers on scaled features, rounded."""
     data = _assemble(table, features).withColumn("features", vector_to_array("features"))
     train = data.where(~F.col("is_test")).select(F.col("customer").alias("tid"), "features", "label")
     test = data.where(F.col("is_test"))
-    days = knn_regression(train, test.select(F.col("customer").alias("qid"), "features"), k, max_train)
+    days = knn_regression(train, test.select(F.col("customer").alias("qid"), "features"), k, approximate=approximate)
     return test.join(days, test["customer"] == days["qid"]).select(
-        F.lit("knn" if max_train >= MAX_TRAIN else "approx_knn").alias("model"),
+        F.lit("approx_knn" if approximate else "knn").alias("model"),
         "customer",
         F.col("label").cast("int").alias("label"),
         "raw_day",

@@ -3,6 +3,9 @@
 The training rows are sent to every task, which compares them with its
 queries in blocks. Work therefore grows with the number of queries only.
 Above ``max_train`` rows the model is fitted on a seeded sample of that size.
+
+The approximate search keeps every training row. It puts them into cells around
+sampled centres and compares each query with the rows of its nearest cells only.
 """
 
 from __future__ import annotations
@@ -11,17 +14,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_even
+from cartwise.sources.sinks import fresh_output_dir, write_table
 
 #: Training rows that an exact search compares with; 28 features take about 45 MB.
 MAX_TRAIN = 200_000
 
-#: Training rows of the approximate search.
+#: Training rows up to which the approximate search compares all; beyond, rows that choose its cells.
 APPROX_TRAIN = 20_000
 
+#: Training rows in a cell on average, and at most about as many in a task.
+CELL_ROWS = 2000
+
+#: Share of true neighbours that the visited cells must hold among the sampled rows.
+CELL_RECALL = 0.97
+
 
 def _training_rows(train: DataFrame, max_train: int) -> pd.DataFrame:
     """All training rows, or about ``max_train`` chosen by a hash of their id, in the order of their ids."""
@@ -32,6 +43,33 @@ def _training_rows(train: DataFrame, max_train: int) -> pd.DataFrame:
     return rows.toPandas().sort_values("tid", ignore_index=True)
 
 
+def _points(rows: pd.DataFrame) -> np.ndarray:
+    return np.array(rows["features"].tolist(), dtype=float).reshape(len(rows), -1)
+
+
+def _squares(wanted: np.ndarray, points: np.ndarray) -> np.ndarray:
+    squares = np.zeros((len(wanted), len(points)))
+    for feature in range(points.shape[1]):
+        squares += (wanted[:, feature, None] - points[:, feature]) ** 2
+    return squares
+
+
+def _nearest(known: pd.DataFrame, batch: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The k nearest of the known rows, which are in the order of their ids, for each query of a batch."""
+    ids, labels, points = known["tid"].to_numpy(dtype=object), known["label"].to_numpy(dtype=float), _points(known)
+    step = max(1, (1 << 22) // max(1, len(points)))
+    for at in range(0, len(batch) if len(points) else 0, step):
+        part = batch.iloc[at : at + step]
+        squares = _squares(_points(part), points)
+        last = np.partition(squares, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1]
+        query, found = np.nonzero(squares <= last[:, None])
+        order = np.lexsort((found, squares[query, found], query))
+        query, found = query[order], found[order]
+        nearest = np.arange(len(query)) - np.searchsorted(query, query) < k
+        query, found = query[nearest], found[nearest]
+        yield pd.DataFrame({"qid": part["qid"].to_numpy()[query], "tid": ids[found], "dist": np.sqrt(squares[query, found]), "label": labels[found]})
+
+
 def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
     """The k nearest training rows of each query: (qid, tid, dist, label).
 
@@ -40,32 +78,79 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 7, max_tra
     training id.
     """
     known = _training_rows(train, max_train)
-    ids, labels = known["tid"].to_numpy(dtype=object), known["label"].to_numpy(dtype=float)
-    points = np.array(known["features"].tolist(), dtype=float).reshape(len(known), -1)
-    step = max(1, (1 << 22) // max(1, len(points)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch) if len(points) else 0, step):
-                part = batch.iloc[at : at + step]
-                wanted = np.array(part["features"].tolist(), dtype=float)
-                squares = np.zeros((len(part), len(points)))
-                for feature in range(points.shape[1]):
-                    squares += (wanted[:, feature, None] - points[:, feature]) ** 2
-                last = np.partition(squares, min(k, len(points)) - 1, axis=1)[:, min(k, len(points)) - 1]
-                query, found = np.nonzero(squares <= last[:, None])
-                order = np.lexsort((found, squares[query, found], query))
-                query, found = query[order], found[order]
-                nearest = np.arange(len(query)) - np.searchsorted(query, query) < k
-                query, found = query[nearest], found[nearest]
-                yield pd.DataFrame({
-                    "qid": part["qid"].to_numpy()[query], "tid": ids[found], "dist": np.sqrt(squares[query, found]), "label": labels[found]
-                })
+            yield from _nearest(known, batch, k)
 
     return queries.select(F.col("qid").cast("string"), "features").mapInPandas(search, "qid string, tid string, dist double, label double")
 
 
-def knn_regression(train: DataFrame, queries: DataFrame, k: int = 7, max_train: int = MAX_TRAIN) -> DataFrame:
+def _cells(sample: pd.DataFrame, cells: int, k: int) -> tuple[np.ndarray, int]:
+    """Centres of the cells, and how many of them a query visits to find ``CELL_RECALL`` of its neighbours.
+
+    Neighbours within a sample lie further apart than among all rows, so the number of visits is on the safe side.
+    """
+    points, random = _points(sample), np.random.default_rng(0)
+    centres = points[random.choice(len(points), min(cells, len(points)), replace=False)]
+    tried = points[random.choice(len(points), min(500, len(points)), replace=False)]
+    own = np.concatenate([_squares(points[at : at + 1000], centres).argmin(axis=1) for at in range(0, len(points), 1000)])
+    near = np.argsort(_squares(tried, points), axis=1, kind="stable")[:, 1 : k + 1]
+    ranks = np.argsort(np.argsort(_squares(tried, centres), axis=1, kind="stable"), axis=1)
+    visits = np.sort(np.take_along_axis(ranks, own[near], axis=1).ravel())
+    return centres, int(visits[min(len(visits) - 1, int(CELL_RECALL * len(visits)))]) + 1
+
+
+def approximate_neighbours(train: DataFrame, queries: DataFrame, k: int = 7, sample_rows: int = APPROX_TRAIN, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """As :func:`nearest_neighbours`, with nine of ten true neighbours or more, out of any number of training rows.
+
+    Up to ``sample_rows`` training rows the result is exact.
+    """
+    total = train.count()
+    if total <= sample_rows:
+        return nearest_neighbours(train, queries, k, sample_rows)
+    centres, visits = _cells(_training_rows(train, sample_rows), min(-(-total // cell_rows), sample_rows // 10), k)
+
+    def nearest_cells(count: int):
+        @F.pandas_udf("array<int>")
+        def cells(features: pd.Series) -> pd.Series:
+            found = []
+            for at in range(0, len(features), 1000):
+                squares = _squares(np.array(features.iloc[at : at + 1000].tolist(), dtype=float), centres)
+                found.extend(np.argsort(squares, axis=1, kind="stable")[:, :count].astype(np.int32))
+            return pd.Series(found)
+
+        return cells(F.col("features"))
+
+    # Of equal rows only the k smallest ids can be among the nearest.
+    alike = Window.partitionBy("features").orderBy("tid")
+    rows = train.select(F.col("tid").cast("string"), "features", F.col("label").cast("double"))
+    rows = rows.withColumn("same", F.row_number().over(alike)).where(F.col("same") <= k).drop("same")
+    rows = rows.withColumn("cell", nearest_cells(1)[0])
+    rows = write_table(rows, fresh_output_dir(train.sparkSession, "neighbour_cells"))
+    parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_rows)).cast("int").alias("parts"))
+    rows = rows.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("tid"), "parts").cast("int"))
+    asked = queries.select(F.col("qid").cast("string"), "features").withColumn("cell", F.explode(nearest_cells(visits)))
+    asked = asked.join(F.broadcast(parts), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    place = [F.col("cell").alias("cell"), F.col("part").alias("part")]
+    rows, asked = rows.select("tid", "features", "label", *place), asked.select("qid", "features", *place)
+
+    def search(known: pa.Table, batch: pa.Table) -> pa.Table:
+        rows = known.to_pandas().sort_values("tid", ignore_index=True)
+        found = [[part[name].tolist() for name in schema.names] for part in _nearest(rows, batch.to_pandas(), k)]
+        columns = [[value for part in found for value in part[at]] for at in range(len(schema))]
+        return pa.Table.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+
+    schema = pa.schema([("qid", pa.string()), ("tid", pa.string()), ("dist", pa.float64()), ("label", pa.float64())])
+    pairs = rows.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part"))
+    found = pairs.applyInArrow(search, "qid string, tid string, dist double, label double")
+    best = Window.partitionBy("qid").orderBy("dist", "tid")
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
+
+
+def knn_regression(train: DataFrame, queries: DataFrame, k: int = 7, max_train: int = MAX_TRAIN, approximate: bool = False) -> DataFrame:
     """Mean label of the k nearest training rows, and the same rounded half to even: (qid, raw_day, predicted_day)."""
-    near = nearest_neighbours(train, queries, k, max_train).groupBy("qid").agg(F.avg("label").alias("raw_day"))
+    found = approximate_neighbours(train, queries, k) if approximate else nearest_neighbours(train, queries, k, max_train)
+    near = found.groupBy("qid").agg(F.avg("label").alias("raw_day"))
     return near.withColumn("predicted_day", round_half_even("raw_day").cast("int"))

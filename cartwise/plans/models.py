@@ -15,7 +15,6 @@ from cartwise.operators import evaluation as E
 from cartwise.operators import features as FT
 from cartwise.operators import models as M
 from cartwise.operators import seasons as S
-from cartwise.operators.neighbours import APPROX_TRAIN
 from cartwise.plans import seasonal as seasonal_jobs
 from cartwise.sources import sinks
 from cartwise.sources.tables import distinct_roster, read_lines, read_next_purchases, read_seasons, read_table
@@ -104,8 +103,8 @@ def knn_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_knn_next_day_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As the seven-nearest model, compared with a smaller sample of training customers where there are many."""
-    return M.knn_forecast(*_scaled(spark, tables_dir), 7, APPROX_TRAIN)
+    """As the seven-nearest model, from an index of all training customers where there are many."""
+    return M.knn_forecast(*_scaled(spark, tables_dir), 7, approximate=True)
 
 
 def _all_models(spark: SparkSession, tables_dir: str) -> DataFrame:

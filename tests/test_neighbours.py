@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwise.operators.neighbours import knn_regression, nearest_neighbours
+from cartwise.operators.neighbours import approximate_neighbours, knn_regression, nearest_neighbours
 
 
 def _data(spark, n_train=700, n_query=60, dims=4, seed=3):
@@ -61,3 +61,11 @@ def test_approximate_mode_returns_k_each(spark):
     assert counts.where(F.col("count") != 7).count() == 0
     assert counts.count() == 60
 
+
+def test_index_finds_nine_of_ten_true_neighbours(spark):
+    train, _, queries, tdf, qdf = _data(spark, n_train=6000, n_query=200, dims=8)
+    want, got = _brute(train, queries, 7), {}
+    for r in approximate_neighbours(tdf, qdf, 7, sample_rows=600, cell_rows=100).collect():
+        got.setdefault(r.qid, set()).add(r.tid)
+    assert all(len(found) == 7 for found in got.values())
+    assert sum(len(want[q] & got[q]) for q in want) >= 0.9 * 7 * len(want)
