@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.chat import format_reply_trees, read_loss_text, read_turns, reply_chains
+from cartwise.llm.credentials import RANDOM, find_secrets, random_strings, train_secret_model
 from cartwise.llm.decontamination import find_benchmark_overlap
 from cartwise.llm.hmm import score_texts
+from cartwise.llm.infilling import fill_in_middle, read_parts, restore
 from cartwise.llm.labelled import fold
 from cartwise.llm.licenses import find_licenses
 from cartwise.llm.mixing import mix_sources
@@ -116,3 +118,31 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _table(spark, tables_dir, "documents").select("doc_id", "text"), fold(F.col("doc_id"), 5) == 1
     scored = score_texts(docs, ~held_out)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the places of secrets: how many each rule finds, a digest of those, and all places as text."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_secret_model(docs, random_strings(docs, "doc_id"))
+    found = docs.select("doc_id", find_secrets(F.col("text"), model).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_rule = joined(F.filter("found", lambda s: s.kind != RANDOM))
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(by_rule, 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
+    )
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how it is cut for fill-in-the-middle training, and digests of the example and of the text read back from it."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "fim.*")
+    read = made.withColumn("parts", read_parts(F.col("output"), F.col("form")))
+    return read.select(
+        "doc_id", "n", "form", F.length("parts.prefix").cast("bigint").alias("prefix_chars"), F.length("parts.middle").cast("bigint").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restore(F.col("output"), F.col("parts")), 256).alias("restored_sha256"),
+    )
