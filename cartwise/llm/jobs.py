@@ -13,6 +13,7 @@ from cartwise.llm.infilling import fill_in_middle, read_parts, restore
 from cartwise.llm.labelled import fold
 from cartwise.llm.licenses import find_licenses
 from cartwise.llm.mixing import mix_sources
+from cartwise.llm.prefixes import conversation_prefixes, id_digests
 from cartwise.llm.quality import quality_score, train_quality_model
 from cartwise.llm.simhash import near_duplicate_groups
 from cartwise.llm.substrings import remove_repeated_passages
@@ -94,6 +95,19 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     )
 
 
+def prefix_nodes(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have in common, with who shares it and what reading it once saves.
+
+    ``messages`` has the columns ``conversation``, ``turn``, ``role`` and
+    ``text``; ``conversations`` lists all ids in ``conversation``.
+    """
+    trie = conversation_prefixes(messages, conversations)
+    return trie.nodes.join(id_digests(trie.ends), "node", "left").select(
+        F.col("conversation").alias("conv_id"), "depth", F.col("parent_conversation").alias("parent_conv_id"), F.col("n_conversations").alias("n_convs"),
+        "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def _scored(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
