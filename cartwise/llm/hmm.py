@@ -25,8 +25,8 @@ KNOWN_SHARE = 1 / (1 << 19)
 #: Rarer words are symbols by their last letters.
 CLASSES = 1024
 
-#: Tokens after which training starts a sequence anew; scoring reads texts as a whole.
-TRAIN_TOKENS = 128
+#: Tokens that a training task reads side by side, about 100 MB; a longer text is read on its own.
+BLOCK_TOKENS = 1 << 20
 
 _CLASS_SHIFT = np.uint64(53)
 
@@ -112,7 +112,7 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
         symbols[keys == END] = CLASSES
         by_class = symbols < 0
         symbols[by_class] = keys[by_class] >> int(_CLASS_SHIFT)
-        logs = np.zeros(len(keys))
+        logs = np.where(known | (keys != END), 0, np.log10(0.5))  # without training texts even the end is unknown
         logs[known] = np.log10(vocabulary.counts[at[known]] + 0.5)
         scale = np.where(by_class, vocabulary.class_scale[np.minimum(symbols, CLASSES - 1)], 0)
         rare = np.flatnonzero(~known & (keys != END))
@@ -156,30 +156,38 @@ class HiddenMarkovModel:
             result[order[:live]] += np.log10(scale)
         return result
 
-    def expected_counts(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often the states start, follow each other and emit each symbol in sequences of one length (-1: none)."""
-        rows, length = sequences.shape
-        states = len(self.start)
-        present = sequences >= 0
-        emit = np.where(present[:, :, None], self.emit[sequences], 1.0)
-        forward, scale = np.empty((length, rows, states)), np.empty((length, rows))
-        for t in range(length):
-            now = (forward[t - 1] @ self.move if t else self.start) * emit[:, t]
-            scale[t] = now.sum(axis=1)
-            forward[t] = now / scale[t][:, None]
-        moves = np.zeros((states, states))
-        after = np.ones((rows, states))
-        for t in range(length - 1, -1, -1):
-            forward[t] *= after * present[:, t, None]
-            if t:
-                ahead = emit[:, t] * after / scale[t][:, None]
-                moves += self.move * (forward[t - 1].T @ (ahead * present[:, t, None]))
-                after = ahead @ self.move.T
-            else:
-                started = forward[0].sum(axis=0)
-        symbols = np.maximum(sequences.T, 0).ravel()
-        emitted = np.stack([np.bincount(symbols, forward[:, :, state].ravel(), len(self.emit)) for state in range(states)])
-        return started, moves, emitted
+    def expected_counts(self, symbols: np.ndarray, sizes: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the states start and follow each other in some sequences; symbol counts are added to ``emitted``.
+
+        ``sizes`` are the lengths of the sequences, longest first. ``symbols``
+        has the first symbol of each, then the second of each that has one, and
+        so on. All sequences are read side by side, forwards and backwards.
+        """
+        states, live = len(self.start), -np.searchsorted(np.sort(sizes), np.arange(1, int(sizes.max(initial=0)) + 1)) + len(sizes)
+        bounds = [0, *np.cumsum(live).tolist()]
+        move, back = self.move.astype(np.float32), self.move.T.astype(np.float32).copy()
+        emit, state, scale = (np.empty((n, len(symbols)), dtype=np.float32) for n in (states, states, 1))
+        for row, shares in enumerate(self.emit.T.astype(np.float32)):
+            np.take(shares, symbols, out=emit[row], mode="clip")
+        now = None
+        for begin, end in zip(bounds, bounds[1:]):
+            ahead = self.start.astype(np.float32)[:, None] if now is None else back @ now[:, : end - begin]
+            ahead = ahead * emit[:, begin:end]
+            now = np.divide(ahead, np.add.reduce(ahead, axis=0, out=scale[0, begin:end]), out=state[:, begin:end])
+        emit /= scale
+        moves, after = np.zeros((states, states)), np.ones((states, 0), dtype=np.float32)
+        for step in range(len(live) - 1, -1, -1):
+            begin, end = bounds[step], bounds[step + 1]
+            # Sequences that end here have nothing after them.
+            state[:, begin : begin + after.shape[1]] *= after
+            if step:
+                emit[:, begin : begin + after.shape[1]] *= after
+                ahead = emit[:, begin:end]
+                moves += state[:, bounds[step - 1] : bounds[step - 1] + end - begin] @ ahead.T
+                after = move @ ahead
+        for row in range(states):
+            emitted[row] += np.bincount(symbols, state[row], emitted.shape[1])
+        return state[:, : len(sizes)].sum(axis=1, dtype=float), self.move * moves
 
     def updated(self, started: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> HiddenMarkovModel:
         """The model that fits expected counts, smoothed by the symbol's overall share."""
@@ -190,37 +198,46 @@ class HiddenMarkovModel:
         )
 
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Cut encoded texts into rows of ``TRAIN_TOKENS`` symbols; -1 fills the last row of a text."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 512):
-            lists = batch[0].slice(at, 512)
-            sizes = np.diff(lists.offsets.to_numpy())
-            rows = -(-sizes // TRAIN_TOKENS)
-            table = np.full((int(rows.sum()), TRAIN_TOKENS), -1, dtype=np.int64)
-            begins = np.repeat((np.cumsum(rows) - rows) * TRAIN_TOKENS, sizes)
-            within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            table.ravel()[begins + within] = lists.flatten().to_numpy()
-            for part in range(0, len(table), 2048):
-                yield table[part : part + 2048]
+def _side_by_side(texts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Put texts of like length together, up to ``BLOCK_TOKENS`` tokens or a single text, as ``expected_counts`` reads them."""
+    offsets = texts.offsets.to_numpy().astype(np.int64)
+    symbols, sizes = texts.flatten().to_numpy(), np.diff(offsets)
+    order = np.argsort(-sizes, kind="stable")
+    first, sizes = offsets[:-1][order] - offsets[0], sizes[order]
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_TOKENS, side="right")))
+        length = sizes[at:stop]
+        live = len(length) - np.searchsorted(length[::-1], np.arange(1, length[0] + 1))
+        step = np.repeat(np.arange(length[0]), live)
+        row = np.arange(len(step)) - np.repeat(np.cumsum(live) - live, live)
+        yield symbols[first[at:stop][row] + step], length
+        at = stop
 
 
 def _baum_welch(model: HiddenMarkovModel, encoded: DataFrame) -> HiddenMarkovModel:
-    """One round of training over all texts. Counts are added up across partitions by state and symbol."""
+    """One round of training over all texts. Counts are added up across partitions, one row per symbol.
+
+    Rows from ``symbols`` on are those of the first state and of the moves from each state.
+    """
     states, symbols = len(model.start), len(model.emit)
+    names = [f"s{state}" for state in range(states)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(states + states * states + states * symbols)
-        for sequences in _sequences(batches):
-            totals += np.concatenate([x.ravel() for x in model.expected_counts(sequences)])
-        slots = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(totals[slots])], ["slot", "n"])
+        totals, others = np.zeros((states, symbols)), np.zeros((states + 1, states))
+        for batch in batches:
+            for block, sizes in _side_by_side(batch[0]):
+                started, moves = model.expected_counts(block, sizes, totals)
+                others += np.vstack([started, moves])
+        totals = np.hstack([totals, others.T])
+        rows = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows]) for total in totals)], ["row", *names])
 
-    rows = encoded.mapInArrow(count, "slot bigint, n double").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(states + states * states + states * symbols)
-    totals[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    started, moves, emitted = np.split(totals, [states, states + states * states])
-    return model.updated(started, moves.reshape(states, states), emitted.reshape(states, symbols))
+    schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
+    found = encoded.mapInArrow(count, schema).groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    totals = np.zeros((states, symbols + states + 1))
+    totals[:, found["row"].to_numpy()] = [found[name].to_numpy() for name in names]
+    return model.updated(totals[:, symbols], totals[:, symbols + 1 :].T, totals[:, :symbols])
 
 
 def _random_states(symbols: int, states: int) -> HiddenMarkovModel:
@@ -247,6 +264,7 @@ def score_texts(
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     single-word counts) and ``score`` (log10 probability by the model). Null
     texts count as empty, which is one end token. A null ``training`` is false.
+    Repeated rows each get a row. Without training rows every token is unknown.
 
     Training starts from seeded random states. All ``rounds`` of Baum-Welch
     training and all counts cover every training text as a whole.

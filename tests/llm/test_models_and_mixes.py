@@ -1,12 +1,17 @@
 """Scores, searches, mixes and conversations on small made-up rows."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.llm import hmm
+from cartwise.llm import hmm, jobs
 from cartwise.llm.chat import escape, format_reply_trees, read_loss_text, read_turns, unescape
 from cartwise.llm.hmm import HiddenMarkovModel, score_texts
 from cartwise.llm.mixing import capped_shares, mix_sources, route
@@ -86,6 +91,54 @@ def test_forward_recursion_sums_over_all_paths():
     assert model.log_likelihood(np.array([1, 0, 2, 1]), np.array([0, 1, 4]))[1] == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_of_whole_texts_equal_plain_sums(monkeypatch):
+    monkeypatch.setattr(hmm, "BLOCK_TOKENS", 40)
+    rng = np.random.default_rng(4)
+    start, move, emit = (rng.dirichlet(np.ones(n), size) for n, size in ((3, None), (3, 3), (5, 3)))
+    model = HiddenMarkovModel(start, move, emit.T.copy())
+    texts = [rng.integers(0, 5, size).tolist() for size in [1, 1, 2, 7, 300, 9, 33, 2]]
+    started, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((3, 5))
+    for text in texts:
+        ahead = [start * emit[:, text[0]]]
+        for symbol in text[1:]:
+            ahead.append(ahead[-1] @ move * emit[:, symbol])
+            ahead[-1] /= ahead[-1].sum()
+        after = np.ones(3)
+        for at in range(len(text) - 1, -1, -1):
+            both = ahead[at] * after
+            emitted[:, text[at]] += both / both.sum()
+            if at:
+                pairs = ahead[at - 1][:, None] * move * (emit[:, text[at]] * after)
+                moves += pairs / pairs.sum()
+                after = move @ (emit[:, text[at]] * after)
+                after /= after.sum()
+            else:
+                started += both / both.sum()
+    found = np.zeros((3, 5))
+    sums = [model.expected_counts(symbols, sizes, found) for symbols, sizes in hmm._side_by_side(pa.array(texts, pa.list_(pa.int32())))]
+    assert len(sums) > 2 and np.allclose(found, emitted, rtol=1e-4)
+    assert np.allclose(sum(s for s, _ in sums), started, rtol=1e-4) and np.allclose(sum(m for _, m in sums), moves, rtol=1e-4)
+
+
+@pytest.mark.parametrize("learn", [True, False])
+def test_base_scores_equal_plain_counts(spark, tmp_path, learn):
+    # Documents 1 and 8 are held out; the empty table of training texts is made by keeping only these.
+    texts = {i: text for i, text in enumerate(["A b\xa0c  a", None, "", " \x0b", "É é a", "b " * 5000, "x", "new word", "a b", "A A"]) }
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
+    texts = {i: text for i, text in texts.items() if learn or i in held}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None] for i, text in texts.items()}
+    counts = Counter(token for i in texts if i not in held for token in tokens[i])
+    total = sum(counts.values())
+    rows = jobs.language_model_scores(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts) and held & set(texts)
+    for row in rows:
+        base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens[row.doc_id])
+        assert (row.held_out, row.n_tokens, row.train_tokens) == (row.doc_id in held, len(tokens[row.doc_id]), total)
+        assert row.n_known == sum(token in counts for token in tokens[row.doc_id]) and row.base_score == pytest.approx(base, abs=1e-6)
+        assert math.isfinite(row.score)
+
+
 def test_training_never_lowers_the_likelihood():
     rng = np.random.default_rng(2)
     sequences = np.where(rng.random((200, 1)) < 0.5, rng.integers(0, 3, (200, 20)), rng.integers(3, 6, (200, 20)))
@@ -94,7 +147,9 @@ def test_training_never_lowers_the_likelihood():
     for _ in range(8):
         score = model.log_likelihood(sequences.ravel(), np.arange(0, sequences.size + 1, 20)).sum()
         assert score > last - 1
-        last, model = score, model.updated(*model.expected_counts(sequences))
+        emitted = np.zeros((2, 6))
+        started, moves = model.expected_counts(sequences.T.ravel(), np.full(200, 20), emitted)
+        last, model = score, model.updated(started, moves, emitted)
     assert last > -sequences.size * np.log10(6)
 
 
