@@ -148,8 +148,9 @@ def mix_sources(
     cut = {tuple(r.pattern): (r.place, r.left, r["size"]) for r in _cutoffs(sizes, plan.select("p", "part")).collect()}
     chosen = [(*row, *cut.get(tuple(row[0]), (None, 0, 1))) for row in rows]
     plan = spark.createDataFrame(chosen, "p array<string>, times bigint, part bigint, source_size bigint, target double, edge bigint, left bigint, tied bigint")
-    ahead = F.struct(F.shiftrightunsigned(place, 52), place) < F.struct(F.shiftrightunsigned("edge", 52), F.col("edge"))
-    once = F.when(ahead, F.col("_size")).when(place == F.col("edge"), F.floor(F.col("_size") * F.col("left") / F.col("tied"))).otherwise(0)
-    mix = F.struct(F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("times") + once).alias("taken"))
-    sized = docs.drop("mix").withColumns({"_size": word_count(F.col(text)), "_pattern": pattern})
-    return sized.join(F.broadcast(plan), F.col("_pattern") == F.col("p")).withColumn("mix", mix).select(*docs.drop("mix").columns, "mix")
+    ahead = F.struct(F.shiftrightunsigned("place", 52), "place") < F.struct(F.shiftrightunsigned("edge", 52), F.col("edge"))
+    once = F.when(ahead, F.col("words")).when(F.col("place") == F.col("edge"), F.floor(F.col("words") * F.col("left") / F.col("tied"))).otherwise(0)
+    mix = F.struct(F.col("words").alias("size"), "source_size", "target", (F.col("words") * F.col("times") + once).alias("taken"))
+    # The documents' own columns stay in a struct, so that none clashes with the plan's.
+    sized = docs.select(F.struct(*docs.drop("mix").columns).alias("doc"), word_count(F.col(text)).alias("words"), pattern.alias("pattern"), place.alias("place"))
+    return sized.join(F.broadcast(plan), F.col("pattern") == F.col("p")).select("doc.*", mix.alias("mix"))

@@ -20,13 +20,16 @@ for _number, _bytes in enumerate(BYTE_KINDS):
     _KIND[list(_bytes)] = _number
 _KINDS = len(BYTE_KINDS) + 1
 
-FEATURES = _KINDS * _KINDS + 3
+#: Bytes in a run, which are six letters or two Chinese characters, and the bits of the hash that tells runs apart.
+RUN, RUN_BITS = 6, 8
+
+FEATURES = _KINDS * _KINDS + 3 + (1 << RUN_BITS)
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """One row per text: square roots of the shares of neighbouring byte kinds, and word statistics.
+    """One row per text: square roots of the shares of neighbouring byte kinds and of hashed runs, and word statistics.
 
-    The statistics are the logarithm of the word count, the share of different
+    The runs tell what a text says in any script, the kinds how it looks. The statistics are the logarithm of the word count, the share of different
     words and the mean word length. Null and empty texts are all zeros.
     """
     return np.concatenate([np.zeros((0, FEATURES), dtype=np.float32), *(_features(piece) for piece in pieces(texts))])
@@ -48,8 +51,11 @@ def _features(texts: pa.Array) -> np.ndarray:
     different = np.bincount(own[np.unique(marked, return_index=True)[1]], minlength=rows)
     length = np.bincount(own, weights=words.ends - words.starts, minlength=rows)
     some = np.maximum(total, 1)
+    inside = np.flatnonzero(np.arange(len(data)) + RUN <= np.repeat(offsets[1:], np.diff(offsets)))
+    hashed = (hash_spans(words.data, inside, inside + RUN) >> np.uint64(64 - RUN_BITS)).astype(np.int64)
+    runs = np.bincount((owner[inside] << RUN_BITS) + hashed, minlength=rows << RUN_BITS).reshape(rows, -1)
     return np.column_stack([
-        np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)), np.log1p(total), different / some, np.minimum(length / some, 50)
+        np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)), np.sqrt(runs / np.maximum(runs.sum(axis=1, keepdims=True), 1)), np.log1p(total), different / some, np.minimum(length / some, 50)
     ]).astype(np.float32)
 
 

@@ -125,6 +125,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
             at += len(piece)
         return pa.concat_arrays(parts) if parts else pa.array([], _CUT_TYPE)
 
+    # Else a filter on the result would cut all texts a second time, in workers of its own.
+    cut = cut.asNondeterministic()
     left, right = docs.drop("cut").alias("docs"), later.alias("later")
     return left.join(right, F.col(f"docs.{id}").eqNullSafe(F.col("later.id")), "left").select(
         "docs.*", cut(F.col(f"docs.{text}"), F.col("later.hashes")).alias("cut")

@@ -129,7 +129,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id: s
     ``query_id``, ``rank`` from 1, ``id`` and ``score`` (bigint); ties go to the
     smaller id. A vector with the id of the query is not compared with it.
     Vectors that are null, lack an id, or hold null or non-finite components
-    take no part. Missing components of shorter vectors count as 0.
+    take no part. Missing components of shorter vectors count as 0. Of queries
+    that share an id, the one with the greatest vector counts.
 
     Each vector is scored in parts. First, tasks gather their best vectors by
     each part score. The k-th best total among them is a cutoff that can't be
@@ -139,7 +140,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id: s
     """
     spark, candidates = vectors.sparkSession, _usable(vectors, id, vector)
     results = None
-    rows = _usable(queries, id, vector).toLocalIterator()
+    rows = _usable(queries, id, vector).groupBy("id").agg(F.max("v").alias("v")).toLocalIterator()
     while True:
         chosen = list(islice(rows, BLOCK_QUERIES))
         if results is not None and not chosen:
