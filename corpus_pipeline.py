@@ -62,7 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages, each written as a table that the next one reads."""
+    """All stages, each written as a table that the next one reads.
+
+    Null texts count as empty, and rows that share an id as documents of their
+    own. The ``mix`` stage takes no words from a text without any, so these go
+    at the latest there. Empty tables give an empty result.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir))
