@@ -260,3 +260,21 @@ def exact_day_accuracy(days: DataFrame, label: str = "label", day: str = "predic
     return days.groupBy(*(by or [])).agg(
         F.count_if(F.col(label) == F.col(day)).alias("hits"), F.count(F.lit(1)).alias("n")
     ).withColumn("accuracy", F.try_divide(F.col("hits").cast("double"), F.col("n")))
+
+
+def forecast_in_force(purchases: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each customer's first purchase with the forecast that was in force then, whatever model made it.
+
+    That is the one uploaded last before the purchase; equal times go by upload
+    and line. ``purchases`` has the time of purchase in ``date``. Without a
+    forecast the columns taken from it are null.
+    """
+    first = purchases.groupBy("customer").agg(F.min("date").alias("purchased_at"))
+    earlier = forecasts.where(F.col("date").isNotNull()).join(first, "customer").where(F.col("uploaded_at") < F.col("purchased_at"))
+    # The greatest row is found before and after the shuffle, so a customer with very many forecasts needs no sort.
+    latest = F.max(F.struct("uploaded_at", "upload_id", "line_no", "model", "date", "billing")).alias("f")
+    found = first.join(earlier.groupBy("customer").agg(latest), "customer", "left")
+    return found.select(
+        "customer", "purchased_at", "f.upload_id", "f.model", F.col("f.date").alias("forecast_date"), F.col("f.billing").alias("forecast_billing"),
+        days_between("purchased_at", "f.date").alias("delta_days"),
+    )

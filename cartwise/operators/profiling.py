@@ -193,11 +193,16 @@ def exact_quantiles(
     while brackets:
         counted, brackets = _bracket_counts(data, keys, brackets), {}
         for target, r in counted.items():
-            inside = sorted(r["_inside"])
-            open_ranks = set()
+            inside, group = sorted(r["_inside"]), groups[target[0]]
+            open_ranks, below, above = set(), set(), set()
+            at_top = r["_eq_hi"] if r["_lo"] < r["_hi"] else 0
             for rank in wanted[target]:
                 place = rank - r["_below"] - r["_eq_lo"]
-                if place < 0:
+                if rank < r["_below"]:
+                    below.add(rank)
+                elif place >= r["_n"] + at_top:
+                    above.add(rank)
+                elif place < 0:
                     values[target[0], rank] = r["_lo"]
                 elif place >= r["_n"]:
                     values[target[0], rank] = r["_hi"]
@@ -205,7 +210,15 @@ def exact_quantiles(
                     values[target[0], rank] = inside[place]
                 else:
                     open_ranks.add(rank)
-            if open_ranks:
+            if below or above:
+                # The sketch was further off than it should be: look on the side where the ranks are, the others after that.
+                past = group["_n"] - r["_below"] - r["_eq_lo"] - r["_n"] - at_top
+                low_side, high_side = Bracket(group["_min"], r["_lo"], r["_below"] <= most), Bracket(r["_hi"], group["_max"], past <= most)
+                brackets[target] = low_side if below else high_side
+                if below and (above or open_ranks) or above and open_ranks:
+                    brackets[target] = Bracket(group["_min"], group["_max"], group["_n"] <= most)
+                wanted[target] = below | above | open_ranks
+            elif open_ranks:
                 wanted[target] = open_ranks
                 places = {rank - r["_below"] - r["_eq_lo"] for rank in open_ranks}
                 brackets[target] = _narrower(places, r["_n"], r["_cuts"], r["_lo"], r["_hi"], most)
@@ -250,7 +263,7 @@ def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
     inside = (v > lo) & (v < hi)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
     counted = data.join(table, same).groupBy(*schema.names).agg(
-        F.count_if(v < lo).alias("_below"), F.count_if(v == lo).alias("_eq_lo"), F.count_if(inside).alias("_n"),
+        F.count_if(v < lo).alias("_below"), F.count_if(v == lo).alias("_eq_lo"), F.count_if(v == hi).alias("_eq_hi"), F.count_if(inside).alias("_n"),
         _cuts(F.when(inside & ~F.col("_gather"), v)), F.collect_list(F.when(inside & F.col("_gather"), v)).alias("_inside"),
     )
     return {(tuple(r[f"_k{i}"] for i in range(len(keys))), r["_q"]): r for r in counted.collect()}

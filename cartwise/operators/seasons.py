@@ -184,6 +184,11 @@ def _season_totals(tagged: DataFrame) -> DataFrame:
     return active.withColumn("recency", days_between("_season_last", "last_day"))
 
 
+def season_totals(lines: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per season and lookback customer: recency, frequency, billing, last lookback day and first horizon day."""
+    return _season_totals(season_lines(lines, seasons))
+
+
 def seasonal_rfm(lines: DataFrame, seasons: DataFrame, negate: bool = True) -> DataFrame:
     """Per season and lookback customer: recency, frequency and billing.
 
@@ -191,7 +196,11 @@ def seasonal_rfm(lines: DataFrame, seasons: DataFrame, negate: bool = True) -> D
     Frequency is distinct transactions and billing the total spend; with
     ``negate`` both are negated so that larger is worse for all three.
     """
-    totals = _season_totals(season_lines(lines, seasons).where(F.col("in_lookback")))
+    return rfm_of_totals(_season_totals(season_lines(lines, seasons).where(F.col("in_lookback"))), negate)
+
+
+def rfm_of_totals(totals: DataFrame, negate: bool = True) -> DataFrame:
+    """The metrics of :func:`seasonal_rfm` from season totals."""
     sign = -1 if negate else 1
     return totals.select(
         F.col("season").cast("int"),

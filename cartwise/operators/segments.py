@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import days_between, money_sum, purchase_date
+from cartwise.sources.sinks import fresh_output_dir, write_table
 
 #: Squared deviation inside bins, as a share of the cost of the fitted clusters, that keeps a fit within 5% of the best.
 WITHIN = 1e-4
@@ -152,7 +153,7 @@ def summarise_values(df: DataFrame, value: str, groups: list[str], k: int) -> di
     groups. Returns ``{group key: (means, counts, squared deviation inside bins)}``.
     """
     v = F.col(value).cast("double")
-    rows = df.where(v.isNotNull() & ~F.isnan(v))
+    rows = df.where(F.abs(v) < float("inf"))  # leaves out nulls, NaN and infinite values
     ranges = rows.groupBy(*groups).agg(F.min(v).alias("_low"), F.max(v).alias("_high")).where("_low is not null").collect()
     keys = [tuple(r[g] for g in groups) for r in ranges]
     edges = [np.unique(np.linspace(r["_low"], r["_high"], FIRST_BINS + 1)[1:]) for r in ranges]
@@ -261,7 +262,7 @@ def all_time_rfm_segments(lines: DataFrame, k: int = 4) -> DataFrame:
     Recency is ranked descending and frequency and billing ascending;
     ``overall`` is the sum of the three labels.
     """
-    rfm = all_time_rfm(lines).persist()
+    rfm = write_table(all_time_rfm(lines), fresh_output_dir(lines.sparkSession, "all_time_rfm"))
     seg = segment(rfm, {"recency": False, "frequency": True, "billing": True}, k)
     return seg.select(
         "customer",

@@ -89,10 +89,13 @@ def seasonal_rfm_panel(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     for the returning cohort that is also active in every lookback."""
     lines, seasons = _inputs(spark, tables_dir)
     all_seasons = S.season_list(seasons)
-    seg = _segments(spark, tables_dir, k).withColumn(
+    # Lines are tagged and summed once; both the segments and the cohort come from the stored totals.
+    totals = sinks.write_table(S.season_totals(lines, seasons), sinks.fresh_output_dir(spark, "season_totals"))
+    seg = G.seasonal_rfm_segments(S.rfm_of_totals(totals), k).withColumn(
         "overall", (F.col("recency_label") + F.col("frequency_label") + F.col("billing_label")).cast("int")
     )
-    cohort = S.returning_cohort(lines, seasons, _roster(spark, tables_dir))
+    returned = S.returning_customers(totals.withColumnRenamed("first_day", "next_day"), all_seasons[:-1])
+    cohort = _roster(spark, tables_dir).join(returned, "customer", "left_semi")
     cols = ["recency", "frequency", "billing", "recency_label", "frequency_label", "billing_label", "overall"]
     wide = S.wide_by_season(seg.join(cohort, "customer", "left_semi"), all_seasons, cols, require_all=True)
     order = [f"{c}_{s}" for s in all_seasons for c in cols]

@@ -157,7 +157,7 @@ def parse_uploads(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- text files
 
 
-def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str | None = None) -> DataFrame:
+def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str | None = None, multi_line: bool = True) -> DataFrame:
     """Comma-separated line files with a header.
 
     Columns are bound by header name and cast to the declared types, so the
@@ -165,8 +165,11 @@ def read_lines_csv(spark: SparkSession, path: str, timestamp_format: str | None
     such as ``loaded_at``, is null. Text is kept as it stands, with spaces,
     commas, line breaks and doubled quotes inside quoted values. Empty fields,
     unreadable numbers and ``NaN`` are null.
+
+    One task reads a whole file, as a line break may lie inside quotes. Where no
+    field has one, ``multi_line=False`` splits large files over many tasks.
     """
-    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, quote='"', escape='"').csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, quote='"', escape='"').csv(path)
     filled = raw.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in raw.columns])
     lines = _cast_by_name(filled, LINE_SCHEMA, timestamp_format)
     return lines.withColumns({name: F.nanvl(name, F.lit(None).cast("double")) for name in ("quantity", "billing")})
