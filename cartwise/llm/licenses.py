@@ -6,19 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Common notices by SPDX identifier, as projects write them into their files.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "LGPL": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+]
+
+#: Licenses that count only where none of the others is found, as the notices of these hold all or most of theirs.
+UNLESS = {
+    "BSD-2-Clause": ["BSD-3-Clause"],
+    "GPL": ["GPL-2.0", "GPL-3.0", "LGPL", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"],
+    "LGPL": ["LGPL-2.1", "LGPL-3.0"],
 }
 
 #: Names by which one-line notices call a license.
@@ -38,6 +40,8 @@ NAMES = {
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPL-3.0 license", "GPLv3 license"],
     "ISC": ["ISC License"],
     "LGPL": ["GNU Lesser General Public License", "GNU LGPL"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1 license", "LGPLv2.1 license"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0 license", "LGPLv3 license"],
     "MIT": ["MIT License", "terms of the MIT license"],
     "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"],
     "Unlicense": ["Unlicense license"],
@@ -47,16 +51,22 @@ NAMES = {
 #: How one-line notices begin.
 OPENINGS = ["licensed under the", "released under the", "distributed under the", "available under the", "published under the", "provided under the"]
 
-#: Openings of license texts and notices that files carry, besides those in ``NOTICES``.
+#: GNU licenses: name, version and date. Their notices only differ in these, so each wording ties them together.
+GNU = [
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November"),
+]
+GNU_WORDINGS = [
+    "terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+    "terms of the {name} as published by the Free Software Foundation, version {version} of the License",
+    "{name} Version {version}, {date}",
+]
+
+#: Openings of license texts and notices that files carry, besides those above.
 PASSAGES = [
-    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
-    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
-    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
-    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
-    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
-    ("LGPL", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("LGPL", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
@@ -90,7 +100,8 @@ def common_notices() -> list[tuple[str, str]]:
     """All known wordings, each with its license. Names alone are too short to count."""
     lines = [(license, f"{opening} {name}") for license, names in NAMES.items() for name in names for opening in OPENINGS]
     bare = [(license, f"{opening[:-4]} {name}") for license, names in NAMES.items() if license.startswith("CC") for name in names for opening in OPENINGS]
-    return [*NOTICES.items(), *PASSAGES, *lines, *bare]
+    gnu = [(license, wording.format(name=name, version=version, date=date)) for license, name, version, date in GNU for wording in GNU_WORDINGS]
+    return [*NOTICES, *gnu, *PASSAGES, *lines, *bare]
 
 
 def shingles(text: Column) -> Column:
@@ -136,7 +147,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
     two shingles are looked up by these.
 
     Without ``notices`` those of common licenses are used. A license with
-    several wordings is listed once, with the one found best.
+    several wordings is listed once, with the one found best. Where the notice of
+    a license holds that of a more general one, only the former is listed.
     """
     spark = docs.sparkSession
     given = spark.createDataFrame(sorted(set(common_notices() if notices is None else notices.items())), "license string, notice string")
@@ -154,8 +166,10 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
 
 
 def _best(found: Column) -> Column:
-    """Each license once, with its highest share."""
+    """Each license once, with its highest share; those of ``UNLESS`` only without the more specific ones."""
     names = F.array_distinct(F.transform(found, lambda x: x.license))
+    for general, others in UNLESS.items():
+        names = _once(names, lambda n: F.when(F.arrays_overlap(n, F.lit(others)), F.array_remove(n, general)).otherwise(n))
     return F.transform(names, lambda name: F.array_max(F.filter(found, lambda x: x.license == name)))
 
 

@@ -122,6 +122,44 @@ def test_usual_notices_of_common_licenses(spark):
     assert [[x.license for x in r.licenses] for r in sorted(found)] == [[license] for license in texts.values()]
 
 
+#: Standard notices, as the licenses ask for them.
+STANDARD = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+           '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify',
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+                  'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS',
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+                    "1. Redistributions of source code must retain the above copyright notice",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+           "copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file)",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+}
+STANDARD["BSD-3-Clause"] = STANDARD["BSD-2-Clause"] + (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission."
+)
+for _license, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    STANDARD[_license] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the Free "
+        f"Software Foundation, either version {_version} of the License, or (at your option) any later version. This program is distributed in the hope that it will "
+        f"be useful, but WITHOUT ANY WARRANTY. See the GNU {_name} Public License for more details. You should have received a copy of the GNU {_name} Public License"
+    )
+
+
+def test_standard_notices_give_exactly_their_license(spark):
+    long = " ".join(f"w{i}" for i in range(20_000))
+    found = find_licenses(_docs(spark, [f"x y. {text} {long if i == 3 else 'z'}" for i, text in enumerate(STANDARD.values())])).collect()
+    assert {license: [x.license for x in row.licenses] for license, row in zip(STANDARD, sorted(found))} == {license: [license] for license in STANDARD}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
