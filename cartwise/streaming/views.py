@@ -8,10 +8,12 @@ which looks up whether a basket was begun earlier in the same month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.columns import days_between, money_sum, month_start, purchase_date
+from cartwise.functions.columns import add_days, date_literal, days_between, money_sum, month_start, purchase_date
 from cartwise.operators.baskets import basket_totals
 from cartwise.operators.forecast import DEFAULT_HISTORY_END, day_after, forecast_from_histories, history_lines
 from cartwise.streaming.linestore import LineStore, View
@@ -117,6 +119,33 @@ def forecast_view(history_end=DEFAULT_HISTORY_END) -> View:
     )
 
 
+def _merged_days(days: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(days)))
+
+
+def overdue_view(patience: int = 64, since: dt.date = dt.date(2016, 1, 1)) -> View:
+    """Each customer's last purchase day and their earlier ``gaps`` of more than ``patience`` days.
+
+    Rewritten for every customer a batch touches, so a late line closes or
+    splits the gap it falls into. Days before ``since`` come from clocks that
+    were reset and don't count. A customer's days are bounded by the calendar.
+    """
+
+    def summarise(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        days = new.where(F.col("customer").isNotNull()).select("customer", purchase_date("timestamp").alias("day")).distinct()
+        return days.where(F.col("day") >= date_literal(since)).groupBy("customer").agg(F.collect_list("day").alias("days"))
+
+    def finish(customers: DataFrame) -> DataFrame:
+        days, steps = F.array_sort("days"), F.size("days") - 1
+        pairs = F.zip_with(
+            F.slice(days, 1, steps), F.slice(days, 2, steps), lambda day, following: F.struct(day.alias("last_day"), following.alias("returned_on"))
+        )
+        gaps = F.filter(pairs, lambda gap: days_between(gap["returned_on"], gap["last_day"]) > patience)
+        return customers.select("customer", F.array_max("days").alias("last_day"), gaps.alias("gaps"), F.lit(patience).alias("patience"))
+
+    return View("overdue_customers", ("customer",), summarise, {"days": _merged_days}, finish, rewrite=True)
+
+
 def basket_totals_table(store: LineStore) -> DataFrame:
     return store.view(BASKET_TOTALS).select(*BASKET, "date", "billing", "n_lines")
 
@@ -139,3 +168,18 @@ def daily_shop_revenue_table(store: LineStore) -> DataFrame:
 
 def forecast_table(store: LineStore, view: View) -> DataFrame:
     return store.view(view).select("customer", "date", "billing")
+
+
+def overdue_table(store: LineStore, view: View) -> DataFrame:
+    """Every time a customer stayed away for longer than the view's patience, with the day they came back.
+
+    A customer who hasn't come back is reported as soon as anyone's purchase is
+    late enough; their own next line isn't needed.
+    """
+    customers = store.view(view)
+    silent = days_between(customers.select(F.max("last_day")).scalar(), "last_day") > F.col("patience")
+    still_away = F.struct("last_day", F.lit(None).cast("date").alias("returned_on"))
+    absences = F.concat("gaps", F.when(silent, F.array(still_away)).otherwise(F.array().cast("array<struct<last_day:date,returned_on:date>>")))
+    return customers.select("customer", "patience", F.explode(absences).alias("absence")).select(
+        "customer", "absence.last_day", add_days("absence.last_day", F.col("patience") + 1).alias("overdue_on"), "absence.returned_on"
+    )

@@ -140,3 +140,25 @@ def test_split_upload_is_reported_once_complete(spark, scratch):
         seen.append({r.upload_id: r.observed for r in checks.report().where("check = 'min_rows'").collect()})
     assert seen == [{}, {}, {1: 2}]
     assert checks.report(ended=True).select("upload_id").distinct().count() == 2
+
+
+def test_overdue_customers_are_reported_and_withdrawn(spark, scratch):
+    view, store = V.overdue_view(), LineStore(spark, scratch)
+    # Made up for the test. Each batch: customer, purchase time.
+    batches = [
+        [("a", T(2018, 1, 1, 9)), ("b", T(2018, 3, 6, 9)), ("b", None), (None, T(2018, 12, 1, 9)), ("a", T(2000, 1, 1, 9))],
+        [("b", T(2018, 3, 7, 9))],  # a has now been away for 65 days
+        [("a", T(2018, 2, 1, 9))],  # a late line: they were there in between
+        [("a", T(2018, 6, 1, 9)), ("a", T(2018, 6, 1, 9))],
+        [("a", T(2017, 6, 1, 9)), ("b", T(2018, 5, 30, 9))],
+    ]
+    seen = []
+    for i, batch in enumerate(batches):
+        lines = [_line(10 * i + n, who, when, "p1", 1.0, T(2018, 12, 2)) for n, (who, when) in enumerate(batch)]
+        store.merge_batch(spark.createDataFrame(lines, LINE_SCHEMA), i, [view])
+        seen.append({tuple(r) for r in V.overdue_table(store, view).collect()})
+    day = dt.date
+    away = ("a", day(2018, 2, 1), day(2018, 4, 7), day(2018, 6, 1))
+    assert seen[:3] == [set(), {("a", day(2018, 1, 1), day(2018, 3, 7), None)}, set()]
+    assert seen[3] == {away, ("b", day(2018, 3, 7), day(2018, 5, 11), None)}
+    assert seen[4] == {away, ("a", day(2017, 6, 1), day(2017, 8, 5), day(2018, 1, 1)), ("b", day(2018, 3, 7), day(2018, 5, 11), day(2018, 5, 30))}
