@@ -37,6 +37,8 @@ from cartwise.sources.tables import LINE_COLUMNS, LINE_KEY, LINE_SCHEMA
 
 REQUIRED = ["customer", "timestamp", "product", "billing"]
 
+BATCH_BYTES = 4 * 1024**3
+
 # ``reloaded`` marks a further copy of a stored line, kept for its earlier load time.
 STORED_SCHEMA = T.StructType(
     [
@@ -71,9 +73,13 @@ class View:
         return summaries.groupBy(*self.keys).agg(*[how(name).alias(name) for name, how in self.combine.items()])
 
 
-def read_line_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines arriving as parquet files, one micro-batch per ``max_files_per_trigger`` files."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_glob)
+def read_line_stream(spark: SparkSession, landing_glob: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Lines arriving as parquet files, in micro-batches of up to ``max_bytes_per_trigger``.
+
+    Every micro-batch compares its lines with the stored months they belong to.
+    A delivery of many files is therefore taken at once, not file by file.
+    """
+    return spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(landing_glob)
 
 
 def is_valid() -> Column:

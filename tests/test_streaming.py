@@ -83,6 +83,16 @@ def test_restart_replays_nothing(spark, scratch):
     assert store.stored_lines().count() == 8
 
 
+def test_delivery_of_many_files_is_one_batch(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), LineStore(spark, os.path.join(scratch, "store"))
+    for i, wave in enumerate(WAVES[:2]):
+        rows = spark.createDataFrame(wave, LINE_SCHEMA).repartition(3)
+        rows.write.option("maxRecordsPerFile", 1).parquet(os.path.join(landing, f"chunk={i:05d}"))
+        start_line_load(read_line_stream(spark, os.path.join(landing, "*")), store, os.path.join(scratch, "ck")).awaitTermination()
+    assert {r.batch_id for r in store.stored_lines().select("batch_id").distinct().collect()} == {0, 1}
+    assert store.lines().count() == 6
+
+
 def test_customer_and_shop_views_by_hand(spark, scratch):
     store = _run(spark, scratch, [V.CUSTOMER_STATE, V.DAILY_SHOP_REVENUE])
     assert {tuple(r) for r in V.customer_rfm_table(store).collect()} == {
