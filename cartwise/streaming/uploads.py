@@ -21,14 +21,20 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwise.functions.columns import purchase_date
 from cartwise.operators.evaluation import submission_checks
 from cartwise.sources.tables import UPLOAD_SCHEMA
+from cartwise.streaming.linestore import BATCH_BYTES
 
 STORED_SCHEMA = T.StructType(
     [*UPLOAD_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
 )
 
 
-def read_upload_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_glob)
+def read_upload_stream(spark: SparkSession, landing_glob: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Upload lines arriving as parquet files, in micro-batches of up to ``max_bytes_per_trigger``.
+
+    Every micro-batch reads all stored lines of its upload days, so a delivery
+    of many files is taken at once.
+    """
+    return spark.readStream.schema(UPLOAD_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(landing_glob)
 
 
 class UploadChecks:

@@ -11,7 +11,7 @@ from cartwise.plans.ingest import ingest_lines
 from cartwise.sources.tables import LINE_SCHEMA, UPLOAD_SCHEMA
 from cartwise.streaming import views as V
 from cartwise.streaming.linestore import LineStore, distinct_lines, read_line_stream, start_line_load
-from cartwise.streaming.uploads import UploadChecks
+from cartwise.streaming.uploads import UploadChecks, read_upload_stream, start_upload_checks
 from compare import assert_same_rows
 
 T = dt.datetime
@@ -152,6 +152,16 @@ def test_split_upload_is_reported_once_complete(spark, scratch):
     assert checks.report(ended=True).select("upload_id").distinct().count() == 2
 
 
+def test_upload_delivered_in_many_files_is_checked_once(spark, scratch):
+    landing, checks = os.path.join(scratch, "landing"), UploadChecks(spark, os.path.join(scratch, "store"), min_rows=3)
+    # Made up for the test.
+    rows = [(1, "linear", T(2018, 11, 1), n, f"c{n}", "2018-11-05", "1.0") for n in range(4)]
+    spark.createDataFrame(rows, UPLOAD_SCHEMA).write.option("maxRecordsPerFile", 1).parquet(os.path.join(landing, "chunk=00000"))
+    start_upload_checks(read_upload_stream(spark, os.path.join(landing, "*")), checks, os.path.join(scratch, "ck")).awaitTermination()
+    assert spark.read.parquet(checks.report_dir).select("batch_id").distinct().count() == 1
+    assert {r.observed for r in checks.report(ended=True).where("check = 'min_rows'").collect()} == {4}
+
+
 def test_overdue_customers_are_reported_and_withdrawn(spark, scratch):
     view, store = V.overdue_view(), LineStore(spark, scratch)
     # Made up for the test. Each batch: customer, purchase time.
