@@ -6,7 +6,8 @@ Streaming. Each micro-batch is handled by ``foreachBatch``:
 1. Rows failing validation are written to a quarantine table with a reason.
 2. Rows are reduced to one row per line (all columns but ``loaded_at``),
    keeping the earliest load time. A line already stored with an earlier or
-   equal load time is a repeat and is dropped; anything else is appended.
+   equal load time is a repeat and is dropped; anything else is appended. Only
+   a hash of each line is shuffled to find the lines that occur more than once.
 3. Every registered view appends what the batch's new lines add to it.
 
 Stored lines lie in folders by validity and by month of purchase. Copies of a
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwise.functions.columns import purchase_date
 from cartwise.sources.tables import LINE_COLUMNS, LINE_KEY, LINE_SCHEMA
 
 REQUIRED = ["customer", "timestamp", "product", "billing"]
@@ -103,13 +105,31 @@ def purchase_month() -> Column:
     return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
 
 
-def unseen_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def line_mark() -> Column:
+    """A number that all copies of a line share; few different lines do."""
+    return F.xxhash64(*LINE_KEY)
+
+
+def repeated_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Marks that occur more than once among the lines of ``batch`` and ``stored``."""
+    marks = batch.select(line_mark().alias("mark")).unionByName(stored.select(line_mark().alias("mark")))
+    return marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+
+
+def unseen_lines(batch: DataFrame, stored: DataFrame, repeated: DataFrame) -> DataFrame:
     """Lines of ``batch``, once each, that ``stored`` lacks or holds with a later load time only.
 
-    One aggregation over both sides finds the copies, nulls included.
+    A line whose mark isn't among the ``repeated`` ones has no copy and passes
+    as it is. The others are compared in full: one aggregation over both sides
+    finds the copies, nulls included.
     """
-    copies = batch.select(*LINE_COLUMNS, F.lit(False).alias("_old")).unionByName(
-        stored.select(*LINE_COLUMNS, F.lit(True).alias("_old"))
+    batch, stored = batch.select(*LINE_COLUMNS), stored.select(*LINE_COLUMNS)
+    is_repeated = line_mark() == F.col("mark")
+    single = batch.join(repeated, is_repeated, "left_anti").withColumn("reloaded", F.lit(False))
+    copies = (
+        batch.join(repeated, is_repeated, "left_semi")
+        .withColumn("_old", F.lit(False))
+        .unionByName(stored.join(repeated, is_repeated, "left_semi").withColumn("_old", F.lit(True)))
     )
     per_line = copies.groupBy(*LINE_KEY).agg(
         F.min(F.when(~F.col("_old"), F.col("loaded_at"))).alias("loaded_at"),
@@ -118,7 +138,7 @@ def unseen_lines(batch: DataFrame, stored: DataFrame) -> DataFrame:
         F.bool_or("_old").alias("reloaded"),
     )
     wanted = ~F.col("_only_old") & (~F.col("reloaded") | (F.col("loaded_at") < F.col("_stored_at")))
-    return per_line.where(wanted).select(*LINE_COLUMNS, "reloaded")
+    return single.unionByName(per_line.where(wanted).select(*LINE_COLUMNS, "reloaded"))
 
 
 class LineStore:
@@ -150,7 +170,8 @@ class LineStore:
 
         The months, one value each, are bounded by the calendar.
         """
-        months = [r.month for r in batch.select(purchase_month().alias("month")).distinct().collect()]
+        days = batch.select(purchase_date("timestamp").alias("timestamp")).distinct()
+        months = [r.month for r in days.select(purchase_month().alias("month")).distinct().collect()]
         return self.stored_lines().where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
 
     def lines(self) -> DataFrame:
@@ -178,11 +199,13 @@ class LineStore:
         """Validate, deduplicate and store one micro-batch, then add its new lines to the views."""
         _overwrite(validate(batch)[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
         earlier = self.earlier_lines(batch, batch_id)
-        fresh = unseen_lines(batch, earlier).withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
-        # Few files per month, and several tasks for a large one.
-        fresh.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("valid", "month").parquet(
-            os.path.join(self.lines_dir, f"batch_id={batch_id}")
-        )
+        # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
+        marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
+        _overwrite(repeated_marks(batch, earlier), marks_dir)
+        fresh = unseen_lines(batch, earlier, self.spark.read.schema("mark long").parquet(marks_dir))
+        fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()}).write.mode("overwrite").partitionBy(
+            "valid", "month"
+        ).parquet(os.path.join(self.lines_dir, f"batch_id={batch_id}"))
         new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
         for view in views:
             self._add(view, view.summarise(new, earlier), batch_id)

@@ -10,7 +10,15 @@ from cartwise.operators.forecast import baseline_forecast
 from cartwise.plans.ingest import ingest_lines
 from cartwise.sources.tables import LINE_SCHEMA, UPLOAD_SCHEMA
 from cartwise.streaming import views as V
-from cartwise.streaming.linestore import LineStore, distinct_lines, read_line_stream, start_line_load
+from cartwise.streaming.linestore import (
+    LineStore,
+    distinct_lines,
+    line_mark,
+    read_line_stream,
+    repeated_marks,
+    start_line_load,
+    unseen_lines,
+)
 from cartwise.streaming.uploads import UploadChecks, read_upload_stream, start_upload_checks
 from compare import assert_same_rows
 
@@ -116,6 +124,23 @@ def test_batch_reads_only_its_own_months(spark, scratch):
     assert len(read) == 1 and all("month=201802" in f for f in read)
 
 
+def test_only_repeated_lines_are_compared_in_full(spark, scratch):
+    store = _run(spark, scratch, [])
+    marks = spark.read.parquet(os.path.join(store.root, "repeated")).groupBy("batch_id").count()
+    assert {tuple(r) for r in marks.collect()} == {(0, 1), (1, 2)}
+
+
+def test_lines_that_share_a_mark_are_kept_apart(spark):
+    # Made up for the test: every mark is given as repeated, as if other lines had the same.
+    new = [_line(1, "a", T(2018, 5, 2, 9), p, 2.0, T(2018, 5, day)) for p, day in [("p1", 3), ("p1", 4), ("p2", 3), ("p3", 5)]]
+    old = [_line(1, "a", T(2018, 5, 2, 9), p, 2.0, T(2018, 5, 4)) for p in ("p2", "p3", "p4")]
+    batch, stored = spark.createDataFrame(new, LINE_SCHEMA), spark.createDataFrame(old, LINE_SCHEMA)
+    marks = batch.unionByName(stored).select(line_mark().alias("mark")).distinct()
+    for repeated in (marks, repeated_marks(batch, stored)):
+        rows = unseen_lines(batch, stored, repeated).select("product", "loaded_at", "reloaded").collect()
+        assert {tuple(r) for r in rows} == {("p1", T(2018, 5, 3), False), ("p2", T(2018, 5, 3), True)} and len(rows) == 2
+
+
 def test_replayed_batch_changes_nothing(spark, scratch):
     views = [V.BASKET_TOTALS, V.CUSTOMER_STATE, V.forecast_view()]
     store = LineStore(spark, scratch)
