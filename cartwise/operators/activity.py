@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import date_literal, days_between, money_sum, purchase_date
+from cartwise.sources.tables import by_transaction
 
 #: Days before this one come from tills with a reset clock.
 FIRST_DAY = dt.date(2016, 1, 1)
@@ -75,13 +76,27 @@ def spend_subtotals(lines: DataFrame) -> DataFrame:
 
     Lines delivered twice count once. A missing seller, shop or chain is a group
     of its own; ``level`` tells it from a subtotal. Lines are summed by checkout
-    first, so that the four levels are built from far fewer rows.
+    first, so that the four levels are built from far fewer rows. The first row
+    of a transaction in each seller, shop and chain is marked, so transactions
+    are counted by adding up marks instead of sending them on for every level.
     """
-    checkouts = lines.drop("loaded_at").distinct().groupBy("chain", "shop", "seller", "transaction", "customer").agg(money_sum("billing").alias("billing"))
+    checkouts = by_transaction(lines.drop("loaded_at")).distinct().groupBy("chain", "shop", "seller", "transaction", "customer").agg(money_sum("billing").alias("billing"))
+    places = ["chain", "shop", "seller"]
+    in_order = Window.partitionBy("transaction").orderBy(*places)
+    before = F.lag(F.struct(*places)).over(in_order)
+    marked = checkouts.withColumn("before", before)
+    new, marks = F.col("before").isNull(), {}
+    for place, name in zip([None, *places], ["total", "chain", "shop", "seller"]):
+        new = new | ~F.col(f"before.{place}").eqNullSafe(F.col(place)) if place else new
+        marks[name] = (new & F.col("transaction").isNotNull()).cast("int")
+    marked = marked.select(*places, "customer", "billing", *[mark.alias(f"new_in_{name}") for name, mark in marks.items()])
+
     level = F.when(F.grouping_id() == 0, "seller").when(F.grouping_id() == 1, "shop").when(F.grouping_id() == 3, "chain").otherwise("total")
-    return checkouts.rollup("chain", "shop", "seller").agg(
-        level.alias("level"), money_sum("billing").alias("billing"), F.count_distinct("transaction").alias("n_transactions"), F.count_distinct("customer").alias("n_customers")
-    ).select("level", "chain", "shop", "seller", "billing", "n_transactions", "n_customers")
+    sums = marked.rollup(*places).agg(
+        level.alias("level"), money_sum("billing").alias("billing"), *[F.sum(f"new_in_{name}").alias(name + "_marks") for name in marks], F.count_distinct("customer").alias("n_customers")
+    )
+    n_transactions = F.coalesce(*[F.when(F.col("level") == name, F.col(name + "_marks")) for name in marks], F.lit(0))
+    return sums.select("level", *places, "billing", n_transactions.cast("bigint").alias("n_transactions"), "n_customers")
 
 
 def customer_summaries(lines: DataFrame) -> DataFrame:

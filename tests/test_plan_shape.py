@@ -1,8 +1,12 @@
 """Physical plans: no Python functions on the hot paths, pushed filters,
 no whole-table windows, and results independent of partitioning."""
 
+import os
+import re
+
 import pytest
 
+from cartwise.operators import activity as A
 from cartwise.operators import baskets as B
 from cartwise.operators import forecast as M
 from cartwise.plans import sales, seasonal
@@ -57,3 +61,11 @@ def test_spend_is_read_in_one_scan(job, spend_scans, most_scans, spark, sf001):
     scans = [line for line in logical.splitlines() if "FileScan" in line and "basket_lines" in line]
     assert len(scans) <= most_scans
     assert sum("billing:double" in line.split("ReadSchema")[1] for line in scans) == spend_scans
+
+
+def _sends_lines_by_transaction(df) -> bool:
+    return re.search(r"hashpartitioning\(transaction#\d+L, \d+\)", _plan(df)) is not None
+
+
+def test_subtotals_send_lines_by_transaction(spark, sf001):
+    assert _sends_lines_by_transaction(A.spend_subtotals(read_lines(spark, sf001)))
