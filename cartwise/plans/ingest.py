@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.sources import sinks
-from cartwise.sources.tables import LINE_KEY, read_lines, read_lines_csv
+from cartwise.sources.tables import LINE_KEY, by_transaction, read_lines, read_lines_csv
 from cartwise.streaming.linestore import distinct_lines, validate
 
 
@@ -17,12 +17,12 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     Rows missing customer, timestamp, product or billing are written with a
     reason to ``quarantine``; valid copies of one line (equal in everything
     but ``loaded_at``) are kept once with their earliest load time in
-    ``lines``. Deduplication is one aggregation on the line's columns, so a
-    heavy customer is spread by its products and transactions.
+    ``lines``. Lines are compared within their transaction, so a heavy customer
+    is spread by its transactions.
     """
     valid, bad = validate(lines)
     sinks.write_table(bad, os.path.join(output_dir, "quarantine"))
-    return sinks.write_table(distinct_lines(valid), os.path.join(output_dir, "lines"))
+    return sinks.write_table(distinct_lines(by_transaction(valid)), os.path.join(output_dir, "lines"))
 
 
 def ingest_basket_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

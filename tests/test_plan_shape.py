@@ -10,8 +10,10 @@ from cartwise.operators import activity as A
 from cartwise.operators import baskets as B
 from cartwise.operators import forecast as M
 from cartwise.plans import sales, seasonal
+from cartwise.plans.ingest import ingest_lines
 from cartwise.sources.tables import read_lines
 from compare import assert_same_rows
+from pyspark.sql import functions as F
 
 
 def _plan(df) -> str:
@@ -69,3 +71,20 @@ def _sends_lines_by_transaction(df) -> bool:
 
 def test_subtotals_send_lines_by_transaction(spark, sf001):
     assert _sends_lines_by_transaction(A.spend_subtotals(read_lines(spark, sf001)))
+
+
+@pytest.fixture()
+def all_parts(spark):
+    """Small shuffles keep all their parts, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def _most_files_of_a_transaction(lines) -> int:
+    files = lines.select("transaction", F.input_file_name().alias("file")).groupBy("transaction").agg(F.count_distinct("file").alias("n"))
+    return files.agg(F.max("n")).first()[0]
+
+
+def test_loaded_lines_of_a_transaction_lie_together(spark, sf001, scratch, all_parts):
+    assert _most_files_of_a_transaction(ingest_lines(read_lines(spark, sf001), scratch + "/out")) == 1
