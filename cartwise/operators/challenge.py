@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import date_literal, money_sum, purchase_date
 from cartwise.sources.sinks import write_table
+from cartwise.sources.tables import by_transaction
 
 #: Customers in a hundred whose answers are held back.
 VALIDATION_PERCENT = 12
@@ -31,7 +32,8 @@ def challenge_rounds(lines: DataFrame, seasons: list, output_dir: str) -> DataFr
     Returns ``season``, ``customer``, ``validation``, and ``date`` and
     ``billing`` of the first basket after the cutoff.
     """
-    known = lines.drop("loaded_at").distinct().where(F.col("customer").isNotNull() & F.col("timestamp").isNotNull())
+    known = lines.drop("loaded_at").where(F.col("customer").isNotNull() & F.col("timestamp").isNotNull())
+    known = by_transaction(known).distinct()
     cutoffs = F.explode(F.array(*[F.struct(F.lit(r["season"]).cast("int").alias("season"), date_literal(r["cutoff"]).alias("cutoff")) for r in seasons])).alias("round")
     tagged = known.select("*", cutoffs).select("*", "round.*").drop("round").withColumn("after", purchase_date("timestamp") > F.col("cutoff"))
     tagged = write_table(tagged, os.path.join(output_dir, "held_back", "lines"))

@@ -8,10 +8,12 @@ import pytest
 
 from cartwise.operators import activity as A
 from cartwise.operators import baskets as B
+from cartwise.operators import challenge as C
 from cartwise.operators import forecast as M
+from cartwise.operators.seasons import season_rows
 from cartwise.plans import sales, seasonal
 from cartwise.plans.ingest import ingest_lines
-from cartwise.sources.tables import read_lines
+from cartwise.sources.tables import read_lines, read_seasons
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -88,3 +90,8 @@ def _most_files_of_a_transaction(lines) -> int:
 
 def test_loaded_lines_of_a_transaction_lie_together(spark, sf001, scratch, all_parts):
     assert _most_files_of_a_transaction(ingest_lines(read_lines(spark, sf001), scratch + "/out")) == 1
+
+
+def test_challenge_lines_of_a_transaction_lie_together(spark, sf001, scratch, all_parts):
+    C.challenge_rounds(read_lines(spark, sf001), season_rows(read_seasons(spark, sf001))[:-1], scratch + "/out")
+    assert _most_files_of_a_transaction(spark.read.parquet(os.path.join(scratch, "out", "held_back", "lines"))) == 1
