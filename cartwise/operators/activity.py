@@ -51,7 +51,7 @@ def shopping_trips(lines: DataFrame, minutes: int = 60) -> DataFrame:
     many people use is therefore spread over as many tasks as it has days.
     """
     known = lines.where(F.col("customer").isNotNull() & F.col("timestamp").isNotNull())
-    checkouts = known.drop("loaded_at").distinct().groupBy("customer", "timestamp", "transaction", "shop").agg(money_sum("billing").alias("billing"))
+    checkouts = by_transaction(known.drop("loaded_at")).distinct().groupBy("customer", "timestamp", "transaction", "shop").agg(money_sum("billing").alias("billing"))
     checkouts = checkouts.withColumn("day", purchase_date("timestamp"))
 
     earlier_days = Window.partitionBy("customer").orderBy("day")

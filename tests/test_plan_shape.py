@@ -95,3 +95,7 @@ def test_loaded_lines_of_a_transaction_lie_together(spark, sf001, scratch, all_p
 def test_challenge_lines_of_a_transaction_lie_together(spark, sf001, scratch, all_parts):
     C.challenge_rounds(read_lines(spark, sf001), season_rows(read_seasons(spark, sf001))[:-1], scratch + "/out")
     assert _most_files_of_a_transaction(spark.read.parquet(os.path.join(scratch, "out", "held_back", "lines"))) == 1
+
+
+def test_trips_send_lines_by_transaction(spark, sf001):
+    assert _sends_lines_by_transaction(A.shopping_trips(read_lines(spark, sf001)))
