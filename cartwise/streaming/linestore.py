@@ -8,6 +8,7 @@ Streaming. Each micro-batch is handled by ``foreachBatch``:
    keeping the earliest load time. A line already stored with an earlier or
    equal load time is a repeat and is dropped; anything else is appended. Only
    a hash of each line is shuffled to find the lines that occur more than once.
+   The batch is kept while it is merged, so its files are read once.
 3. Every registered view appends what the batch's new lines add to it.
 
 Stored lines lie in folders by validity and by month of purchase. Copies of a
@@ -35,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwise.functions.columns import purchase_date
+from cartwise.sources.sinks import write_folders
 from cartwise.sources.tables import LINE_COLUMNS, LINE_KEY, LINE_SCHEMA
 
 REQUIRED = ["customer", "timestamp", "product", "billing"]
@@ -110,9 +112,14 @@ def line_mark() -> Column:
     return F.xxhash64(*LINE_KEY)
 
 
+def marked(lines: DataFrame) -> DataFrame:
+    """The lines with their ``mark``, which is computed unless they have it."""
+    return lines.select(*LINE_COLUMNS, F.col("mark") if "mark" in lines.columns else line_mark().alias("mark"))
+
+
 def repeated_marks(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Marks that occur more than once among the lines of ``batch`` and ``stored``."""
-    marks = batch.select(line_mark().alias("mark")).unionByName(stored.select(line_mark().alias("mark")))
+    marks = marked(batch).select("mark").unionByName(marked(stored).select("mark"))
     return marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
 
 
@@ -123,13 +130,12 @@ def unseen_lines(batch: DataFrame, stored: DataFrame, repeated: DataFrame) -> Da
     as it is. The others are compared in full: one aggregation over both sides
     finds the copies, nulls included.
     """
-    batch, stored = batch.select(*LINE_COLUMNS), stored.select(*LINE_COLUMNS)
-    is_repeated = line_mark() == F.col("mark")
-    single = batch.join(repeated, is_repeated, "left_anti").withColumn("reloaded", F.lit(False))
+    batch, stored = marked(batch), marked(stored)
+    single = batch.join(repeated, "mark", "left_anti").select(*LINE_COLUMNS, F.lit(False).alias("reloaded"))
     copies = (
-        batch.join(repeated, is_repeated, "left_semi")
+        batch.join(repeated, "mark", "left_semi")
         .withColumn("_old", F.lit(False))
-        .unionByName(stored.join(repeated, is_repeated, "left_semi").withColumn("_old", F.lit(True)))
+        .unionByName(stored.join(repeated, "mark", "left_semi").withColumn("_old", F.lit(True)))
     )
     per_line = copies.groupBy(*LINE_KEY).agg(
         F.min(F.when(~F.col("_old"), F.col("loaded_at"))).alias("loaded_at"),
@@ -197,18 +203,26 @@ class LineStore:
 
     def merge_batch(self, batch: DataFrame, batch_id: int, views: list[View]) -> None:
         """Validate, deduplicate and store one micro-batch, then add its new lines to the views."""
-        _overwrite(validate(batch)[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
+        kept = marked(batch).persist()
+        try:
+            earlier = self._store(kept, batch_id)
+        finally:
+            kept.unpersist()
+        new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
+        for view in views:
+            self._add(view, view.summarise(new, earlier), batch_id)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the quarantined rows and the unseen lines of a batch; the earlier lines it was compared with."""
+        _overwrite(validate(batch.drop("mark"))[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
         earlier = self.earlier_lines(batch, batch_id)
         # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
         marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
         _overwrite(repeated_marks(batch, earlier), marks_dir)
         fresh = unseen_lines(batch, earlier, self.spark.read.schema("mark long").parquet(marks_dir))
-        fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()}).write.mode("overwrite").partitionBy(
-            "valid", "month"
-        ).parquet(os.path.join(self.lines_dir, f"batch_id={batch_id}"))
-        new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
-        for view in views:
-            self._add(view, view.summarise(new, earlier), batch_id)
+        fresh = fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
+        write_folders(fresh, os.path.join(self.lines_dir, f"batch_id={batch_id}"), ["valid", "month"], mode="overwrite")
+        return earlier
 
     def _add(self, view: View, summary: DataFrame, batch_id: int) -> None:
         own_dir = os.path.join(self.summary_dir(view), f"batch_id={batch_id}")

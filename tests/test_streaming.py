@@ -124,6 +124,19 @@ def test_batch_reads_only_its_own_months(spark, scratch):
     assert len(read) == 1 and all("month=201802" in f for f in read)
 
 
+def test_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(WAVES[0], 2).mapPartitions(count), LINE_SCHEMA)
+    LineStore(spark, scratch).merge_batch(batch, 0, [V.BASKET_TOTALS])
+    assert read.value == len(WAVES[0])
+
+
 def test_only_repeated_lines_are_compared_in_full(spark, scratch):
     store = _run(spark, scratch, [])
     marks = spark.read.parquet(os.path.join(store.root, "repeated")).groupBy("batch_id").count()
