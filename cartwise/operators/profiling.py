@@ -191,7 +191,8 @@ def exact_quantiles(
             wanted[g, i] = {math.floor(position), math.ceil(position)}
             brackets[g, i] = _narrower(wanted[g, i], r["_n"], r["_cuts"], r["_min"], r["_max"], most)
     while brackets:
-        counted, brackets = _bracket_counts(data, keys, brackets), {}
+        rows = _bracket_counts(data, keys, brackets).collect()
+        counted, brackets = {(tuple(r[f"_k{i}"] for i in range(len(keys))), r["_q"]): r for r in rows}, {}
         for target, r in counted.items():
             inside, group = sorted(r["_inside"]), groups[target[0]]
             open_ranks, below, above = set(), set(), set()
@@ -254,7 +255,7 @@ def _narrower(places: set[int], n: int, cuts: list[float], lo: float, hi: float,
     return Bracket(lo, hi, (min(above, CUTS) - max(below, 0)) / CUTS * n + 2 * slack <= most)
 
 
-def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
+def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> DataFrame:
     """Per bracket: counts below it, at its lower end and inside, cut points, and the values inside if these are few."""
     fields = [T.StructField(f"_k{i}", data.schema[k].dataType) for i, k in enumerate(keys)]
     schema = T.StructType([*fields, *T._parse_datatype_string("_q int, _lo double, _hi double, _gather boolean").fields])
@@ -262,11 +263,11 @@ def _bracket_counts(data: DataFrame, keys: list[str], brackets: dict) -> dict:
     v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
     inside = (v > lo) & (v < hi)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
-    counted = data.join(table, same).groupBy(*schema.names).agg(
+    # A few rows per group: sent to the values, so that a group's values stay spread over tasks.
+    return data.join(F.broadcast(table), same).groupBy(*schema.names).agg(
         F.count_if(v < lo).alias("_below"), F.count_if(v == lo).alias("_eq_lo"), F.count_if(v == hi).alias("_eq_hi"), F.count_if(inside).alias("_n"),
         _cuts(F.when(inside & ~F.col("_gather"), v)), F.collect_list(F.when(inside & F.col("_gather"), v)).alias("_inside"),
     )
-    return {(tuple(r[f"_k{i}"] for i in range(len(keys))), r["_q"]): r for r in counted.collect()}
 
 
 def describe_metrics(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartwise.operators.profiling import exact_quantiles
+from cartwise.operators.profiling import Bracket, _bracket_counts, exact_quantiles
+from pyspark.sql import functions as F
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -39,3 +40,9 @@ def test_large_group_takes_several_passes(spark):
 def test_nulls_are_left_out(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", None), ("a", 3.0)], "grp string, value double")
     assert exact_quantiles(df, ["grp"], [0.5]).collect()[0].quantiles == [2.0]
+
+
+def test_values_are_compared_with_brackets_where_they_lie(spark):
+    data = spark.range(4000).select((F.col("id") % 2).cast("string").alias("grp"), F.col("id").cast("double").alias("value"))
+    plan = _bracket_counts(data, ["grp"], {(("1",), 0): Bracket(0.0, 9.0, True)})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
