@@ -28,6 +28,9 @@ CLASSES = 1024
 #: Tokens that a training task reads side by side, about 100 MB; a longer text is read on its own.
 BLOCK_TOKENS = 1 << 20
 
+#: Training reads a longer text in stretches of this many tokens, all side by side.
+STRETCH_TOKENS = 1 << 10
+
 _CLASS_SHIFT = np.uint64(53)
 
 
@@ -93,14 +96,30 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 ENCODED = (
-    "struct<symbols:array<int>,n_tokens:bigint,n_known:bigint,counts:double,class_counts:double,class_scale:double,rare:array<bigint>>"
+    "struct<symbols:binary,n_tokens:bigint,n_known:bigint,counts:double,class_counts:double,class_scale:double,rare:array<bigint>>"
 )
 _ENCODED_TYPE = pa.struct([
-    ("symbols", pa.list_(pa.int32())), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()),
+    ("symbols", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()),
     ("class_counts", pa.float64()), ("class_scale", pa.float64()), ("rare", pa.list_(pa.int64())),
 ])
 
 
+def _as_bytes(symbols: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The symbols of each text as bytes, which Spark hands to every training round faster than lists of numbers."""
+    buffers = [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(symbols.astype(np.int32))]
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, buffers)
+
+
+def _as_lists(texts: pa.Array) -> pa.ListArray:
+    """The symbols of each text, from their bytes."""
+    if not len(texts):
+        return pa.array([], pa.list_(pa.int32()))
+    texts = texts.cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    symbols = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0] : ends[-1]].view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(((ends - ends[0]) // 4).astype(np.int32)), pa.array(symbols))
+
+
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Symbols of every text, and the logarithms of its smoothed counts as far as the vocabulary has them."""
     parts = []
@@ -121,7 +140,7 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
             return pa.array(np.add.reduceat(values, first[:-1]))
 
         lists = [
-            pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(symbols.astype(np.int32))),
+            _as_bytes(symbols, first),
             pa.array(np.diff(first)), sums(known.astype(np.int64)), sums(logs), sums(np.where(by_class, logs, 0)), sums(scale),
             pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first).astype(np.int32)), pa.array(keys[rare])),
         ]
@@ -129,6 +148,56 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], _ENCODED_TYPE)
 
 
+def _live(sizes: np.ndarray) -> np.ndarray:
+    """How many sequences have a first token, a second one and so on; ``sizes`` fall."""
+    return len(sizes) - np.searchsorted(sizes[::-1], np.arange(1, int(sizes.max(initial=0)) + 1))
+
+
+def _steps(live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Step and sequence of every token that is read side by side."""
+    step = np.repeat(np.arange(len(live)), live)
+    return step, np.arange(len(step)) - np.repeat(np.cumsum(live) - live, live)
+
+
+@dataclass
+class Stretches:
+    """Long sequences cut into stretches, longest first."""
+
+    order: np.ndarray  # where each token of the stretches stands among those of the whole sequences
+    sizes: np.ndarray
+    texts: list[np.ndarray]  # the first stretch of every sequence, the second of each that has one, and so on
+
+
+def _stretches(sizes: np.ndarray) -> Stretches:
+    """Cut sequences of falling ``sizes`` after every ``STRETCH_TOKENS`` tokens."""
+    part, text = _steps(_live(-(-sizes // STRETCH_TOKENS)))
+    length = np.minimum(sizes[text] - part * STRETCH_TOKENS, STRETCH_TOKENS)
+    order = np.argsort(-length, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    step, stretch = _steps(_live(length[order]))
+    live = _live(sizes)
+    tokens = (np.cumsum(live) - live)[part[order][stretch] * STRETCH_TOKENS + step] + text[order][stretch]
+    return Stretches(tokens, length[order], np.split(place, np.flatnonzero(np.diff(part)) + 1))
+
+
+def _effects(back: np.ndarray, emit: np.ndarray, bounds: list[int]) -> np.ndarray:
+    """For each stretch and state before it, in proportion, how likely its tokens are with each state at its end."""
+    states = len(back)
+    emit /= emit.max(axis=0)  # keeps products in range; only proportions count
+    result = np.empty((bounds[1], states, states))
+    now = np.repeat(np.eye(states, dtype=np.float32)[:, :, None], bounds[1], axis=2)
+    for step, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+        if end - begin < now.shape[2]:
+            result[end - begin : now.shape[2]] = now[:, :, end - begin :].transpose(2, 0, 1)
+        now = back @ now[:, :, : end - begin] if step else now
+        now *= emit[:, begin:end]
+        if step % 4 == 3:
+            now /= now.max(axis=(0, 1))
+    result[: now.shape[2]] = now.transpose(2, 0, 1)
+    return result
+
+
 @dataclass
 class HiddenMarkovModel:
     """Probabilities of the first state, of the next state, and of every symbol in each state."""
@@ -161,33 +230,63 @@ class HiddenMarkovModel:
 
         ``sizes`` are the lengths of the sequences, longest first. ``symbols``
         has the first symbol of each, then the second of each that has one, and
-        so on. All sequences are read side by side, forwards and backwards.
+        so on. All sequences are read side by side, forwards and backwards. The
+        stretches of a long one are too: what each does to any state is found
+        first, which tells what comes before and after it.
         """
-        states, live = len(self.start), -np.searchsorted(np.sort(sizes), np.arange(1, int(sizes.max(initial=0)) + 1)) + len(sizes)
+        states = len(self.start)
+        stretches = _stretches(sizes) if sizes.max(initial=0) > STRETCH_TOKENS else None
+        if stretches:
+            symbols, sizes = symbols[stretches.order], stretches.sizes
+        symbols = symbols.astype(np.intp)  # once, not for every state
+        live = _live(sizes)
         bounds = [0, *np.cumsum(live).tolist()]
         move, back = self.move.astype(np.float32), self.move.T.astype(np.float32).copy()
         emit, state, scale = (np.empty((n, len(symbols)), dtype=np.float32) for n in (states, states, 1))
         for row, shares in enumerate(self.emit.T.astype(np.float32)):
             np.take(shares, symbols, out=emit[row], mode="clip")
-        now = None
-        for begin, end in zip(bounds, bounds[1:]):
-            ahead = self.start.astype(np.float32)[:, None] if now is None else back @ now[:, : end - begin]
-            ahead = ahead * emit[:, begin:end]
+        moves, after = np.zeros((states, states)), np.ones((states, 0), dtype=np.float32)
+        ahead, last, begun = np.repeat(self.start.astype(np.float32)[:, None], len(sizes), axis=1), None, slice(len(sizes))
+        if stretches:
+            ahead, last, moves = self._around(stretches, _effects(back, emit, bounds))
+            begun = stretches.texts[0]
+        for step, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+            ahead = back @ now[:, : end - begin] if step else ahead
+            ahead *= emit[:, begin:end]
             now = np.divide(ahead, np.add.reduce(ahead, axis=0, out=scale[0, begin:end]), out=state[:, begin:end])
         emit /= scale
-        moves, after = np.zeros((states, states)), np.ones((states, 0), dtype=np.float32)
         for step in range(len(live) - 1, -1, -1):
             begin, end = bounds[step], bounds[step + 1]
-            # Sequences that end here have nothing after them.
-            state[:, begin : begin + after.shape[1]] *= after
+            # Sequences that end here have nothing after them, unless they are stretches.
+            goes_on = after.shape[1]
+            state[:, begin : begin + goes_on] *= after
+            if last is not None and goes_on < end - begin:
+                state[:, begin + goes_on : end] *= last[:, goes_on : end - begin]
+                emit[:, begin + goes_on : end] *= last[:, goes_on : end - begin]
             if step:
-                emit[:, begin : begin + after.shape[1]] *= after
+                emit[:, begin : begin + goes_on] *= after
                 ahead = emit[:, begin:end]
                 moves += state[:, bounds[step - 1] : bounds[step - 1] + end - begin] @ ahead.T
                 after = move @ ahead
         for row in range(states):
             emitted[row] += np.bincount(symbols, state[row], emitted.shape[1])
-        return state[:, : len(sizes)].sum(axis=1, dtype=float), self.move * moves
+        return state[:, : len(sizes)][:, begun].sum(axis=1, dtype=float), self.move * moves
+
+    def _around(self, stretches: Stretches, effects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """State shares before each stretch, weights of the states at its end by what follows, and the moves between stretches."""
+        before, ends, after = (np.ones((len(effects), len(self.start))) for _ in range(3))
+        for at, texts in enumerate(stretches.texts):
+            before[texts] = ends[stretches.texts[at - 1][: len(texts)]] @ self.move if at else self.start
+            ends[texts] = np.einsum("ns,nst->nt", before[texts], effects[texts])
+            ends[texts] /= ends[texts].sum(axis=1, keepdims=True)
+        moves = np.zeros_like(self.move)
+        for texts, earlier in zip(stretches.texts[:0:-1], stretches.texts[-2::-1]):
+            earlier = earlier[: len(texts)]
+            follows = np.einsum("nst,nt->ns", effects[texts], after[texts])
+            follows /= ((ends[earlier] @ self.move) * follows).sum(axis=1, keepdims=True)
+            moves += ends[earlier].T @ follows
+            after[earlier] = follows @ self.move.T
+        return before.T.astype(np.float32), after.T.astype(np.float32), moves
 
     def updated(self, started: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> HiddenMarkovModel:
         """The model that fits expected counts, smoothed by the symbol's overall share."""
@@ -205,12 +304,12 @@ def _side_by_side(texts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]
     order = np.argsort(-sizes, kind="stable")
     first, sizes = offsets[:-1][order] - offsets[0], sizes[order]
     ends, at = np.cumsum(sizes), 0
+    long = int((sizes > STRETCH_TOKENS).sum())
     while at < len(sizes):
         stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_TOKENS, side="right")))
+        stop = min(stop, long) if at < long else stop  # only long texts are cut
         length = sizes[at:stop]
-        live = len(length) - np.searchsorted(length[::-1], np.arange(1, length[0] + 1))
-        step = np.repeat(np.arange(length[0]), live)
-        row = np.arange(len(step)) - np.repeat(np.cumsum(live) - live, live)
+        step, row = _steps(_live(length))
         yield symbols[first[at:stop][row] + step], length
         at = stop
 
@@ -226,7 +325,7 @@ def _baum_welch(model: HiddenMarkovModel, encoded: DataFrame) -> HiddenMarkovMod
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, others = np.zeros((states, symbols)), np.zeros((states + 1, states))
         for batch in batches:
-            for block, sizes in _side_by_side(batch[0]):
+            for block, sizes in _side_by_side(_as_lists(batch[0])):
                 started, moves = model.expected_counts(block, sizes, totals)
                 others += np.vstack([started, moves])
         totals = np.hstack([totals, others.T])
@@ -286,8 +385,8 @@ def score_texts(
 
     @F.arrow_udf("double")
     def likelihood(symbols: pa.Array) -> pa.Array:
-        first = symbols.offsets.to_numpy().astype(np.int64)
-        return pa.array(model.log_likelihood(symbols.flatten().to_numpy(), first - first[0]))
+        texts = _as_lists(symbols)
+        return pa.array(model.log_likelihood(texts.flatten().to_numpy(), texts.offsets.to_numpy().astype(np.int64)))
 
     # Rows that are equal have the same key here; a mean over their words is the mean over each.
     rare = encoded.select("row", F.explode("rare").alias("key"))

@@ -120,6 +120,25 @@ def test_expected_counts_of_whole_texts_equal_plain_sums(monkeypatch):
     assert np.allclose(sum(s for s, _ in sums), started, rtol=1e-4) and np.allclose(sum(m for _, m in sums), moves, rtol=1e-4)
 
 
+def test_long_texts_are_trained_in_few_steps_with_equal_sums(monkeypatch):
+    rng = np.random.default_rng(5)
+    start, move, emit = (rng.dirichlet(np.ones(n), size) for n, size in ((3, None), (3, 3), (6, 3)))
+    model = HiddenMarkovModel(start, move, emit.T.copy())
+    texts = pa.array([rng.integers(0, 6, size).tolist() for size in [5, 5000, 64, 1, 65, 128, 700]], pa.list_(pa.int32()))
+
+    def sums(stretch):
+        monkeypatch.setattr(hmm, "STRETCH_TOKENS", stretch)
+        found, steps = np.zeros((3, 6)), []
+        monkeypatch.setattr(np, "divide", lambda *args, f=np_divide, **named: steps.append(1) or f(*args, **named))
+        counts = [model.expected_counts(symbols, sizes, found) for symbols, sizes in hmm._side_by_side(texts)]
+        return [found, sum(s for s, _ in counts), sum(m for _, m in counts)], len(steps)
+
+    np_divide = np.divide
+    (whole, many), (cut, few) = sums(1 << 20), sums(64)
+    assert many == 5000 and few == 128
+    assert all(np.allclose(a, b, rtol=1e-4) for a, b in zip(whole, cut))
+
+
 @pytest.mark.parametrize("learn", [True, False])
 def test_base_scores_equal_plain_counts(spark, tmp_path, learn):
     # Documents 1 and 8 are held out; the empty table of training texts is made by keeping only these.
