incremental_line_load: group only months with late copies when reading lines

Symptom: Reading the clean lines spilled to disk, as every stored line was grouped by all its columns once more.
Evidence: Over 8.3 million lines with 190 MB for eight tasks, that last step shuffled 399 MB and spilled 637 of the 1027 MB of the whole load.
Fix: A line is stored twice only if a copy with an earlier load time came later, and both lie in the same month. Only such months are grouped now; all others are read as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2708 -> 1848 s, shuffle 5.88 -> 1.19 GB, spill 1.12 -> 0.00 GB, read 20.95 -> 24.20 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 14469 -> 9129 s, shuffle 34.89 -> 6.87 GB, spill 39.85 -> 15.51 GB, read 117.29 -> 135.10 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 2738 -> 1757 s, shuffle 5.80 -> 1.27 GB, spill 1.36 -> 0.00 GB, read 21.64 -> 26.10 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -102,6 +102,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("loaded_at")).select(*LINE_COLUMNS)
 
 
+def once_each(stored: DataFrame) -> DataFrame:
+    """The stored lines, one row each with the earliest load time.
+
+    A line is stored once unless a copy with an earlier load time came after it.
+    Both lie in the same month, so only months with ``reloaded`` copies are
+    grouped by line. These months are bounded by the calendar.
+    """
+    months = [r.month for r in stored.where("reloaded").select("month").distinct().collect()]
+    with_copies = F.col("month").isin(months)
+    return stored.where(~with_copies).select(*LINE_COLUMNS).unionByName(distinct_lines(stored.where(with_copies)))
+
+
 def purchase_month() -> Column:
     """Month of the checkout time as a number such as 201805; 0 without a time."""
     return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
@@ -182,11 +194,11 @@ class LineStore:
 
     def lines(self) -> DataFrame:
         """Every stored line once, with its earliest load time."""
-        return distinct_lines(self.stored_lines())
+        return once_each(self.stored_lines())
 
     def clean_lines(self) -> DataFrame:
         """The clean lines table: distinct lines that pass validation."""
-        return distinct_lines(self.stored_lines().where("valid = 1"))
+        return once_each(self.stored_lines().where("valid = 1"))
 
     def quarantine(self) -> DataFrame:
         """Rows that failed validation, as they arrived, with the reason."""

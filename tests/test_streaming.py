@@ -177,6 +177,21 @@ def test_copy_with_earlier_load_time_counts_once(spark, scratch):
     assert store.clean_lines().where("product = 'p1'").first().loaded_at == T(2018, 5, 3)
 
 
+def test_only_months_with_late_copies_are_grouped_again(spark, scratch):
+    store = LineStore(spark, scratch)
+    # Made up for the test: an equal copy, one that differs by the sign of zero and one without a chain come again.
+    first = [_line(1, "a", T(2018, 5, 2, 9), "p1", 0.0, T(2018, 5, 9)), _line(2, "b", T(2018, 6, 2, 9), "p1", 2.0, T(2018, 6, 9), chain=None)]
+    again = [_line(1, "a", T(2018, 5, 2, 9), "p1", -0.0, T(2018, 6, 10)), _line(2, "b", T(2018, 6, 2, 9), "p1", 2.0, T(2018, 6, 10), chain=None)]
+    for i, wave in enumerate([first, again]):
+        store.merge_batch(spark.createDataFrame(wave, LINE_SCHEMA), i, [])
+    assert "Aggregate" not in store.clean_lines()._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(store.clean_lines().collect(), first)
+    early = _line(2, "b", T(2018, 6, 2, 9), "p1", 2.0, T(2018, 6, 3), chain=None)
+    store.merge_batch(spark.createDataFrame([early], LINE_SCHEMA), 2, [])
+    assert_same_rows(store.clean_lines().collect(), [first[0], early])
+    assert_same_rows(store.lines().collect(), [first[0], early])
+
+
 def test_split_upload_is_reported_once_complete(spark, scratch):
     checks = UploadChecks(spark, scratch, min_rows=2)
     # Made up for the test: upload 1 arrives in two parts, then upload 2 begins.
