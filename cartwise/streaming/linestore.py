@@ -12,8 +12,10 @@ Streaming. Each micro-batch is handled by ``foreachBatch``:
 3. Every registered view appends what the batch's new lines add to it.
 
 Stored lines lie in folders by validity and by month of purchase. Copies of a
-line share its checkout time, so a batch is compared only with the months it
-holds lines of; a nightly load reads the latest months, not the whole store.
+line share its checkout and time, so a batch is compared only with the months it
+holds lines of; a nightly load reads the latest months, not the whole store. Of
+these months only the transaction ids are read, to find checkouts that go on
+from earlier batches. Their lines are the only ones read in full, and only once.
 
 All writes of batch ``N`` go to ``.../batch_id=N`` folders with overwrite, so a
 batch that is replayed after a failure rewrites the same folders; stored
@@ -119,6 +121,19 @@ def purchase_month() -> Column:
     return F.coalesce(F.year("timestamp") * 100 + F.month("timestamp"), F.lit(0))
 
 
+def checkout_id() -> Column:
+    """Transaction id of a line, or 0 without one, so that missing ids are matched too."""
+    return F.coalesce("transaction", F.lit(0))
+
+
+def resumed_checkouts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Month and id of the checkouts that have lines in ``batch`` and among the ``stored`` lines."""
+    new = batch.select(purchase_month().alias("month"), checkout_id().alias("checkout"), F.lit(False).alias("old"))
+    old = stored.select("month", checkout_id().alias("checkout"), F.lit(True).alias("old"))
+    sides = new.unionByName(old).groupBy("month", "checkout").agg(F.min("old").alias("first"), F.max("old").alias("last"))
+    return sides.where("not first and last").select("month", "checkout")
+
+
 def line_mark() -> Column:
     """A number that all copies of a line share; few different lines do."""
     return F.xxhash64(*LINE_KEY)
@@ -192,6 +207,19 @@ class LineStore:
         months = [r.month for r in days.select(purchase_month().alias("month")).distinct().collect()]
         return self.stored_lines().where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
 
+    def resumed_lines(self, batch: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
+        """The ``earlier`` lines of checkouts that ``batch`` has lines of too, with their marks.
+
+        Copies of the batch's lines and lines of the same baskets are among them.
+        """
+        # Written first, so that Spark knows how few they are and whole lines are read for their months only.
+        checkouts_dir = os.path.join(self.root, "resumed", f"batch_id={batch_id}")
+        _overwrite(resumed_checkouts(batch, earlier), checkouts_dir)
+        checkouts = self.spark.read.schema("month int, checkout long").parquet(checkouts_dir)
+        months = [r.month for r in checkouts.select("month").distinct().collect()]
+        lines = earlier.where(F.col("month").isin(months)).withColumn("checkout", checkout_id())
+        return marked(lines.join(checkouts, ["month", "checkout"], "left_semi"))
+
     def lines(self) -> DataFrame:
         """Every stored line once, with its earliest load time."""
         return once_each(self.stored_lines())
@@ -225,15 +253,19 @@ class LineStore:
             self._add(view, view.summarise(new, earlier), batch_id)
 
     def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the quarantined rows and the unseen lines of a batch; the earlier lines it was compared with."""
+        """Write the quarantined rows and the unseen lines of a batch; the earlier lines of its months."""
         _overwrite(validate(batch.drop("mark"))[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
         earlier = self.earlier_lines(batch, batch_id)
-        # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
-        marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
-        _overwrite(repeated_marks(batch, earlier), marks_dir)
-        fresh = unseen_lines(batch, earlier, self.spark.read.schema("mark long").parquet(marks_dir))
-        fresh = fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
-        write_folders(fresh, os.path.join(self.lines_dir, f"batch_id={batch_id}"), ["valid", "month"], mode="overwrite")
+        resumed = self.resumed_lines(batch, earlier, batch_id).persist()
+        try:
+            # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
+            marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
+            _overwrite(repeated_marks(batch, resumed), marks_dir)
+            fresh = unseen_lines(batch, resumed, self.spark.read.schema("mark long").parquet(marks_dir))
+            fresh = fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
+            write_folders(fresh, os.path.join(self.lines_dir, f"batch_id={batch_id}"), ["valid", "month"], mode="overwrite")
+        finally:
+            resumed.unpersist()
         return earlier
 
     def _add(self, view: View, summary: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -124,6 +125,29 @@ def test_batch_reads_only_its_own_months(spark, scratch):
     assert len(read) == 1 and all("month=201802" in f for f in read)
 
 
+def test_only_checkouts_that_go_on_are_read_in_full(spark, scratch):
+    store = LineStore(spark, scratch)
+    # Made up for the test: one checkout goes on in the next batch, and so does one without an id.
+    first = [
+        _line(1, "a", T(2018, 5, 2, 9), "p1", 2.0, T(2018, 5, 9)),
+        _line(2, "b", T(2018, 5, 3, 9), "p1", 2.0, T(2018, 5, 9)),
+        _line(None, "c", T(2018, 5, 4, 9), "p1", 2.0, T(2018, 5, 9)),
+        _line(1, "a", T(2018, 4, 2, 9), "p1", 2.0, T(2018, 5, 9)),
+    ]
+    again = [
+        _line(1, "a", T(2018, 5, 2, 9), "p2", 3.0, T(2018, 6, 9)),
+        _line(3, "a", T(2018, 4, 2, 9), "p2", 3.0, T(2018, 6, 9)),
+        _line(None, "c", T(2018, 5, 4, 9), "p1", 2.0, T(2018, 6, 9)),
+    ]
+    store.merge_batch(spark.createDataFrame(first, LINE_SCHEMA), 0, [])
+    batch = spark.createDataFrame(again, LINE_SCHEMA)
+    resumed = store.resumed_lines(batch, store.earlier_lines(batch, 1), 1)
+    assert_same_rows(resumed.drop("mark").collect(), [first[0], first[2]])
+    assert re.search(r"month#\d+ = 201805", resumed._jdf.queryExecution().optimizedPlan().toString())
+    store.merge_batch(batch, 1, [])
+    assert_same_rows(store.lines().collect(), first + again[:2])
+
+
 def test_batch_is_read_once(spark, scratch):
     read = spark.sparkContext.accumulator(0)
 
