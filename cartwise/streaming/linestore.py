@@ -61,8 +61,8 @@ STORED_SCHEMA = T.StructType(
 class View:
     """A result kept current by adding up what each batch contributes.
 
-    ``summarise`` maps a batch's new lines, and the lines stored earlier for
-    the same months, to rows of ``keys`` and the columns of ``combine``, which
+    ``summarise`` maps a batch's new lines, and the lines stored earlier of
+    the same checkouts, to rows of ``keys`` and the columns of ``combine``, which
     says how rows with equal keys are combined. ``finish`` turns combined rows
     into the result. With ``rewrite``, each batch writes the finished rows of
     the keys it touched, none of them null, and the latest rows are the result.
@@ -245,28 +245,27 @@ class LineStore:
         """Validate, deduplicate and store one micro-batch, then add its new lines to the views."""
         kept = marked(batch).persist()
         try:
-            earlier = self._store(kept, batch_id)
+            _overwrite(validate(kept.drop("mark"))[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
+            resumed = self.resumed_lines(kept, self.earlier_lines(kept, batch_id), batch_id).persist()
+            try:
+                self._store(kept, resumed, batch_id)
+                kept.unpersist()
+                new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
+                for view in views:
+                    self._add(view, view.summarise(new, resumed), batch_id)
+            finally:
+                resumed.unpersist()
         finally:
             kept.unpersist()
-        new = self.stored_lines().where((F.col("batch_id") == batch_id) & ~F.col("reloaded"))
-        for view in views:
-            self._add(view, view.summarise(new, earlier), batch_id)
-
-    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the quarantined rows and the unseen lines of a batch; the earlier lines of its months."""
-        _overwrite(validate(batch.drop("mark"))[1], os.path.join(self.quarantine_dir, f"batch_id={batch_id}"))
-        earlier = self.earlier_lines(batch, batch_id)
-        resumed = self.resumed_lines(batch, earlier, batch_id).persist()
-        try:
-            # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
-            marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
-            _overwrite(repeated_marks(batch, resumed), marks_dir)
-            fresh = unseen_lines(batch, resumed, self.spark.read.schema("mark long").parquet(marks_dir))
-            fresh = fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
-            write_folders(fresh, os.path.join(self.lines_dir, f"batch_id={batch_id}"), ["valid", "month"], mode="overwrite")
-        finally:
-            resumed.unpersist()
-        return earlier
+
+    def _store(self, batch: DataFrame, resumed: DataFrame, batch_id: int) -> None:
+        """Write the lines of a batch that aren't among the ``resumed`` ones."""
+        # Written first, so that Spark knows how few they are and sends them to the lines, not the lines to them.
+        marks_dir = os.path.join(self.root, "repeated", f"batch_id={batch_id}")
+        _overwrite(repeated_marks(batch, resumed), marks_dir)
+        fresh = unseen_lines(batch, resumed, self.spark.read.schema("mark long").parquet(marks_dir))
+        fresh = fresh.withColumns({"valid": is_valid().cast("int"), "month": purchase_month()})
+        write_folders(fresh, os.path.join(self.lines_dir, f"batch_id={batch_id}"), ["valid", "month"], mode="overwrite")
 
     def _add(self, view: View, summary: DataFrame, batch_id: int) -> None:
         own_dir = os.path.join(self.summary_dir(view), f"batch_id={batch_id}")

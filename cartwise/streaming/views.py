@@ -3,7 +3,7 @@
 Each batch adds a summary of its new lines: sums, counts and latest days at the
 grain where they can be added up. Late lines add to the month, day or basket
 they belong to. No batch reads a view's older lines, apart from the forecast,
-which looks up whether a basket was begun earlier in the same month.
+which looks up whether a basket was begun by an earlier line of its checkout.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -148,6 +149,20 @@ def test_only_checkouts_that_go_on_are_read_in_full(spark, scratch):
     assert_same_rows(store.lines().collect(), first + again[:2])
 
 
+def test_views_get_earlier_lines_of_the_same_checkouts_only(spark, scratch):
+    store, seen = LineStore(spark, scratch), []
+
+    def summarise(new, earlier):
+        seen.append([r.product for r in earlier.collect()])
+        return V.MONTHLY_REVENUE.summarise(new, earlier)
+
+    # Made up for the test: checkout 1 goes on in the second batch, checkout 2 doesn't.
+    for wave in ([(1, "p1"), (2, "p2")], [(1, "p3"), (3, "p4")]):
+        lines = [_line(txn, "a", T(2018, 5, txn, 9), product, 1.0, T(2018, 6, 1)) for txn, product in wave]
+        store.merge_batch(spark.createDataFrame(lines, LINE_SCHEMA), len(seen), [replace(V.MONTHLY_REVENUE, summarise=summarise)])
+    assert seen == [[], ["p1"]]
+
+
 def test_batch_is_read_once(spark, scratch):
     read = spark.sparkContext.accumulator(0)
 
